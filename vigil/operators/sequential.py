@@ -1,0 +1,78 @@
+"""Ordered scans: run a sequential rule over each group's rows in order.
+
+The plan is ``repartition(group) -> sortWithinPartitions(group, order) -> mapInArrow``.
+Spark does the shuffle and the (spillable) sort; the Python side streams Arrow
+batches, carries one rule's small state across batch boundaries and resets it when
+the group changes, so memory stays bounded however large a group is.  Callers keep
+groups small and numerous by splitting keys into independent segments first
+(:func:`vigil.operators.blocked.gap_segments`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def rule_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], time_col: str,
+              make_rules: Callable[[], list], mode: str = "alerts",
+              flag: str = "flag", rule_label: str | None = None,
+              rule_labels: Sequence | None = None) -> DataFrame:
+    """Push each row's ``time_col`` through fresh rules per group, in ``order``.
+
+    ``mode="alerts"`` emits the rows at which a rule fires (with ``rule_label`` set to
+    that rule's entry of ``rule_labels`` when several rules run side by side);
+    ``mode="flag"`` emits every row with the single rule's boolean result in ``flag``.
+    Output columns are the input columns plus the added one.
+    """
+    in_schema = df.schema
+    if mode == "flag":
+        out_schema = T.StructType([*in_schema.fields, T.StructField(flag, T.BooleanType())])
+    else:
+        extra = [T.StructField(rule_label, T.IntegerType())] if rule_label else []
+        out_schema = T.StructType([*extra, *in_schema.fields])
+    arrow_out = to_arrow_schema(out_schema)
+    names = in_schema.names
+    group = list(group)
+    labels = list(rule_labels) if rule_labels is not None else None
+
+    def scan(batches):
+        current = object()
+        rules = None
+        for batch in batches:
+            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
+            gidx = [names.index(g) for g in group]
+            times = cols[names.index(time_col)]
+            keep: list[int] = []
+            tags: list = []
+            for i in range(batch.num_rows):
+                g = tuple(cols[j][i] for j in gidx)
+                if g != current:
+                    current = g
+                    rules = make_rules()
+                t = times[i]
+                if mode == "flag":
+                    keep.append(i)
+                    tags.append(rules[0].push(t))
+                else:
+                    for r, rule in enumerate(rules):
+                        if rule.push(t):
+                            keep.append(i)
+                            tags.append(labels[r] if labels else None)
+            if not keep:
+                continue
+            idx = pa.array(keep, type=pa.int64())
+            arrays = [batch.column(i).take(idx) for i in range(batch.num_columns)]
+            if mode == "flag":
+                arrays.append(pa.array(tags, type=pa.bool_()))
+            elif rule_label:
+                arrays.insert(0, pa.array(tags, type=pa.int32()))
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
+
+    return (df.repartition(*group)
+              .sortWithinPartitions(*group, *order)
+              .mapInArrow(scan, out_schema))
