@@ -26,7 +26,8 @@ from vigil.operators.blocked import BUCKET, OWNER, gap_segments, with_halo
 from vigil.operators.records import distinct_records
 from vigil.operators.sequential import rule_scan
 
-ORDER = ("ms", "partition", "offset")
+TIEBREAK = ("partition", "offset")
+ORDER = ("ms", *TIEBREAK)
 
 
 def _bucket_for(window_ms: int, bucket_ms: int | None) -> int:
@@ -34,7 +35,7 @@ def _bucket_for(window_ms: int, bucket_ms: int | None) -> int:
 
 
 def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None = None,
-                   bucket_ms: int | None = None) -> DataFrame:
+                   bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Add ``n``: distinct milliseconds of the key's records in ``[ms - window, ms]``.
 
     ``cap`` bounds ``n`` (threshold + 1 is enough to decide any alert).  Copies of a
@@ -42,7 +43,7 @@ def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None
     """
     bucket = _bucket_for(window_ms, bucket_ms)
     h = with_halo(records, "ms", bucket, before_ms=window_ms)
-    h = distinct_records(h, ids=("partition", "offset", OWNER), cluster=("key", BUCKET))
+    h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
     w = Window.partitionBy("key", BUCKET).orderBy("ms")
     prev = F.lag("ms").over(w)
     h = h.withColumn("_new", F.when(prev.isNull() | (prev != F.col("ms")), 1).otherwise(0))
@@ -53,12 +54,12 @@ def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None
 
 
 def burst_candidates(records: DataFrame, window_ms: int, threshold: int,
-                     bucket_ms: int | None = None) -> DataFrame:
+                     bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Records that lie within ``window_ms`` before some time whose trailing distinct
     count reaches ``threshold`` -- the only records the burst rule can use."""
     bucket = _bucket_for(window_ms, bucket_ms)
     h = with_halo(records, "ms", bucket, before_ms=window_ms, after_ms=window_ms)
-    h = distinct_records(h, ids=("partition", "offset", OWNER), cluster=("key", BUCKET))
+    h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
     w = Window.partitionBy("key", BUCKET).orderBy("ms")
     prev = F.lag("ms").over(w)
     h = h.withColumn("_new", F.when(prev.isNull() | (prev != F.col("ms")), 1).otherwise(0))
@@ -69,37 +70,37 @@ def burst_candidates(records: DataFrame, window_ms: int, threshold: int,
 
 
 def burst_alerts(records: DataFrame, window_ms: int = HOUR_MS, threshold: int = 20,
-                 bucket_ms: int | None = None) -> DataFrame:
+                 bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Sliding burst alerts ``key, ms, partition, offset, n`` (``n`` = threshold).
 
     Per key, each record adds its time to a set of distinct times; when the members in
     ``[ms - window, ms]`` reach ``threshold`` the record alerts and those members go.
     """
-    out = burst_alerts_sweep(records, window_ms, [threshold], bucket_ms)
+    out = burst_alerts_sweep(records, window_ms, [threshold], bucket_ms, tiebreak)
     return out.drop("threshold").withColumn("n", F.lit(threshold))
 
 
 def burst_alerts_sweep(records: DataFrame, window_ms: int, thresholds: Sequence[int],
-                       bucket_ms: int | None = None) -> DataFrame:
+                       bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Burst alerts for several thresholds at once: ``threshold, key, ms, partition, offset``.
 
     Each threshold runs its own rule instance; the candidate filter uses the smallest.
     """
     thresholds = sorted(set(thresholds))
-    cands = burst_candidates(records.select("key", "ms", "partition", "offset"), window_ms,
-                             thresholds[0], bucket_ms)
+    cands = burst_candidates(records.select("key", "ms", *tiebreak), window_ms,
+                             thresholds[0], bucket_ms, tiebreak)
     segs = gap_segments(cands, ["key"], "ms", window_ms, "seg",
-                        _bucket_for(window_ms, bucket_ms), order=("partition", "offset"))
+                        _bucket_for(window_ms, bucket_ms), order=tiebreak)
 
     def rules():
         return [SlidingBurst(window_ms, n) for n in thresholds]
 
-    return rule_scan(segs, ["key", "seg"], ORDER, "ms", rules, mode="alerts",
+    return rule_scan(segs, ["key", "seg"], ("ms", *tiebreak), "ms", rules, mode="alerts",
                      rule_label="threshold", rule_labels=thresholds).drop("seg")
 
 
 def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold: int = 2,
-                     bucket_ms: int | None = None) -> DataFrame:
+                     bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Add ``escalated`` to each alert: at least the ``threshold``-th distinct alert time
     of its key within ``[ms - window, ms]``, the window emptied only above the threshold.
 
@@ -107,8 +108,8 @@ def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold:
     at such gaps are scanned independently.
     """
     segs = gap_segments(alerts, ["key"], "ms", window_ms, "_seg",
-                        _bucket_for(window_ms, bucket_ms), order=("partition", "offset"))
-    return rule_scan(segs, ["key", "_seg"], ORDER, "ms",
+                        _bucket_for(window_ms, bucket_ms), order=tiebreak)
+    return rule_scan(segs, ["key", "_seg"], ("ms", *tiebreak), "ms",
                      lambda: [RepeatEscalation(window_ms, threshold)],
                      mode="flag", flag="escalated").drop("_seg")
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from vigil.session import ship_package
+
 
 def rule_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], time_col: str,
               make_rules: Callable[[], list], mode: str = "alerts",
@@ -29,6 +31,7 @@ def rule_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], time_co
     ``mode="flag"`` emits every row with the single rule's boolean result in ``flag``.
     Output columns are the input columns plus the added one.
     """
+    ship_package(df.sparkSession)
     in_schema = df.schema
     if mode == "flag":
         out_schema = T.StructType([*in_schema.fields, T.StructField(flag, T.BooleanType())])

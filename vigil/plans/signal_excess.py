@@ -138,3 +138,69 @@ def signal_excess_tumbling(spark: SparkSession, folder: str, size_ms: int = TUMB
                     ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                     ms_to_ts("ms").alias("ts"), "is_first",
                     first_repeat_message("key", "is_first").alias("message"))
+
+
+HOPPING_AS_OF = "2026-02-16T00:00:00Z"
+
+
+def hopping_window_records(events: DataFrame, size_ms: int = HOPPING_SIZE_MS,
+                           advance_ms: int = HOPPING_ADVANCE_MS, grace_ms: int = 0,
+                           as_of=HOPPING_AS_OF) -> DataFrame:
+    """Accepted (record, window) pairs on event time, after the lateness rule."""
+    from vigil.operators.lateness import accepted_windows
+    from vigil.plans.lateness import event_time_records
+
+    r = event_time_records(events, as_of)
+    return accepted_windows(r, size_ms, advance_ms, grace_ms)
+
+
+def hopping_peaks(events: DataFrame, size_ms: int = HOPPING_SIZE_MS,
+                  advance_ms: int = HOPPING_ADVANCE_MS, step: int = HOPPING_STEP,
+                  as_of=HOPPING_AS_OF) -> DataFrame:
+    """Per key, the greatest ``floor(n / step) * step`` over accepted window counts ``n >= step``."""
+    from vigil.operators.windows import WIN
+
+    w = hopping_window_records(events, size_ms, advance_ms, 0, as_of)
+    counts = w.groupBy("key", WIN).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.filter(F.col("n") >= step)
+                  .groupBy("key")
+                  .agg(F.max(F.floor(F.col("n") / step) * step).cast("bigint").alias("peak")))
+
+
+def signal_excess_hopping(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,
+                          advance_ms: int = HOPPING_ADVANCE_MS, step: int = HOPPING_STEP,
+                          as_of=HOPPING_AS_OF) -> DataFrame:
+    """Highest multiple of ``step`` reached in any hopping window: ``key, peak``."""
+    return hopping_peaks(read_panel_events(spark, folder), size_ms, advance_ms, step, as_of)
+
+
+def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,
+                       advance_ms: int = HOPPING_ADVANCE_MS, step: int = HOPPING_STEP,
+                       as_of=HOPPING_AS_OF) -> DataFrame:
+    """Each record at which a key's running hopping peak rises:
+    ``key, ts, partition, offset, peak``.
+
+    The running count of every (key, window) comes from ``row_number`` per window; a
+    record's level is the best multiple of ``step`` among its windows.  A record raises
+    the peak exactly when it is the first to reach its level and every higher level is
+    first reached later, which a small per-(key, level) table decides -- no window
+    over a whole key's records is needed.
+    """
+    from pyspark.sql import Window
+
+    from vigil.operators.windows import WIN
+
+    w = hopping_window_records(read_panel_events(spark, folder), size_ms, advance_ms, 0, as_of)
+    w = w.repartition("key", WIN)
+    n = F.row_number().over(Window.partitionBy("key", WIN).orderBy("ms", "partition", "offset"))
+    levels = (w.withColumn("n", n).filter(F.col("n") >= step)
+               .withColumn("level", (F.floor(F.col("n") / step) * step).cast("bigint"))
+               .groupBy("key", "ms", "partition", "offset").agg(F.max("level").alias("level")))
+    firsts = levels.groupBy("key", "level").agg(
+        F.min(F.struct("ms", "partition", "offset")).alias("first"))
+    higher = Window.partitionBy("key").orderBy(F.col("level").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    rises = (firsts.withColumn("_later", F.min("first").over(higher))
+                   .filter(F.col("_later").isNull() | (F.col("first") < F.col("_later"))))
+    return rises.select("key", ms_to_ts("first.ms").alias("ts"), F.col("first.partition").alias("partition"),
+                        F.col("first.offset").alias("offset"), F.col("level").alias("peak"))
