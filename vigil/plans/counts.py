@@ -15,6 +15,8 @@ from vigil.functions.formats import count_text, window_label
 from vigil.functions.keys import HOUR_MS, MINUTE_MS, ms_to_ts
 from vigil.operators import excess, windows
 from vigil.operators.records import distinct_records
+from vigil.plans.reference_sql import ARRIVAL_RECORDS as _REC
+from vigil.plans.reference_sql import ts as _ts
 from vigil.plans.signal_excess import arrival_records
 from vigil.sources import read_panel_events
 
@@ -135,3 +137,60 @@ def key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per record key (a skew report): ``key, records``."""
     r = distinct_records(_records(spark, folder))
     return r.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+_HOURS = f"WITH {_REC}, hours AS (SELECT key, ms - ms % 3600000 AS ws FROM rec)"
+_HOPS = (f"WITH {_REC}, hops AS (SELECT key, \"partition\", \"offset\", ms, "
+         f"unnest(generate_series(ms - ms % 60000 - 240000, ms - ms % 60000, 60000)) AS ws FROM rec)")
+
+HOURLY_COUNTS_SQL = f"""{_HOURS}
+SELECT key, {_ts('ws')} AS window_start, {_ts('ws + 3600000')} AS window_end, count(*) AS n
+FROM hours GROUP BY key, ws"""
+
+HOPPING_COUNTS_SQL = f"""{_HOPS}
+SELECT key, {_ts('ws')} AS window_start, {_ts('ws + 300000')} AS window_end, count(*) AS n
+FROM hops GROUP BY key, ws"""
+
+HOURLY_COUNTS_AT_LEAST_20_SQL = HOURLY_COUNTS_SQL + "\nHAVING count(*) >= 20"
+
+HOPPING_COUNTS_MULTIPLE_OF_5_SQL = HOPPING_COUNTS_SQL + "\nHAVING count(*) >= 5 AND count(*) % 5 = 0"
+
+EMPTY_HOURS_SQL = f"""{_HOURS},
+span AS (SELECT key, min(ws) AS lo, max(ws) AS hi FROM hours GROUP BY key),
+grid AS (SELECT key, unnest(generate_series(lo, hi, 3600000)) AS ws FROM span)
+SELECT g.key, {_ts('g.ws')} AS window_start, {_ts('g.ws + 3600000')} AS window_end, 0::BIGINT AS n
+FROM grid g ANTI JOIN (SELECT DISTINCT key, ws FROM hours) h ON g.key = h.key AND g.ws = h.ws"""
+
+HOPPING_CHANGE_LOG_SQL = f"""{_HOPS}
+SELECT key, {_ts('ws')} AS window_start, {_ts('ws + 300000')} AS window_end, "partition", "offset",
+       {_ts('ms')} AS ts,
+       row_number() OVER (PARTITION BY key, ws ORDER BY ms, "partition", "offset") AS n
+FROM hops"""
+
+HOPPING_STEP_UPDATES_SQL = f"""SELECT key, n FROM ({HOPPING_CHANGE_LOG_SQL}) WHERE n % 5 = 0"""
+
+HOURLY_PEAK_SQL = f"""{_HOURS}
+SELECT key, max(n) AS peak FROM (SELECT key, ws, count(*) AS n FROM hours GROUP BY key, ws) GROUP BY key"""
+
+HOURLY_WINDOW_LABELS_SQL = f"""{_HOURS}
+SELECT DISTINCT key, {_ts('ws')} AS window_start,
+       '[' || key || '@' || ws::VARCHAR || '/' || (ws + 3600000)::VARCHAR || ']' AS label
+FROM hours"""
+
+HOURLY_COUNT_TEXT_SQL = f"""{_HOURS}
+SELECT key, {_ts('ws')} AS window_start, count(*)::VARCHAR AS value FROM hours GROUP BY key, ws"""
+
+TRAILING_DISTINCT_TIMES_SQL = f"""WITH {_REC},
+flagged AS (
+  SELECT *, CASE WHEN lag(ms) OVER (PARTITION BY key ORDER BY ms) = ms THEN 0 ELSE 1 END AS first_of_ms
+  FROM rec
+)
+SELECT key, "partition", "offset", {_ts('ms')} AS ts,
+       sum(first_of_ms) OVER (PARTITION BY key ORDER BY ms
+                              RANGE BETWEEN 3600000 PRECEDING AND CURRENT ROW)::BIGINT AS n
+FROM flagged"""
+
+TRAILING_DISTINCT_TIMES_CAPPED_SQL = f"""SELECT key, "partition", "offset", ts, least(n, 21)::BIGINT AS n
+FROM ({TRAILING_DISTINCT_TIMES_SQL})"""

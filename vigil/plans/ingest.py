@@ -160,3 +160,13 @@ def write_count_alerts(spark: SparkSession, folder: str, sink: dict | None = Non
     sink = sink or _folder_sink(spark, "count-alerts")
     write_records(recs, sink)
     return read_back(spark, sink) if sink.get("format", "parquet") != "kafka" else recs
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+TEXT_ALERT_RECORDS_SQL = "SELECT encode(key) AS key, encode(value) AS value FROM excess_alerts"
+
+COUNT_ALERT_RECORDS_SQL = """SELECT encode(key) AS key,
+       unhex(lpad(hex(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN try_cast(value AS BIGINT) END),
+                  16, '0')) AS value
+FROM excess_alerts"""

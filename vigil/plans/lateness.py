@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vigil.functions.keys import MINUTE_MS, epoch_ms, ms_to_ts
 from vigil.operators import lateness, windows
 from vigil.operators.records import distinct_records, drop_null_keys, with_event_time
+from vigil.plans.reference_sql import ACCEPTED_MINUTE_RECORDS, AS_OF_MS, ts
 from vigil.sources import read_panel_events
 
 AS_OF = "2026-02-16T00:00:00Z"
@@ -53,3 +54,19 @@ def late_rows_by_partition(spark: SparkSession, folder: str, size_ms: int = SIZE
         F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("accepted")).alias("dropped"),
     )
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+ACCEPTED_RECORDS_SQL = f"""WITH {ACCEPTED_MINUTE_RECORDS}
+SELECT key, "partition", "offset", {ts('ms')} AS ts FROM judged WHERE accepted"""
+
+CLOSED_MINUTE_COUNTS_SQL = f"""WITH {ACCEPTED_MINUTE_RECORDS}
+SELECT key, {ts('ws')} AS window_start, {ts('ws + 60000')} AS window_end, count(*) AS n
+FROM judged WHERE accepted AND ws + 60000 + 10000 <= {AS_OF_MS}
+GROUP BY key, ws"""
+
+LATE_ROWS_PER_PARTITION_SQL = f"""WITH {ACCEPTED_MINUTE_RECORDS}
+SELECT "partition", count(*) AS records, count(*) FILTER (WHERE NOT accepted) AS dropped
+FROM judged GROUP BY "partition"
+"""

@@ -23,6 +23,14 @@ from vigil.operators.records import (
     payload_columns,
     with_event_time,
 )
+from vigil.plans.reference_sql import (
+    ACCEPTED_MINUTE_RECORDS,
+    ARRIVAL_AS_OF_MS,
+    AS_OF_MS,
+    EVENT_RECORDS,
+    ts,
+)
+from vigil.schemas import PANEL_EVENT_FIELDS
 from vigil.sources import read_panel_events
 
 AS_OF = "2026-02-16T00:00:00Z"
@@ -150,3 +158,88 @@ def events_with_placeholders(spark: SparkSession, folder: str, size_ms: int = WI
                     *silence.placeholder_payload_columns(), F.lit(False).alias("has_payload"),
                     F.lit(True).alias("placeholder"))
     return real.unionByName(fake)
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+_PAYLOAD = ", ".join(f'panelEvent."{name}" AS "{name}"' for name in PANEL_EVENT_FIELDS)
+_NULL_PAYLOAD = ", ".join(f'NULL AS "{name}"' for name in PANEL_EVENT_FIELDS)
+_INSTALLATION_KEY = ("coalesce(panelEvent.sdKey.idCountry, 'null') || '_' || "
+                     "coalesce(panelEvent.sdKey.idInstallation::VARCHAR, 'null')")
+_KEYED = f"""WITH {EVENT_RECORDS},
+keyed AS (SELECT {_INSTALLATION_KEY} AS ikey, * FROM erec)"""
+
+LATEST_EVENT_PER_INSTALLATION_SQL = f"""{_KEYED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ikey ORDER BY ms DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM keyed
+)
+SELECT ikey AS key, {ts('ms')} AS ts, "partition", "offset", {_PAYLOAD} FROM ranked WHERE rn = 1"""
+
+LIVENESS_SUMMARY_SQL = f"""{_KEYED}
+SELECT {ts(str(AS_OF_MS))} AS as_of, count(*) AS tracked,
+       count(*) FILTER (WHERE last_ms <= {AS_OF_MS} - 86400000) AS overdue
+FROM (SELECT ikey, max(ms) AS last_ms FROM keyed GROUP BY ikey)"""
+
+OVERDUE_INSTALLATIONS_SQL = f"""{_KEYED}
+SELECT ikey AS key, {ts('last_ms')} AS last_seen, {AS_OF_MS} - last_ms AS silent_ms
+FROM (SELECT ikey, max(ms) AS last_ms FROM keyed GROUP BY ikey)
+WHERE last_ms <= {AS_OF_MS} - 86400000"""
+
+ARRIVAL_SILENCE_ALERTS_SQL = f"""WITH
+times AS (
+  SELECT DISTINCT key, epoch_us("timestamp") // 1000 AS ms FROM panel_events
+  WHERE key IS NOT NULL AND epoch_us("timestamp") // 1000 <= {ARRIVAL_AS_OF_MS}
+),
+gaps AS (SELECT key, ms, lead(ms) OVER (PARTITION BY key ORDER BY ms) AS next_ms FROM times),
+alerts AS (
+  SELECT key, ms, unnest(generate_series(ms + 86400000,
+                                         least(coalesce(next_ms - 1, {ARRIVAL_AS_OF_MS}), {ARRIVAL_AS_OF_MS}),
+                                         86400000)) AS alert_ms
+  FROM gaps
+)
+SELECT key, {ts('alert_ms')} AS ts, {ts('ms')} AS last_seen FROM alerts"""
+
+_ALERT_RECORD = """{'flowName': 'WRMMCL', 'parameters': {'channel': panelEvent.channelComm,
+  'country': panelEvent.sdKey.idCountry, 'eventType': panelEvent.devType,
+  'installationId': coalesce(panelEvent.sdKey.idInstallation::VARCHAR, 'null'),
+  'medium': panelEvent.channelComm, 'timeInSeconds': '90000', 'version': '1.01.01'}}"""
+
+MISSING_TEST_TIMER_SQL = f"""{_KEYED},
+ordered AS (
+  SELECT *, lead(ms) OVER (PARTITION BY ikey ORDER BY ms, "partition", "offset") AS next_ms FROM keyed
+),
+alerts AS (
+  SELECT ikey, ms, panelEvent,
+         unnest(generate_series(ms + 86400000, least(coalesce(next_ms - 1, {AS_OF_MS}), {AS_OF_MS}),
+                                86400000)) AS alert_ms
+  FROM ordered
+)
+SELECT ikey AS key, {ts('alert_ms')} AS ts, {ts('ms')} AS last_seen, {_ALERT_RECORD} AS alert
+FROM alerts"""
+
+MISSING_TEST_PAYLOAD_SQL = f"""SELECT DISTINCT ON ("partition", "offset") "partition", "offset", {_ALERT_RECORD} AS alert
+FROM panel_events WHERE panelEvent IS NOT NULL AND panelEvent.sdKey IS NOT NULL"""
+
+_SILENT = f"""WITH {ACCEPTED_MINUTE_RECORDS},
+occupied AS (SELECT DISTINCT key, ws FROM judged WHERE accepted),
+gaps AS (SELECT key, ws, lead(ws) OVER (PARTITION BY key ORDER BY ws) AS next_ws FROM occupied),
+silent AS (
+  SELECT key, unnest(generate_series(ws + 60000,
+           least(coalesce(next_ws - 60000, {AS_OF_MS} - 70000 - ({AS_OF_MS} - 70000) % 60000),
+                 {AS_OF_MS} - 70000 - ({AS_OF_MS} - 70000) % 60000), 60000)) AS ws
+  FROM gaps
+)"""
+
+SILENT_MINUTES_SQL = f"""{_SILENT}
+SELECT key, {ts('ws')} AS window_start, {ts('ws + 60000')} AS window_end, 0::BIGINT AS n FROM silent"""
+
+PLACEHOLDER_EVENTS_SQL = f"""{_SILENT}
+SELECT key, {ts('ws')} AS "timestamp" FROM silent"""
+
+EVENTS_WITH_PLACEHOLDERS_SQL = f"""{_SILENT}
+SELECT key, make_timestamp(epoch_us("timestamp")) AS "timestamp", {_PAYLOAD},
+       panelEvent IS NOT NULL AS has_payload, false AS placeholder
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM panel_events)
+UNION ALL
+SELECT key, {ts('ws')}, {_NULL_PAYLOAD}, false, true FROM silent"""

@@ -17,6 +17,8 @@ from vigil.functions.formats import first_repeat_message, flag_message
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, installation_key, ms_to_ts
 from vigil.operators import excess
 from vigil.operators.records import drop_null_keys
+from vigil.plans.reference_sql import EVENT_RECORDS
+from vigil.plans.reference_sql import ts as _ts
 from vigil.sources import read_excess_alerts, read_panel_events
 
 SLIDING_WINDOW_MS = HOUR_MS
@@ -204,3 +206,156 @@ def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_
                    .filter(F.col("_later").isNull() | (F.col("first") < F.col("_later"))))
     return rises.select("key", ms_to_ts("first.ms").alias("ts"), F.col("first.partition").alias("partition"),
                         F.col("first.offset").alias("offset"), F.col("level").alias("peak"))
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+_ACCEPTED_HOPS = f"""WITH {EVENT_RECORDS},
+streamed AS (
+  SELECT *, max(ms) OVER (PARTITION BY "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+  FROM erec
+),
+hops AS (
+  SELECT key, "partition", "offset", ms, stream_ms,
+         unnest(generate_series(ms - ms % 60000 - 240000, ms - ms % 60000, 60000)) AS ws
+  FROM streamed
+),
+accepted AS (SELECT * FROM hops WHERE ws + 300000 > stream_ms)"""
+
+HOPPING_PEAK_SQL = f"""{_ACCEPTED_HOPS}
+SELECT key, max((n // 5) * 5)::BIGINT AS peak
+FROM (SELECT key, ws, count(*) AS n FROM accepted GROUP BY key, ws)
+WHERE n >= 5 GROUP BY key"""
+
+HOPPING_PEAK_RISES_SQL = f"""{_ACCEPTED_HOPS},
+running AS (
+  SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY ms, "partition", "offset") AS n
+  FROM accepted
+),
+levels AS (
+  SELECT key, ms, "partition", "offset", max(CASE WHEN n >= 5 THEN (n // 5) * 5 ELSE 0 END) AS level
+  FROM running GROUP BY key, ms, "partition", "offset"
+),
+peaks AS (
+  SELECT *, max(level) OVER (PARTITION BY key ORDER BY ms, "partition", "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM levels
+)
+SELECT key, {_ts('ms')} AS ts, "partition", "offset", level::BIGINT AS peak
+FROM peaks WHERE level > 0 AND level > coalesce(before, 0)"""
+
+HOURLY_TWENTIETH_RECORD_SQL = f"""WITH
+rec AS (
+  SELECT DISTINCT ON ("partition", "offset") key, "partition", "offset", epoch_us("timestamp") // 1000 AS ms
+  FROM panel_events WHERE key IS NOT NULL
+),
+numbered AS (
+  SELECT *, ms - ms % 3600000 AS ws,
+         row_number() OVER (PARTITION BY key, ms - ms % 3600000 ORDER BY ms, "partition", "offset") AS rn
+  FROM rec
+)
+SELECT key, {_ts('ws')} AS window_start, {_ts('ws + 3600000')} AS window_end, {_ts('ms')} AS ts,
+       "partition", "offset"
+FROM numbered WHERE rn = 20"""
+
+
+def burst_rule_sql(records_cte: str, window_ms: int, threshold: int, tiebreak: str = '"partition", "offset"') -> str:
+    """Reference query for the sliding burst rule over a CTE named ``rec`` (``key, ms``
+    plus the tie-break columns): a recursive walk through each key's records carrying
+    the list of live times, emptied after an alert.  Returns ``key, ms`` of alerts."""
+    return f"""WITH RECURSIVE {records_cte},
+ev AS (SELECT key, ms, row_number() OVER (PARTITION BY key ORDER BY ms, {tiebreak}) AS rn FROM rec),
+walk AS (
+  SELECT key, rn, ms, [ms]::BIGINT[] AS live, 1 >= {threshold} AS alert FROM ev WHERE rn = 1
+  UNION ALL
+  SELECT key, rn, ms, live, len(live) >= {threshold} FROM (
+    SELECT e.key, e.rn, e.ms,
+           list_append(list_filter(CASE WHEN w.alert THEN []::BIGINT[] ELSE w.live END,
+                                   lambda x: x >= e.ms - {window_ms} AND x <> e.ms), e.ms) AS live
+    FROM walk w JOIN ev e ON e.key = w.key AND e.rn = w.rn + 1)
+)
+SELECT key, ms FROM walk WHERE alert"""
+
+
+def escalation_rule_sql(alerts_sql: str, window_ms: int, threshold: int,
+                        tiebreak: str = "ms") -> str:
+    """Reference query for the escalation rule over alerts ``key, ms, ...``: returns the
+    alert columns plus ``escalated``."""
+    return f"""WITH RECURSIVE al AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY ms, {tiebreak}) AS rn FROM ({alerts_sql})
+),
+walk AS (
+  SELECT key, rn, [ms]::BIGINT[] AS live, 1 AS cnt FROM al WHERE rn = 1
+  UNION ALL
+  SELECT key, rn, live, len(live) FROM (
+    SELECT a.key, a.rn,
+           list_append(list_filter(CASE WHEN w.cnt > {threshold} THEN []::BIGINT[] ELSE w.live END,
+                                   lambda x: x >= a.ms - {window_ms} AND x <> a.ms), a.ms) AS live
+    FROM walk w JOIN al a ON a.key = w.key AND a.rn = w.rn + 1)
+)
+SELECT al.* EXCLUDE (rn), walk.cnt >= {threshold} AS escalated
+FROM al JOIN walk ON al.key = walk.key AND al.rn = walk.rn"""
+
+
+def cooldown_rule_sql(alerts_sql: str, cooldown_ms: int, tiebreak: str) -> str:
+    """Reference query for the first-or-repeat rule over alerts ``key, ms, ...``: adds
+    ``is_first``."""
+    return f"""WITH RECURSIVE al AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY ms, {tiebreak}) AS rn FROM ({alerts_sql})
+),
+walk AS (
+  SELECT key, rn, true AS is_first, ms + {cooldown_ms} AS until FROM al WHERE rn = 1
+  UNION ALL
+  SELECT a.key, a.rn, a.ms >= w.until,
+         CASE WHEN a.ms >= w.until THEN a.ms + {cooldown_ms} ELSE w.until END
+  FROM walk w JOIN al a ON a.key = w.key AND a.rn = w.rn + 1
+)
+SELECT al.* EXCLUDE (rn), walk.is_first FROM al JOIN walk ON al.key = walk.key AND al.rn = walk.rn"""
+
+
+_ARRIVAL_REC = """rec AS (
+  SELECT DISTINCT ON ("partition", "offset") key, "partition", "offset", epoch_us("timestamp") // 1000 AS ms
+  FROM panel_events WHERE key IS NOT NULL
+)"""
+
+BURST_ALERTS_SQL = f"""SELECT key, {_ts('ms')} AS ts, 20 AS n
+FROM ({burst_rule_sql(_ARRIVAL_REC, 3_600_000, 20)})"""
+
+SLIDING_EXCESS_SQL = f"""SELECT key, {_ts('ms')} AS ts, 20 AS n, escalated,
+       CASE WHEN escalated THEN 'true' ELSE 'false' END AS message
+FROM ({escalation_rule_sql(burst_rule_sql(_ARRIVAL_REC, 3_600_000, 20), 7 * 86_400_000, 2)})"""
+
+BURST_ALERT_COUNTS_BY_THRESHOLD_SQL = "\nUNION ALL\n".join(
+    f"SELECT {n} AS threshold, count(*) AS alerts, count(DISTINCT key) AS installations "
+    f"FROM ({burst_rule_sql(_ARRIVAL_REC, 3_600_000, n)})"
+    for n in (2, 5, 10, 20))
+
+_DELIVERED = """SELECT DISTINCT ON ("partition", "offset") key, "partition", "offset",
+       epoch_us("timestamp") // 1000 AS ms
+FROM excess_alerts WHERE key IS NOT NULL"""
+
+DELIVERED_ESCALATION_SQL = f"""SELECT key, "partition", "offset", {_ts('ms')} AS ts, escalated
+FROM ({escalation_rule_sql(_DELIVERED, 7 * 86_400_000, 2, '"partition", "offset"')})"""
+
+DELIVERED_FIRST_OR_REPEAT_SQL = f"""SELECT key, "partition", "offset", {_ts('ms')} AS ts, is_first,
+       CASE WHEN is_first THEN 'FIRST event: ' || key ELSE 'OTHER event: (' || key || ',' || key || ')' END
+         AS message
+FROM ({cooldown_rule_sql(_DELIVERED, 86_400_000, '"partition", "offset"')})"""
+
+_HOURLY_TWENTIETH_BY_INSTALLATION = """SELECT key, ms, "partition", "offset", ws FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY ms, "partition", "offset") AS rn
+  FROM (
+    SELECT DISTINCT ON ("partition", "offset")
+           coalesce(panelEvent.sdKey.idCountry, 'null') || '_' ||
+             coalesce(panelEvent.sdKey.idInstallation::VARCHAR, 'null') AS key,
+           "partition", "offset", epoch_us("timestamp") // 1000 AS ms,
+           (epoch_us("timestamp") // 1000) - (epoch_us("timestamp") // 1000) % 3600000 AS ws
+    FROM panel_events WHERE panelEvent IS NOT NULL AND panelEvent.sdKey IS NOT NULL))
+WHERE rn = 20"""
+
+TUMBLING_EXCESS_SQL = f"""SELECT key, {_ts('ws')} AS window_start, {_ts('ws + 3600000')} AS window_end,
+       {_ts('ms')} AS ts, is_first,
+       CASE WHEN is_first THEN 'FIRST event: ' || key ELSE 'OTHER event: (' || key || ',' || key || ')' END
+         AS message
+FROM ({cooldown_rule_sql(_HOURLY_TWENTIETH_BY_INSTALLATION, 86_400_000, '"partition", "offset"')})"""

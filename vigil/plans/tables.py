@@ -9,6 +9,7 @@ from vigil.operators import generate
 from vigil.operators.metrics import observe_stage
 from vigil.operators.records import distinct_records, flatten_payload
 from vigil.operators.sinks import fan_out
+from vigil.schemas import PANEL_EVENT_FIELDS
 from vigil.session import new_work_dir
 from vigil.sources import read_demo_orders, read_panel_events, read_panel_records
 
@@ -88,3 +89,27 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     offset, timestamp (repeats kept)."""
     e = read_panel_events(spark, folder).filter(F.col("key").isNotNull())
     return flatten_payload(e, ["key"], ["partition", "offset", "timestamp"])
+
+
+# --- Reference queries (DuckDB) -------------------------------------------------------
+
+INSTALLATION_KEYS_SQL = """SELECT DISTINCT ON ("partition", "offset") "partition", "offset",
+       coalesce(panelEvent.sdKey.idCountry, 'null') || '_' ||
+         coalesce(panelEvent.sdKey.idInstallation::VARCHAR, 'null') AS installation_key
+FROM panel_events WHERE panelEvent IS NOT NULL AND panelEvent.sdKey IS NOT NULL"""
+
+KEYED_EVENT_ROWS_SQL = """SELECT key, {payload}, panelEvent IS NOT NULL AS has_payload,
+       "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp"
+FROM panel_events WHERE key IS NOT NULL""".format(
+    payload=", ".join(f'panelEvent."{n}" AS "{n}"' for n in PANEL_EVENT_FIELDS))
+
+EVENT_STAGE_METRICS_SQL = """SELECT 'panel_events' AS stage, count(*) AS rows,
+       make_timestamp(epoch_us(min("timestamp"))) AS min_ts,
+       make_timestamp(epoch_us(max("timestamp"))) AS max_ts
+FROM panel_events"""
+
+RAW_RECORDS_SQL = """SELECT key, value, topic, "partition", "offset",
+       make_timestamp(epoch_us("timestamp")) AS "timestamp", timestampType
+FROM panel_records"""
+
+DEMO_ORDERS_SQL = "SELECT order_number, price, buyer, order_time FROM demo_orders"
