@@ -86,12 +86,40 @@ def duck_rows(folder: str, sql: str):
     return Counter(tuple(norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def nullable(data_type):
+    """``data_type`` with every nested field nullable (a valid cast target)."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, nullable(f.dataType), True) for f in data_type.fields])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(nullable(data_type.elementType), True)
+    return data_type
+
+
 def assert_same_rows(df, folder: str, sql: str):
-    got = spark_rows(df)
-    want = duck_rows(folder, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
-    return sum(got.values())
+    """Compare ``df`` with the DuckDB result of ``sql`` as multisets of rows.
+
+    DuckDB writes its result to parquet and Spark compares the two with ``exceptAll``
+    in both directions, columns matched by position and cast to ``df``'s types, so
+    large results are never collected into Python.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    path = os.path.join(tempfile.mkdtemp(prefix="vigil-ref-"), "ref.parquet")
+    duck(folder).execute(f"COPY ({sql}) TO '{path}' (FORMAT parquet)")
+    ref = spark.read.parquet(path)
+    assert len(ref.columns) == len(df.columns), (ref.columns, df.columns)
+    ref = ref.select([F.col(f"`{c}`").cast(nullable(f.dataType)).alias(f.name)
+                      for c, f in zip(ref.columns, df.schema.fields)])
+    got = df.cache()
+    missing = ref.exceptAll(got)
+    extra = got.exceptAll(ref)
+    n_missing, n_extra = missing.count(), extra.count()
+    assert n_missing == 0 and n_extra == 0, (
+        f"{n_missing} missing, {n_extra} extra; missing e.g. {missing.take(3)}, "
+        f"extra e.g. {extra.take(3)}")
+    n = got.count()
+    got.unpersist()
+    return n
