@@ -21,5 +21,8 @@ def observe_stage(df: DataFrame, name: str, time_col: str = "timestamp"):
 
 
 def observe_stream(df: DataFrame, name: str, time_col: str = "timestamp") -> DataFrame:
-    """Tap a streaming frame: metrics appear in ``progress.observedMetrics[name]``."""
-    return df.observe(name, *stage_metric_columns(time_col))
+    """Tap a streaming frame: ``rows, min_us, max_us`` (epoch microseconds, exact in the
+    progress JSON) appear in each micro-batch's ``progress.observedMetrics[name]``."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"),
+                      F.min(F.unix_micros(time_col)).alias("min_us"),
+                      F.max(F.unix_micros(time_col)).alias("max_us"))
