@@ -27,6 +27,20 @@ RECORD_ID = ("partition", "offset")
 RAW_RECORD_ID = ("topic", "partition", "offset")
 
 
+class parallel_by(tuple):
+    """Cluster columns with an explicit partition count (``spark.sql.shuffle.partitions``).
+
+    Passed as ``cluster`` to :func:`distinct_records` before CPU-heavy per-row stages
+    (codecs, Python scans): an explicit count keeps AQE from coalescing a small but
+    expensive stage into a few tasks.
+    """
+
+    def __new__(cls, spark, *cols):
+        obj = super().__new__(cls, cols)
+        obj.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return obj
+
+
 def distinct_records(df: DataFrame, ids: Sequence[str] = RECORD_ID,
                      cluster: Sequence[str] | None = None) -> DataFrame:
     """One row per record identity.
@@ -36,8 +50,9 @@ def distinct_records(df: DataFrame, ids: Sequence[str] = RECORD_ID,
     grouping or window on the same columns then run without another shuffle.
     """
     if cluster:
-        df = df.repartition(*cluster)
-        return df.dropDuplicates([*cluster, *ids])
+        n = getattr(cluster, "partitions", None)
+        df = df.repartition(n, *cluster) if n else df.repartition(*cluster)
+        return df.dropDuplicates(list(dict.fromkeys([*cluster, *ids])))
     return df.dropDuplicates(list(ids))
 
 

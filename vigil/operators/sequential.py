@@ -76,6 +76,7 @@ def rule_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], time_co
                 arrays.insert(0, pa.array(tags, type=pa.int32()))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
 
-    return (df.repartition(*group)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartition(partitions, *group)
               .sortWithinPartitions(*group, *order)
               .mapInArrow(scan, out_schema))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigil.functions.formats import utf8_bytes
 from vigil.functions.keys import arrival_ms, ms_to_ts
 from vigil.operators import codec, excess
-from vigil.operators.records import RAW_RECORD_ID, distinct_records, flatten_payload
+from vigil.operators.records import RAW_RECORD_ID, distinct_records, flatten_payload, parallel_by
 from vigil.operators.sinks import read_back, write_records
 from vigil.session import new_work_dir
 from vigil.sources import read_panel_events, read_panel_records
@@ -32,8 +32,14 @@ def read_panel_record_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_records(records: DataFrame) -> DataFrame:
-    """One decoded row per distinct (topic, partition, offset)."""
-    return codec.decode_records(distinct_records(records, RAW_RECORD_ID))
+    """One decoded row per distinct (topic, partition, offset).
+
+    Copies are removed under an explicit hash partitioning of the record id, so the
+    Python decoder runs with the cluster's full parallelism.
+    """
+    spark = records.sparkSession
+    return codec.decode_records(distinct_records(records, RAW_RECORD_ID,
+                                                 cluster=parallel_by(spark, *RAW_RECORD_ID)))
 
 
 def _event_rows(decoded: DataFrame, leading) -> DataFrame:
@@ -114,9 +120,9 @@ def export_event_records(spark: SparkSession, folder: str, sink: dict | None = N
 
     With ``sink`` the records are also written there.
     """
-    e = distinct_records(read_panel_events(spark, folder))
-    out = e.select("partition", "offset", utf8_bytes("key").alias("key"),
-                   codec.encode_events(e).alias("value"))
+    e = distinct_records(read_panel_events(spark, folder), cluster=parallel_by(spark, "partition", "offset"))
+    out = codec.encode_events(e.select("partition", "offset", utf8_bytes("key").alias("key"), "panelEvent"))
+    out = out.drop("panelEvent")
     if sink:
         write_records(out, sink)
     return out
@@ -128,8 +134,8 @@ def encode_alert_records(spark: SparkSession, folder: str, sink: dict | None = N
     from vigil.plans.missing_test import missing_test_alerts
 
     a = missing_test_alerts(read_panel_events(spark, folder))
-    out = a.select(utf8_bytes("key").alias("key"), ms_to_ts("alert_ms").alias("ts"),
-                   codec.encode_alerts("alert").alias("value"))
+    a = a.select(utf8_bytes("key").alias("key"), ms_to_ts("alert_ms").alias("ts"), "alert")
+    out = codec.encode_alerts(a).drop("alert")
     if sink:
         write_records(out, sink)
     return out
