@@ -55,6 +55,7 @@ def next_value(df: DataFrame, keys: Sequence[str], t: str, out: str, bucket_ms:
     ``df`` must hold distinct ``(keys, t)``.  Within a bucket this is ``lead``; the last
     row of a bucket takes the minimum of the key's next non-empty bucket.
     """
+    columns = [*df.columns, out]
     b = F.floor(F.col(t) / F.lit(bucket_ms)).cast("bigint")
     df = df.withColumn(BUCKET, b)
     inner = Window.partitionBy(*keys, BUCKET).orderBy(t)
@@ -65,7 +66,7 @@ def next_value(df: DataFrame, keys: Sequence[str], t: str, out: str, bucket_ms:
     ).select(*keys, BUCKET, "_next_first")
     return (df.join(following, [*keys, BUCKET], "left")
               .withColumn(out, F.coalesce(F.col(out), F.col("_next_first")))
-              .drop("_next_first", BUCKET))
+              .select(*columns))
 
 
 def gap_segments(df: DataFrame, keys: Sequence[str], t: str, gap_ms: int, out: str,
@@ -76,6 +77,7 @@ def gap_segments(df: DataFrame, keys: Sequence[str], t: str, gap_ms: int, out: s
     Rows of different segments never fall within ``gap_ms`` of each other, so a rule
     whose memory is at most ``gap_ms`` long can run on each segment independently.
     """
+    columns = [*df.columns, out]
     halo = with_halo(df, t, max(bucket_ms, gap_ms), before_ms=gap_ms)
     w = Window.partitionBy(*keys, BUCKET).orderBy(t, OWNER, *order)
     prev = F.lag(t).over(w)
@@ -91,7 +93,7 @@ def gap_segments(df: DataFrame, keys: Sequence[str], t: str, gap_ms: int, out: s
                    .select(*keys, BUCKET, "_carry"))
     return (starts.join(carry, [*keys, BUCKET], "left")
                   .withColumn(out, F.coalesce("_running_start", "_carry"))
-                  .drop("_start", "_running_start", "_carry", BUCKET, OWNER))
+                  .select(*columns))
 
 
 def running_max_by_block(df: DataFrame, part: str, order: str, value: str, out: str,
@@ -103,6 +105,7 @@ def running_max_by_block(df: DataFrame, part: str, order: str, value: str, out:
     takes its own running maximum and the maximum of all earlier blocks from a
     per-(part, block) summary, so no task holds a whole partition.
     """
+    columns = [*df.columns, out]
     blk = F.floor(F.col(order) / F.lit(block)).cast("bigint")
     df = df.withColumn(BUCKET, blk)
     inner = Window.partitionBy(part, BUCKET).orderBy(order).rowsBetween(
@@ -115,4 +118,4 @@ def running_max_by_block(df: DataFrame, part: str, order: str, value: str, out:
                .select(part, BUCKET, "_prior"))
     return (df.join(prior, [part, BUCKET], "left")
               .withColumn(out, F.greatest(F.col(out), F.col("_prior")))
-              .drop("_prior", BUCKET))
+              .select(*columns))
