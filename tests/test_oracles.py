@@ -25,6 +25,7 @@ CASES = [
     ("format_count_values", counts.format_count_values, counts.HOURLY_COUNT_TEXT_SQL),
     ("trailing_count", counts.trailing_count, counts.TRAILING_DISTINCT_TIMES_SQL),
     ("trailing_count_capped", counts.trailing_count_capped, counts.TRAILING_DISTINCT_TIMES_CAPPED_SQL),
+    ("installation_skew", counts.installation_skew, counts.INSTALLATION_SKEW_SQL),
     ("drop_late", lateness.drop_late, lateness.ACCEPTED_RECORDS_SQL),
     ("final_window_counts", lateness.final_window_counts, lateness.CLOSED_MINUTE_COUNTS_SQL),
     ("late_rows_by_partition", lateness.late_rows_by_partition, lateness.LATE_ROWS_PER_PARTITION_SQL),

@@ -133,10 +133,18 @@ def approx_tracked_installations(spark: SparkSession, folder: str, rsd: float =
              .agg(F.approx_count_distinct("key", rsd).cast("double").alias("installations")))
 
 
-def key_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per record key (a skew report): ``key, records``."""
+def installation_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot-key report: records per record key and its share of all keyed records.
+
+    ``key, records, share``.  The total comes from a one-row aggregate cross-applied
+    to the per-key counts (a broadcast of a single row), so no global sort or window
+    over all keys is needed.
+    """
     r = distinct_records(_records(spark, folder))
-    return r.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    per_key = r.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    total = per_key.agg(F.sum("records").alias("_total"))
+    return (per_key.crossJoin(F.broadcast(total))
+                   .select("key", "records", (F.col("records") / F.col("_total")).alias("share")))
 
 
 # --- Reference queries (DuckDB) -------------------------------------------------------
@@ -194,3 +202,6 @@ FROM flagged"""
 
 TRAILING_DISTINCT_TIMES_CAPPED_SQL = f"""SELECT key, "partition", "offset", ts, least(n, 21)::BIGINT AS n
 FROM ({TRAILING_DISTINCT_TIMES_SQL})"""
+
+INSTALLATION_SKEW_SQL = f"""WITH {_REC}
+SELECT key, count(*) AS records, count(*) / sum(count(*)) OVER () AS share FROM rec GROUP BY key"""
