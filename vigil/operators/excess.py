@@ -25,6 +25,7 @@ from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 from vigil.operators.blocked import BUCKET, OWNER, gap_segments, with_halo
 from vigil.operators.records import distinct_records
 from vigil.operators.sequential import rule_scan
+from vigil.session import cut_lineage
 
 TIEBREAK = ("partition", "offset")
 ORDER = ("ms", *TIEBREAK)
@@ -87,8 +88,8 @@ def burst_alerts_sweep(records: DataFrame, window_ms: int, thresholds: Sequence[
     Each threshold runs its own rule instance; the candidate filter uses the smallest.
     """
     thresholds = sorted(set(thresholds))
-    cands = burst_candidates(records.select("key", "ms", *tiebreak), window_ms,
-                             thresholds[0], bucket_ms, tiebreak)
+    cands = cut_lineage(burst_candidates(records.select("key", "ms", *tiebreak), window_ms,
+                                         thresholds[0], bucket_ms, tiebreak), "burst-candidates")
     segs = gap_segments(cands, ["key"], "ms", window_ms, "seg",
                         _bucket_for(window_ms, bucket_ms), order=tiebreak)
 
@@ -107,6 +108,7 @@ def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold:
     Alerts further than ``window`` apart cannot influence each other, so segments cut
     at such gaps are scanned independently.
     """
+    alerts = cut_lineage(alerts, "alerts")
     segs = gap_segments(alerts, ["key"], "ms", window_ms, "_seg",
                         _bucket_for(window_ms, bucket_ms), order=tiebreak)
     return rule_scan(segs, ["key", "_seg"], ("ms", *tiebreak), "ms",
@@ -118,6 +120,7 @@ def tag_first_repeat(alerts: DataFrame, cooldown_ms: int = DAY_MS,
                      bucket_ms: int | None = None) -> DataFrame:
     """Add ``is_first``: no cooldown of the key was running; a first alert opens one
     over ``[ms, ms + cooldown)`` that later alerts do not extend."""
+    alerts = cut_lineage(alerts, "alerts")
     segs = gap_segments(alerts, ["key"], "ms", cooldown_ms, "_seg",
                         _bucket_for(cooldown_ms, bucket_ms), order=("partition", "offset"))
     return rule_scan(segs, ["key", "_seg"], ORDER, "ms", lambda: [Cooldown(cooldown_ms)],

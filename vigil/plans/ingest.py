@@ -73,7 +73,7 @@ def ingest(records: DataFrame, out_dir: str) -> dict:
     not redo the decode for every output.  Returns the table paths."""
     from vigil.session import cut_lineage
 
-    d = cut_lineage(decoded_records(records))
+    d = cut_lineage(decoded_records(records), "decoded")
     paths = {name: os.path.join(out_dir, name) for name in ("events", "alerts", "quarantine")}
     _event_rows(d, [F.col("key").cast("string").alias("key"), "topic", "partition", "offset",
                     "timestamp"]).write.mode("append").parquet(paths["events"])
@@ -103,10 +103,12 @@ def records_to_sliding_alerts(spark: SparkSession, folder: str, **params) -> Dat
         SLIDING_WINDOW_MS,
     )
 
+    from vigil.session import cut_lineage
+
     d = codec.good_events(decoded_records(read_panel_records(spark, folder)))
-    r = (d.filter(F.col("key").isNotNull())
-          .select(F.col("key").cast("string").alias("key"), arrival_ms("timestamp").alias("ms"),
-                  "topic", "partition", "offset"))
+    r = cut_lineage(d.filter(F.col("key").isNotNull())
+                     .select(F.col("key").cast("string").alias("key"), arrival_ms("timestamp").alias("ms"),
+                             "topic", "partition", "offset"), "decoded-records")
     tie = ("topic", "partition", "offset")
     alerts = excess.burst_alerts(r, params.get("window_ms", SLIDING_WINDOW_MS),
                                  params.get("threshold", SLIDING_THRESHOLD), tiebreak=tie)

@@ -41,10 +41,13 @@ GRACE_MS = 10_000
 
 
 def installation_records(events: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Event-time records keyed by installation: ``key, ms, partition, offset, panelEvent``."""
+    """Event-time records keyed by installation: ``key, ms, partition, offset, panelEvent``.
+
+    Copies of a record are kept: every consumer takes a maximum (``max_by``), which
+    copies cannot change, so no de-duplication shuffle of the payload is needed.
+    """
     e = with_event_time(drop_null_keys(events), as_of)
-    e = e.select(installation_key().alias("key"), "ms", "partition", "offset", "panelEvent")
-    return distinct_records(e)
+    return e.select(installation_key().alias("key"), "ms", "partition", "offset", "panelEvent")
 
 
 def last_seen_events(events: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -124,9 +127,11 @@ def silent_window_starts(events: DataFrame, size_ms: int = WINDOW_MS, grace_ms:
     """``key, window_start_ms`` of closed windows with no accepted record."""
     from vigil.plans.lateness import event_time_records
 
+    from vigil.session import cut_lineage
+
     r = lateness.mark_late(event_time_records(events, as_of), size_ms, grace_ms).filter("accepted")
     occupied = r.select("key", (F.col("ms") - F.pmod("ms", F.lit(size_ms))).alias("window_start_ms")).distinct()
-    return silence.silent_windows(occupied, size_ms, grace_ms, as_of)
+    return silence.silent_windows(cut_lineage(occupied, "occupied-windows"), size_ms, grace_ms, as_of)
 
 
 def missing_test_windows(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS,

@@ -77,14 +77,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the re-read frame.
-
-    Used between the heavy stages of multi-output jobs so that a lost executor does
-    not force recomputation of the whole plan.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    Used after a job has reduced its input to a small intermediate that several later
+    branches read (burst candidates, alerts, decoded records): the input is scanned
+    once, a lost executor cannot force the whole plan to rerun, and the re-read
+    table is columnar and splittable.  (A plain ``checkpoint()`` would compute the
+    frame twice unless it were also cached.)
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set = set()
