@@ -129,7 +129,8 @@ def approx_tracked_installations(spark: SparkSession, folder: str, rsd: float =
     regardless of how many rows or keys there are.
     """
     e = read_panel_events(spark, folder)
-    return (e.groupBy(F.to_date("timestamp").alias("day"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    return (e.groupBy(utc_day.alias("day"))
              .agg(F.approx_count_distinct("key", rsd).cast("double").alias("installations")))
 
 

@@ -4,80 +4,87 @@ Each processor is keyed by installation.  Within a micro-batch a key's rows are
 sorted by ``(ms, partition, offset)``; across micro-batches the topic delivers each
 partition in offset order, so a key's rows are processed in order.  A row whose
 offset is not above the last one processed for its partition is a re-delivery and
-is skipped (the per-key map of partition to last offset stays tiny).  Rule state is
-the bounded state of :mod:`vigil.functions.rules`, stored between batches.
+is skipped.
+
+All of a key's state -- the last offset per partition and the rule's bounded state
+from :mod:`vigil.functions.rules` -- lives in one value-state row, so a key costs one
+state read and one write per micro-batch.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 
-TIMES = "times array<bigint>"
-SEEN_KEY = "partition int"
-SEEN_VALUE = "offset bigint"
+SEEN = "seen_p array<int>, seen_o array<bigint>"
 
 
 class _OrderedProcessor(StatefulProcessor):
-    """Base: ordered, de-duplicated delivery of each key's rows to :meth:`process`."""
+    """Base: ordered, de-duplicated delivery of each key's rows to :meth:`process`.
+
+    Subclasses declare ``fields`` (DDL of their own state columns) and implement
+    ``process(key, rows, fields, timerValues) -> (output frame or None, fields)``,
+    where ``fields`` is the tuple of their state columns (``None`` for a new key).
+    """
 
-    order = ("ms", "partition", "offset")
+    fields = ""
+    columns: list[str] = []
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getMapState("seen", SEEN_KEY, SEEN_VALUE)
-        self.setup(handle)
+        ddl = SEEN + (", " + self.fields if self.fields else "")
+        self.state = handle.getValueState("state", ddl)
 
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        pass
+    def load(self):
+        if not self.state.exists():
+            return {}, None
+        row = self.state.get()
+        seen = dict(zip(row[0] or [], row[1] or []))
+        return seen, tuple(row[2:])
 
-    def fresh_rows(self, rows) -> pd.DataFrame:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf.sort_values(list(self.order), kind="stable")
-        last = {}
-        keep = []
-        for p, o in zip(pdf["partition"].tolist(), pdf["offset"].tolist()):
-            if p not in last:
-                prev = self.seen.getValue((int(p),))
-                last[p] = prev[0] if prev is not None else None
-            if last[p] is not None and o <= last[p]:
-                keep.append(False)
-                continue
-            last[p] = o
-            keep.append(True)
-        for p, o in last.items():
-            if o is not None:
-                self.seen.updateValue((int(p),), (int(o),))
-        return pdf[keep]
+    def save(self, seen: dict, fields) -> None:
+        self.state.update((list(seen.keys()), list(seen.values()), *(fields or ())))
 
     def handleInputRows(self, key, rows, timerValues):
+        frames = list(rows)
         if key[0] is None:
-            for _ in rows:
-                pass
             return
-        pdf = self.fresh_rows(rows)
-        out = self.process(key[0], pdf, timerValues) if len(pdf) else None
-        if out is not None and len(out):
-            yield out
-
-    def process(self, key, pdf: pd.DataFrame, timerValues):
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        ms = pdf["ms"].to_numpy()
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        order = np.lexsort((off, part, ms))
+        seen, fields = self.load()
+        keep = []
+        for i in order:
+            p, o = int(part[i]), int(off[i])
+            last = seen.get(p)
+            if last is not None and o <= last:
+                continue
+            seen[p] = o
+            keep.append(i)
+        rows_in = pdf.iloc[keep] if keep else pdf.iloc[:0]
+        out, fields = self.process(key[0], rows_in, fields, timerValues)
+        self.save(seen, fields)
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+    def process(self, key, pdf: pd.DataFrame, fields, timerValues):
         raise NotImplementedError
 
     def close(self) -> None:
         pass
 
 
-def _times(state) -> list[int]:
-    if not state.exists():
-        return []
-    return list(state.get()[0] or [])
-
-
 class SlidingExcessProcessor(_OrderedProcessor):
     """Sliding burst alerts, optionally with escalation: ``key, ms, n, escalated``."""
 
+    fields = "burst array<bigint>, repeats array<bigint>"
+    columns = ["key", "ms", "n", "escalated"]
+
     def __init__(self, window_ms: int, threshold: int, repeat_window_ms: int | None = None,
                  repeat_threshold: int | None = None):
         self.window_ms = window_ms
@@ -85,109 +92,90 @@ class SlidingExcessProcessor(_OrderedProcessor):
         self.repeat_window_ms = repeat_window_ms
         self.repeat_threshold = repeat_threshold
 
-    def setup(self, handle):
-        self.burst_state = handle.getValueState("burst", TIMES)
-        self.repeat_state = handle.getValueState("repeats", TIMES)
-
-    def process(self, key, pdf, timerValues):
-        burst = SlidingBurst(self.window_ms, self.threshold, _times(self.burst_state))
+    def process(self, key, pdf, fields, timerValues):
+        burst_times, repeat_times = fields or ([], [])
+        burst = SlidingBurst(self.window_ms, self.threshold, burst_times or [])
         esc = None
         if self.repeat_window_ms is not None:
-            esc = RepeatEscalation(self.repeat_window_ms, self.repeat_threshold,
-                                   _times(self.repeat_state))
-        rows = []
+            esc = RepeatEscalation(self.repeat_window_ms, self.repeat_threshold, repeat_times or [])
+        out = []
         for ms in pdf["ms"].tolist():
-            if burst.push(int(ms)):
-                flag = esc.push(int(ms)) if esc else None
-                rows.append((key, int(ms), self.threshold, flag))
-        self.burst_state.update((burst.state(),))
-        if esc:
-            self.repeat_state.update((esc.state(),))
-        return pd.DataFrame(rows, columns=["key", "ms", "n", "escalated"])
+            if burst.push(ms):
+                out.append((key, ms, self.threshold, esc.push(ms) if esc else None))
+        return out, (burst.state(), esc.state() if esc else [])
 
 
 class WindowThresholdProcessor(_OrderedProcessor):
     """Hourly N-th record alerts, optionally tagged by cooldown:
     ``key, window_start_ms, ms, partition, offset, is_first``."""
 
+    fields = "start bigint, n bigint, until bigint"
+    columns = ["key", "window_start_ms", "ms", "partition", "offset", "is_first"]
+
     def __init__(self, size_ms: int, threshold: int, cooldown_ms: int | None = None):
         self.size_ms = size_ms
         self.threshold = threshold
         self.cooldown_ms = cooldown_ms
 
-    def setup(self, handle):
-        self.window = handle.getValueState("window", "start bigint, n bigint")
-        self.cooldown = handle.getValueState("cooldown", "until bigint")
-
-    def process(self, key, pdf, timerValues):
-        start, n = self.window.get() if self.window.exists() else (None, 0)
-        until = self.cooldown.get()[0] if self.cooldown.exists() else None
+    def process(self, key, pdf, fields, timerValues):
+        start, n, until = fields or (None, 0, None)
         tagger = Cooldown(self.cooldown_ms, until) if self.cooldown_ms else None
-        rows = []
+        out = []
         for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
             ws = ms - ms % self.size_ms
             if ws != start:
                 start, n = ws, 0
             n += 1
             if n == self.threshold or self.threshold <= 1:
-                first = tagger.push(int(ms)) if tagger else None
-                rows.append((key, int(ws), int(ms), int(p), int(o), first))
-        self.window.update((int(start), int(n)))
-        if tagger and tagger.until is not None:
-            self.cooldown.update((int(tagger.until),))
-        return pd.DataFrame(rows, columns=["key", "window_start_ms", "ms", "partition", "offset",
-                                           "is_first"])
+                out.append((key, ws, ms, p, o, tagger.push(ms) if tagger else None))
+        return out, (start, n, tagger.until if tagger else None)
 
 
 class DeliveredAlertProcessor(_OrderedProcessor):
     """Escalation or cooldown tagging of delivered alerts: ``key, partition, offset, ms, flag``.
 
-    Cooldown state is cleared by an event-time timer when the cooldown expires;
-    escalation state clears itself as times leave the window.
+    A running cooldown is cleared by an event-time timer when it expires; escalation
+    state clears itself as times leave the window.
     """
 
+    fields = "times array<bigint>, until bigint"
+    columns = ["key", "partition", "offset", "ms", "flag"]
+
     def __init__(self, rule: str, window_ms: int, threshold: int = 2):
         self.rule = rule
         self.window_ms = window_ms
         self.threshold = threshold
 
-    def setup(self, handle):
-        self.times = handle.getValueState("times", TIMES)
-        self.cooldown = handle.getValueState("cooldown", "until bigint")
-
-    def process(self, key, pdf, timerValues):
-        rows = []
+    def process(self, key, pdf, fields, timerValues):
+        times, until = fields or ([], None)
         if self.rule == "escalate":
-            rule = RepeatEscalation(self.window_ms, self.threshold, _times(self.times))
+            rule = RepeatEscalation(self.window_ms, self.threshold, times or [])
         else:
-            until = self.cooldown.get()[0] if self.cooldown.exists() else None
             rule = Cooldown(self.window_ms, until)
-        for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
-            rows.append((key, int(p), int(o), int(ms), rule.push(int(ms))))
+        out = [(key, p, o, ms, rule.push(ms))
+               for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist())]
         if self.rule == "escalate":
-            self.times.update((rule.state(),))
-        else:
-            old = self.cooldown.get()[0] if self.cooldown.exists() else None
-            if rule.until != old:
-                if old is not None:
-                    self.handle.deleteTimer(old)
-                self.cooldown.update((int(rule.until),))
-                self.handle.registerTimer(int(rule.until))
-        return pd.DataFrame(rows, columns=["key", "partition", "offset", "ms", "flag"])
+            return out, (rule.state(), None)
+        if rule.until != until:
+            if until is not None:
+                self.handle.deleteTimer(until)
+            self.handle.registerTimer(rule.until)
+        return out, ([], rule.until)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if self.cooldown.exists() and self.cooldown.get()[0] <= expiredTimerInfo.getExpiryTimeInMs():
-            self.cooldown.clear()
+        seen, fields = self.load()
+        if fields and fields[1] is not None and fields[1] <= expiredTimerInfo.getExpiryTimeInMs():
+            self.save(seen, (fields[0], None))
         return iter([])
 
 
 class SilenceProcessor(_OrderedProcessor):
-    """Silence alerts on event time: ``key, alert_ms, last_ms`` (plus the last payload's
-    alert record when ``with_payload``).
+    """Silence alerts on event time: ``key, alert_ms, last_ms`` plus ``carry`` columns
+    (for example the fields of the alert record) taken from the key's last record.
 
     Gaps between a key's own records alert as soon as the later record arrives; the
     open gap after its latest record alerts from an event-time timer, re-armed every
-    timeout while the key stays quiet.
+    timeout while the key stays quiet, up to ``as_of``.
     """
 
     def __init__(self, timeout_ms: int, as_of_ms: int | None = None, carry: tuple = ()):
@@ -195,52 +183,49 @@ class SilenceProcessor(_OrderedProcessor):
         self.as_of_ms = as_of_ms
         self.carry = tuple(carry)
         self.columns = ["key", "alert_ms", "last_ms", *self.carry]
+        self.fields = "last bigint, next bigint" + "".join(f", {c} string" for c in self.carry)
 
-    def setup(self, handle):
-        extra = "".join(f", {c} string" for c in self.carry)
-        self.last = handle.getValueState("last", f"ms bigint, next bigint{extra}")
-
-    def process(self, key, pdf, timerValues):
-        rows = []
-        state = self.last.get() if self.last.exists() else None
-        last, pending = (state[0], state[1]) if state else (None, None)
-        info = tuple(state[2:]) if state else (None,) * len(self.carry)
+    def process(self, key, pdf, fields, timerValues):
+        out = []
+        if fields:
+            last, pending, info = fields[0], fields[1], tuple(fields[2:])
+        else:
+            last, pending, info = None, None, (None,) * len(self.carry)
         pdf = pdf.drop_duplicates("ms", keep="last")
         carried = [pdf[c].tolist() for c in self.carry]
-        for i, ms in enumerate(int(m) for m in pdf["ms"].tolist()):
+        for i, ms in enumerate(pdf["ms"].tolist()):
             if last is not None:
                 if ms <= last:
                     continue
                 t = pending
                 while t is not None and t < ms:
-                    rows.append((key, t, last, *info))
+                    out.append((key, t, last, *info))
                     t += self.timeout_ms
             if pending is not None:
                 self.handle.deleteTimer(pending)
             last, pending = ms, ms + self.timeout_ms
             info = tuple(c[i] for c in carried)
             self.handle.registerTimer(pending)
-        self.last.update((last, pending, *info))
-        return pd.DataFrame(rows, columns=self.columns)
+        return out, (last, pending, *info)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if not self.last.exists():
+        seen, fields = self.load()
+        if not fields:
             return
-        state = self.last.get()
-        last, pending, info = state[0], state[1], tuple(state[2:])
+        last, pending, info = fields[0], fields[1], tuple(fields[2:])
         if pending != expiredTimerInfo.getExpiryTimeInMs():
             return
         watermark = timerValues.getCurrentWatermarkInMs()
-        rows = []
+        out = []
         t = pending
         while t <= watermark and (self.as_of_ms is None or t <= self.as_of_ms):
-            rows.append((key[0], t, last, *info))
+            out.append((key[0], t, last, *info))
             t += self.timeout_ms
-        self.last.update((last, t, *info))
+        self.save(seen, (last, t, *info))
         if self.as_of_ms is None or t <= self.as_of_ms:
             self.handle.registerTimer(t)
-        if rows:
-            yield pd.DataFrame(rows, columns=self.columns)
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
 
 
 class WindowPeakProcessor(_OrderedProcessor):
@@ -248,99 +233,91 @@ class WindowPeakProcessor(_OrderedProcessor):
     peak rises: ``key, ms, partition, offset, peak``.
 
     ``step = 1`` gives the greatest count (tumbling peak); ``step = 5`` the highest
-    multiple of 5 reached (hopping peak).  Windows older than ``retain_ms`` behind the
-    key's latest record are dropped from state.
+    multiple of 5 reached (hopping peak).  Windows ending more than ``retain_ms``
+    before the key's latest record are dropped from state.
     """
 
+    fields = "starts array<bigint>, counts array<bigint>, peak bigint"
+    columns = ["key", "ms", "partition", "offset", "peak"]
+
     def __init__(self, size_ms: int, advance_ms: int, step: int, retain_ms: int):
         self.size_ms = size_ms
         self.advance_ms = advance_ms
         self.step = step
         self.retain_ms = retain_ms
 
-    def setup(self, handle):
-        self.counts = handle.getMapState("counts", "start bigint", "n bigint")
-        self.peak = handle.getValueState("peak", "peak bigint")
-
-    def process(self, key, pdf, timerValues):
-        peak = self.peak.get()[0] if self.peak.exists() else 0
-        local = {}
-        rows = []
+    def process(self, key, pdf, fields, timerValues):
+        starts, counts, peak = fields or ([], [], 0)
+        open_windows = dict(zip(starts or [], counts or []))
+        peak = peak or 0
         hops = self.size_ms // self.advance_ms
+        out = []
         latest = None
         for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
-            ms = int(ms)
             latest = ms if latest is None else max(latest, ms)
             last_start = ms - ms % self.advance_ms
             best = 0
             for h in range(hops):
                 ws = last_start - h * self.advance_ms
-                if ws not in local:
-                    v = self.counts.getValue((ws,))
-                    local[ws] = v[0] if v is not None else 0
-                local[ws] += 1
-                n = local[ws]
+                n = open_windows.get(ws, 0) + 1
+                open_windows[ws] = n
                 if n >= self.step:
                     best = max(best, n - n % self.step)
             if best > peak:
                 peak = best
-                rows.append((key, ms, int(p), int(o), peak))
-        for ws, n in local.items():
-            if latest is not None and ws + self.size_ms < latest - self.retain_ms:
-                self.counts.removeKey((ws,))
-            else:
-                self.counts.updateValue((ws,), (n,))
-        self.peak.update((peak,))
-        return pd.DataFrame(rows, columns=["key", "ms", "partition", "offset", "peak"])
+                out.append((key, ms, p, o, peak))
+        if latest is not None:
+            open_windows = {ws: n for ws, n in open_windows.items()
+                            if ws + self.size_ms >= latest - self.retain_ms}
+        return out, (list(open_windows.keys()), list(open_windows.values()), peak)
 
 
 class SilentWindowProcessor(_OrderedProcessor):
     """Closed windows without a record after a key's first one: ``key, window_start_ms``.
 
     Gaps between occupied windows are emitted when the later window is seen; the
-    trailing gap is emitted by an event-time timer as windows close.
+    trailing gap is emitted by an event-time timer as windows close, up to ``as_of``.
     """
 
+    fields = "last bigint, next bigint"
+    columns = ["key", "window_start_ms"]
+
     def __init__(self, size_ms: int, grace_ms: int, as_of_ms: int | None = None):
         self.size_ms = size_ms
         self.grace_ms = grace_ms
         self.as_of_ms = as_of_ms
 
-    def setup(self, handle):
-        self.last = handle.getValueState("last", "ws bigint, next bigint")
-
-    def process(self, key, pdf, timerValues):
-        rows = []
-        last, pending = self.last.get() if self.last.exists() else (None, None)
-        starts = sorted(set(int(m) - int(m) % self.size_ms for m in pdf["ms"].tolist()))
+    def process(self, key, pdf, fields, timerValues):
+        out = []
+        last, pending = fields or (None, None)
+        starts = sorted(set(m - m % self.size_ms for m in pdf["ms"].tolist()))
         for ws in starts:
             if last is not None:
                 if ws <= last:
                     continue
                 s = max(pending, last + self.size_ms)
                 while s < ws:
-                    rows.append((key, s))
+                    out.append((key, s))
                     s += self.size_ms
                 self.handle.deleteTimer(pending + self.size_ms + self.grace_ms)
             last, pending = ws, ws + self.size_ms
             self.handle.registerTimer(pending + self.size_ms + self.grace_ms)
-        if last is not None:
-            self.last.update((last, pending))
-        return pd.DataFrame(rows, columns=["key", "window_start_ms"])
+        return out, (last, pending)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if not self.last.exists():
+        seen, fields = self.load()
+        if not fields or fields[0] is None:
             return
-        last, pending = self.last.get()
+        last, pending = fields
         watermark = timerValues.getCurrentWatermarkInMs()
         if self.as_of_ms is not None:
             watermark = min(watermark, self.as_of_ms)
-        rows = []
+        out = []
         s = pending
         while s + self.size_ms + self.grace_ms <= watermark:
-            rows.append((key[0], s))
+            out.append((key[0], s))
             s += self.size_ms
-        self.last.update((last, s))
+        self.save(seen, (last, s))
         self.handle.registerTimer(s + self.size_ms + self.grace_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=["key", "window_start_ms"])
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
