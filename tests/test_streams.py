@@ -56,3 +56,17 @@ def test_silence_stream_fires_pending_timers(spark, small):
 def test_hourly_threshold_stream_equals_batch(spark, small):
     got = jobs.signal_excess_tumbling_stream(spark, small)
     assert spark_rows(got) == spark_rows(signal_excess.signal_excess_tumbling(spark, small))
+
+
+def test_stream_fan_out_reaches_every_sink(spark, small):
+    from vigil.schemas import DEMO_ORDERS_TABLE
+    from vigil.sources import read_demo_orders
+
+    work = tempfile.mkdtemp(prefix="vigil-fanout-")
+    stage = os.path.join(work, "stage")
+    read_demo_orders(spark, small).write.parquet(stage)
+    sink = {"format": "parquet", "path": os.path.join(work, "copy")}
+    q = jobs.fan_out_stream(stream_table(spark, stage, DEMO_ORDERS_TABLE),
+                            {"discard": "discard", "copy": sink}, os.path.join(work, "ckpt"))
+    q.awaitTermination()
+    assert spark_rows(spark.read.parquet(sink["path"])) == spark_rows(read_demo_orders(spark, small))

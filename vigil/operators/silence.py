@@ -22,6 +22,10 @@ from vigil.functions.keys import epoch_ms
 from vigil.operators.blocked import next_value
 from vigil.schemas import PANEL_EVENT_FIELDS
 
+# Time slice used to split a key's history across tasks when looking up each time's
+# successor; edges are repaired exactly, so this only trades task size for summary size.
+SPLIT_MS = 3_600_000
+
 # Constant parameters of the silence ("missing test") alert record.
 MISSING_TEST_FLOW = "WRMMCL"
 MISSING_TEST_TIME_IN_SECONDS = "90000"
@@ -66,7 +70,7 @@ def silence_alerts(times: DataFrame, timeout_ms: int, as_of, carry: list[str] |
     """
     hi = epoch_ms(as_of)
     carry = carry or []
-    nxt = next_value(times, ["key"], "ms", "_next", bucket_ms or 8 * timeout_ms)
+    nxt = next_value(times, ["key"], "ms", "_next", bucket_ms or SPLIT_MS)
     limit = F.least(F.coalesce(F.col("_next") - 1, F.lit(hi)), F.lit(hi))
     count = F.floor((limit - F.col("ms")) / F.lit(timeout_ms)).cast("bigint")
     gaps = nxt.withColumn("_alerts", count).filter(F.col("_alerts") >= 1)
@@ -86,7 +90,7 @@ def silent_windows(occupied: DataFrame, size_ms: int, grace_ms: int, as_of,
     hi = epoch_ms(as_of)
     last_closed = F.floor((F.lit(hi - grace_ms - size_ms)) / F.lit(size_ms)) * F.lit(size_ms)
     occ = occupied.withColumnRenamed("window_start_ms", "ms")
-    nxt = next_value(occ, ["key"], "ms", "_next", bucket_ms or 1440 * size_ms)
+    nxt = next_value(occ, ["key"], "ms", "_next", bucket_ms or max(SPLIT_MS, size_ms))
     stop = F.least(F.coalesce(F.col("_next") - F.lit(size_ms), last_closed), last_closed)
     gaps = nxt.withColumn("_stop", stop).filter(F.col("_stop") >= F.col("ms") + F.lit(size_ms))
     starts = F.sequence(F.col("ms") + F.lit(size_ms), F.col("_stop"), F.lit(size_ms))

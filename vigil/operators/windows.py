@@ -77,7 +77,7 @@ def empty_windows(counts: DataFrame, size_ms: int, bucket_ms: int | None = None)
     next occupied one (a blocked ``lead``), and the gap between them is expanded.
     """
     occupied = counts.select("key", WIN).distinct()
-    nxt = next_value(occupied, ["key"], WIN, "_next", bucket_ms or 256 * size_ms)
+    nxt = next_value(occupied, ["key"], WIN, "_next", bucket_ms or max(24 * size_ms, 86_400_000))
     gaps = nxt.filter(F.col("_next") - F.col(WIN) > size_ms)
     starts = F.sequence(F.col(WIN) + size_ms, F.col("_next") - size_ms, F.lit(size_ms))
     return gaps.select("key", F.explode(starts).alias(WIN), F.lit(0).cast("bigint").alias("n"))

@@ -107,11 +107,22 @@ def missing_test_alerts(events: DataFrame, as_of=AS_OF, timeout_ms: int = TIMEOU
 
 
 def missing_test_timer(spark: SparkSession, folder: str, as_of=AS_OF,
-                       timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """``key, ts, last_seen, alert`` per alert of the 24-hour missing-test timer."""
+                       timeout_ms: int = TIMEOUT_MS, sink: dict | None = None) -> DataFrame:
+    """``key, ts, last_seen, alert`` per alert of the 24-hour missing-test timer.
+
+    With ``sink`` each alert is also published as a framed schema-2 Avro record keyed
+    by the installation key.
+    """
     a = missing_test_alerts(read_panel_events(spark, folder), as_of, timeout_ms)
-    return a.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"),
-                    "alert")
+    out = a.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"),
+                   "alert")
+    if sink:
+        from vigil.functions.formats import utf8_bytes
+        from vigil.operators.codec import encode_alerts
+        from vigil.operators.sinks import write_records
+
+        write_records(encode_alerts(out.select(utf8_bytes("key").alias("key"), "alert")).drop("alert"), sink)
+    return out
 
 
 def missing_test_payload(spark: SparkSession, folder: str) -> DataFrame:

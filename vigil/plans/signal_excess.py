@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.formats import first_repeat_message, flag_message
+from vigil.functions.formats import first_repeat_message, flag_message, long_bytes_be, utf8_bytes
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, installation_key, ms_to_ts
 from vigil.operators import excess
 from vigil.operators.records import drop_null_keys
+from vigil.operators.sinks import text_records, write_records
 from vigil.plans.reference_sql import EVENT_RECORDS
 from vigil.plans.reference_sql import ts as _ts
 from vigil.sources import read_excess_alerts, read_panel_events
@@ -47,15 +48,19 @@ def sliding_alerts(events: DataFrame, window_ms: int = SLIDING_WINDOW_MS,
     return excess.escalate_repeats(alerts, repeat_window_ms, repeat_threshold)
 
 
-def signal_excess_sliding(spark: SparkSession, folder: str, **params) -> DataFrame:
+def signal_excess_sliding(spark: SparkSession, folder: str, sink: dict | None = None,
+                          **params) -> DataFrame:
     """Burst alerts on arrival time with 7-day escalation, one row per alert.
 
-    Columns ``key, ts, n, escalated, message``; ``message`` is the text the alert sink
-    publishes under the installation key.
+    Columns ``key, ts, n, escalated, message``.  With ``sink`` each alert's message is
+    also published as UTF-8 text keyed by its installation key.
     """
     a = sliding_alerts(read_panel_events(spark, folder), **params)
-    return a.select("key", ms_to_ts("ms").alias("ts"), F.col("n").cast("int").alias("n"),
-                    "escalated", flag_message("escalated").alias("message"))
+    out = a.select("key", ms_to_ts("ms").alias("ts"), F.col("n").cast("int").alias("n"),
+                   "escalated", flag_message("escalated").alias("message"))
+    if sink:
+        write_records(text_records(out, "key", "message"), sink)
+    return out
 
 
 def burst_alerts(spark: SparkSession, folder: str, window_ms: int = SLIDING_WINDOW_MS,
@@ -132,14 +137,20 @@ def tumbling_alerts(events: DataFrame, size_ms: int = TUMBLING_SIZE_MS,
 
 
 def signal_excess_tumbling(spark: SparkSession, folder: str, size_ms: int = TUMBLING_SIZE_MS,
-                           threshold: int = TUMBLING_THRESHOLD,
-                           cooldown_ms: int = COOLDOWN_MS) -> DataFrame:
-    """``key, window_start, window_end, ts, is_first, message`` per hourly alert."""
+                           threshold: int = TUMBLING_THRESHOLD, cooldown_ms: int = COOLDOWN_MS,
+                           sink: dict | None = None) -> DataFrame:
+    """``key, window_start, window_end, ts, is_first, message`` per hourly alert.
+
+    With ``sink`` each message is also published as unkeyed UTF-8 text.
+    """
     t = tumbling_alerts(read_panel_events(spark, folder), size_ms, threshold, cooldown_ms)
-    return t.select("key", ms_to_ts("window_start_ms").alias("window_start"),
-                    ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
-                    ms_to_ts("ms").alias("ts"), "is_first",
-                    first_repeat_message("key", "is_first").alias("message"))
+    out = t.select("key", ms_to_ts("window_start_ms").alias("window_start"),
+                   ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
+                   ms_to_ts("ms").alias("ts"), "is_first",
+                   first_repeat_message("key", "is_first").alias("message"))
+    if sink:
+        write_records(text_records(out, None, "message"), sink)
+    return out
 
 
 HOPPING_AS_OF = "2026-02-16T00:00:00Z"
@@ -171,9 +182,16 @@ def hopping_peaks(events: DataFrame, size_ms: int = HOPPING_SIZE_MS,
 
 def signal_excess_hopping(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,
                           advance_ms: int = HOPPING_ADVANCE_MS, step: int = HOPPING_STEP,
-                          as_of=HOPPING_AS_OF) -> DataFrame:
-    """Highest multiple of ``step`` reached in any hopping window: ``key, peak``."""
-    return hopping_peaks(read_panel_events(spark, folder), size_ms, advance_ms, step, as_of)
+                          as_of=HOPPING_AS_OF, sink: dict | None = None) -> DataFrame:
+    """Highest multiple of ``step`` reached in any hopping window: ``key, peak``.
+
+    With ``sink`` each peak is also published as a UTF-8 key and an 8-byte big-endian
+    count.
+    """
+    out = hopping_peaks(read_panel_events(spark, folder), size_ms, advance_ms, step, as_of)
+    if sink:
+        write_records(out.select(utf8_bytes("key").alias("key"), long_bytes_be("peak").alias("value")), sink)
+    return out
 
 
 def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,

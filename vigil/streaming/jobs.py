@@ -377,3 +377,21 @@ def stage_metrics_stream(spark: SparkSession, folder: str, stage: str = "panel_e
                                    "stage string, rows bigint, min_us bigint, max_us bigint")
     return report.select("stage", "rows", F.timestamp_micros("min_us").alias("min_ts"),
                          F.timestamp_micros("max_us").alias("max_ts"))
+
+
+def fan_out_stream(stream: DataFrame, sinks: dict, checkpoint: str, trigger: dict | None = None):
+    """Deliver every micro-batch of ``stream`` to several sinks, reading it once.
+
+    ``sinks`` maps names to ``"print"``, ``"discard"`` or record-sink dicts, as in
+    :func:`vigil.operators.sinks.fan_out`; each batch is persisted while it is
+    delivered.  Returns the started query; per-batch sink counts are published as
+    observed metrics under ``fan_out``.
+    """
+    from vigil.operators.sinks import fan_out
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        fan_out(batch, sinks)
+
+    seen = stream.observe("fan_out", F.count(F.lit(1)).alias("rows"))
+    writer = seen.writeStream.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(deliver).start()
