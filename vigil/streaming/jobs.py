@@ -58,6 +58,21 @@ def _heartbeats(watermark_col: str, as_of_ms: int):
     return F.col("key").isNull() & (F.col(watermark_col) > ms_to_ts(F.lit(as_of_ms)))
 
 
+def _watermarked_event_time(stream: DataFrame, as_of, lateness_ms: int) -> DataFrame:
+    """Add ``event_ts`` and a watermark on it that only valid event times (and the
+    replay heartbeat, ``partition < 0``) can move: clock errors stamped months ahead
+    must not push the watermark past every real record."""
+    from vigil.functions.keys import EVENT_TIME_FLOOR
+
+    lo, hi = epoch_ms(EVENT_TIME_FLOOR), epoch_ms(as_of)
+    ms = F.col("panelEvent.sdKey.timestampEvent")
+    valid = ms.isNotNull() & (ms >= lo) & (ms <= hi)
+    event_ts = (F.when(valid, ms_to_ts(ms))
+                 .when(F.col("partition") < 0, F.col("timestamp"))
+                 .otherwise(ms_to_ts(F.lit(0))))
+    return stream.withColumn("event_ts", event_ts).withWatermark("event_ts", f"{lateness_ms // 1000} seconds")
+
+
 def _event_time(stream: DataFrame, as_of=EVENT_AS_OF, payload_key: bool = False,
                 keep: tuple = (), heartbeat_col: str | None = None) -> DataFrame:
     from vigil.functions.keys import EVENT_TIME_FLOOR
@@ -196,14 +211,19 @@ def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF)
     return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
 
 
-def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
-    """Event-time missing-test alerts with the alert record of the last event."""
+EVENT_TIME_LATENESS_MS = 9 * HOUR_MS
+
+
+def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
+                              lateness_ms: int = EVENT_TIME_LATENESS_MS) -> DataFrame:
+    """Event-time missing-test alerts with the alert record of the last event.
+
+    Panels stamp events with their own clock and some arrive hours late, so the
+    watermark allows ``lateness_ms``; rows wait in state until it passes them.
+    """
     hi = epoch_ms(as_of)
-    delay_ms = 10 * MINUTE_MS
-    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + delay_ms)
-    s = (s.withColumn("event_ts", ms_to_ts("panelEvent.sdKey.timestampEvent"))
-          .withColumn("event_ts", F.coalesce("event_ts", "timestamp"))
-          .withWatermark("event_ts", WATERMARK_DELAY))
+    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + lateness_ms)
+    s = _watermarked_event_time(s, as_of, lateness_ms)
     s = _event_time(s, as_of, payload_key=True, keep=("event_ts",), heartbeat_col="event_ts").select(
         *RECORD_COLS, "event_ts",
         F.col("panelEvent.channelComm").alias("channel"),
@@ -223,16 +243,18 @@ def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_O
                     alert.alias("alert"))
 
 
-def missing_test_windows_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
+def missing_test_windows_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
+                                lateness_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """Silent one-minute windows on event time, closed by the watermark."""
     hi = epoch_ms(as_of)
-    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + 10 * MINUTE_MS)
-    s = (s.withColumn("event_ts", F.coalesce(ms_to_ts("panelEvent.sdKey.timestampEvent"), F.col("timestamp")))
-          .withWatermark("event_ts", WATERMARK_DELAY))
+    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + lateness_ms)
+    s = _watermarked_event_time(s, as_of, lateness_ms)
     s = _event_time(s, as_of, keep=("event_ts",), heartbeat_col="event_ts").select(*RECORD_COLS, "event_ts")
     proc = P.SilentWindowProcessor(MINUTE_MS, 10_000, hi)
-    r = read_appended(spark, run(_tws(s, proc, "key string, window_start_ms bigint", "EventTime"),
-                                 "silent-windows-stream"))
+    spans = _tws(s, proc, "key string, first_start_ms bigint, last_start_ms bigint", "EventTime")
+    r = read_appended(spark, run(spans, "silent-windows-stream"))
+    r = r.select("key", F.explode(F.sequence("first_start_ms", "last_start_ms", F.lit(MINUTE_MS)))
+                 .alias("window_start_ms"))
     return r.select("key", ms_to_ts("window_start_ms").alias("window_start"),
                     ms_to_ts(F.col("window_start_ms") + MINUTE_MS).alias("window_end"),
                     F.lit(0).cast("bigint").alias("n"))

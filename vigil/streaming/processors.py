@@ -2,9 +2,10 @@
 
 Each processor is keyed by installation.  Within a micro-batch a key's rows are
 sorted by ``(ms, partition, offset)``; across micro-batches the topic delivers each
-partition in offset order, so a key's rows are processed in order.  A row whose
-offset is not above the last one processed for its partition is a re-delivery and
-is skipped.
+partition in offset order, so a row whose offset is not above the greatest one of an
+earlier batch for its partition is a re-delivery, and so is a second copy of the same
+``(partition, offset)`` within a batch.  Event-time processors additionally hold rows
+in state until the watermark passes them.
 
 All of a key's state -- the last offset per partition and the rule's bounded state
 from :mod:`vigil.functions.rules` -- lives in one value-state row, so a key costs one
@@ -58,13 +59,16 @@ class _OrderedProcessor(StatefulProcessor):
         off = pdf["offset"].to_numpy()
         order = np.lexsort((off, part, ms))
         seen, fields = self.load()
+        done = dict(seen)
+        batch_ids = set()
         keep = []
         for i in order:
             p, o = int(part[i]), int(off[i])
-            last = seen.get(p)
-            if last is not None and o <= last:
+            last = done.get(p)
+            if (last is not None and o <= last) or (p, o) in batch_ids:
                 continue
-            seen[p] = o
+            batch_ids.add((p, o))
+            seen[p] = max(o, seen.get(p, o))
             keep.append(i)
         rows_in = pdf.iloc[keep] if keep else pdf.iloc[:0]
         out, fields = self.process(key[0], rows_in, fields, timerValues)
@@ -173,9 +177,12 @@ class SilenceProcessor(_OrderedProcessor):
     """Silence alerts on event time: ``key, alert_ms, last_ms`` plus ``carry`` columns
     (for example the fields of the alert record) taken from the key's last record.
 
-    Gaps between a key's own records alert as soon as the later record arrives; the
-    open gap after its latest record alerts from an event-time timer, re-armed every
-    timeout while the key stays quiet, up to ``as_of``.
+    Rows wait in state until the watermark passes them and are then applied in
+    ``(ms, partition, offset)`` order, so records that arrive late -- within the
+    watermark delay -- still cancel the alerts they would have prevented.  An alert
+    at ``last + j * timeout`` is final once the watermark reaches it; one event-time
+    timer per key (the earlier of the next alert and the oldest waiting row) drives
+    the output while the key is quiet, up to ``as_of``.
     """
 
     def __init__(self, timeout_ms: int, as_of_ms: int | None = None, carry: tuple = ()):
@@ -183,47 +190,74 @@ class SilenceProcessor(_OrderedProcessor):
         self.as_of_ms = as_of_ms
         self.carry = tuple(carry)
         self.columns = ["key", "alert_ms", "last_ms", *self.carry]
-        self.fields = "last bigint, next bigint" + "".join(f", {c} string" for c in self.carry)
+        info = "".join(f", {c} string" for c in self.carry)
+        waiting = "".join(f", w_{c} array<string>" for c in self.carry)
+        self.fields = (f"last bigint, next bigint{info}, timer bigint, "
+                       f"w_ms array<bigint>, w_p array<int>, w_o array<bigint>{waiting}")
 
-    def process(self, key, pdf, fields, timerValues):
+    def _unpack(self, fields):
+        k = len(self.carry)
+        if not fields:
+            return None, None, (None,) * k, None, []
+        last, pending = fields[0], fields[1]
+        info = tuple(fields[2:2 + k])
+        timer = fields[2 + k]
+        cols = fields[3 + k:]
+        waiting = list(zip(*[c or [] for c in cols])) if cols and cols[0] else []
+        return last, pending, info, timer, waiting
+
+    def _pack(self, last, pending, info, timer, waiting):
+        k = len(self.carry)
+        cols = [list(c) for c in zip(*waiting)] if waiting else [[] for _ in range(3 + k)]
+        return (last, pending, *info, timer, *cols)
+
+    def _advance(self, key, fields, new_rows, watermark):
+        last, pending, info, timer, waiting = self._unpack(fields)
+        waiting = sorted(waiting + new_rows, key=lambda r: (r[0], r[1], r[2]))
+        cut = 0
+        while cut < len(waiting) and waiting[cut][0] <= watermark:
+            cut += 1
+        ready, waiting = waiting[:cut], waiting[cut:]
         out = []
-        if fields:
-            last, pending, info = fields[0], fields[1], tuple(fields[2:])
-        else:
-            last, pending, info = None, None, (None,) * len(self.carry)
-        pdf = pdf.drop_duplicates("ms", keep="last")
-        carried = [pdf[c].tolist() for c in self.carry]
-        for i, ms in enumerate(pdf["ms"].tolist()):
-            if last is not None:
-                if ms <= last:
-                    continue
+        for row in ready:
+            ms = row[0]
+            if last is not None and ms < last:
+                continue
+            if last is not None and ms > last:
                 t = pending
                 while t is not None and t < ms:
                     out.append((key, t, last, *info))
                     t += self.timeout_ms
-            if pending is not None:
-                self.handle.deleteTimer(pending)
-            last, pending = ms, ms + self.timeout_ms
-            info = tuple(c[i] for c in carried)
-            self.handle.registerTimer(pending)
-        return out, (last, pending, *info)
+            if last is None or ms > last:
+                pending = ms + self.timeout_ms
+            last = ms
+            info = tuple(row[3:])
+        limit = watermark if self.as_of_ms is None else min(watermark, self.as_of_ms)
+        while pending is not None and pending <= limit:
+            out.append((key, pending, last, *info))
+            pending += self.timeout_ms
+        wake = [t for t in (pending if (self.as_of_ms is None or (pending or 0) <= self.as_of_ms) else None,
+                            waiting[0][0] if waiting else None) if t is not None]
+        new_timer = min(wake) if wake else None
+        if new_timer != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if new_timer is not None:
+                self.handle.registerTimer(new_timer)
+        return out, self._pack(last, pending, info, new_timer, waiting)
+
+    def process(self, key, pdf, fields, timerValues):
+        cols = [pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()]
+        cols += [pdf[c].tolist() for c in self.carry]
+        rows = list(zip(*cols))
+        return self._advance(key, fields, rows, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         seen, fields = self.load()
         if not fields:
             return
-        last, pending, info = fields[0], fields[1], tuple(fields[2:])
-        if pending != expiredTimerInfo.getExpiryTimeInMs():
-            return
-        watermark = timerValues.getCurrentWatermarkInMs()
-        out = []
-        t = pending
-        while t <= watermark and (self.as_of_ms is None or t <= self.as_of_ms):
-            out.append((key[0], t, last, *info))
-            t += self.timeout_ms
-        self.save(seen, (last, t, *info))
-        if self.as_of_ms is None or t <= self.as_of_ms:
-            self.handle.registerTimer(t)
+        out, fields = self._advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs())
+        self.save(seen, fields)
         if out:
             yield pd.DataFrame(out, columns=self.columns)
 
@@ -273,14 +307,16 @@ class WindowPeakProcessor(_OrderedProcessor):
 
 
 class SilentWindowProcessor(_OrderedProcessor):
-    """Closed windows without a record after a key's first one: ``key, window_start_ms``.
+    """Closed windows without a record after a key's first one, as spans:
+    ``key, first_start_ms, last_start_ms`` (expanded to windows by the caller on the
+    JVM, so a long silence costs one row here).
 
     Gaps between occupied windows are emitted when the later window is seen; the
     trailing gap is emitted by an event-time timer as windows close, up to ``as_of``.
     """
 
     fields = "last bigint, next bigint"
-    columns = ["key", "window_start_ms"]
+    columns = ["key", "first_start_ms", "last_start_ms"]
 
     def __init__(self, size_ms: int, grace_ms: int, as_of_ms: int | None = None):
         self.size_ms = size_ms
@@ -296,9 +332,8 @@ class SilentWindowProcessor(_OrderedProcessor):
                 if ws <= last:
                     continue
                 s = max(pending, last + self.size_ms)
-                while s < ws:
-                    out.append((key, s))
-                    s += self.size_ms
+                if s < ws:
+                    out.append((key, s, ws - self.size_ms))
                 self.handle.deleteTimer(pending + self.size_ms + self.grace_ms)
             last, pending = ws, ws + self.size_ms
             self.handle.registerTimer(pending + self.size_ms + self.grace_ms)
@@ -312,12 +347,11 @@ class SilentWindowProcessor(_OrderedProcessor):
         watermark = timerValues.getCurrentWatermarkInMs()
         if self.as_of_ms is not None:
             watermark = min(watermark, self.as_of_ms)
-        out = []
-        s = pending
-        while s + self.size_ms + self.grace_ms <= watermark:
-            out.append((key[0], s))
-            s += self.size_ms
-        self.save(seen, (last, s))
-        self.handle.registerTimer(s + self.size_ms + self.grace_ms)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+        closed = (watermark - self.size_ms - self.grace_ms)
+        closed -= closed % self.size_ms
+        if closed < pending:
+            self.handle.registerTimer(pending + self.size_ms + self.grace_ms)
+            return
+        self.save(seen, (last, closed + self.size_ms))
+        self.handle.registerTimer(closed + 2 * self.size_ms + self.grace_ms)
+        yield pd.DataFrame([(key[0], pending, closed)], columns=self.columns)
