@@ -70,3 +70,18 @@ def test_stream_fan_out_reaches_every_sink(spark, small):
                             {"discard": "discard", "copy": sink}, os.path.join(work, "ckpt"))
     q.awaitTermination()
     assert spark_rows(spark.read.parquet(sink["path"])) == spark_rows(read_demo_orders(spark, small))
+
+
+def test_event_time_timer_stream_equals_batch(spark, small):
+    from vigil.plans.missing_test import missing_test_timer
+
+    got = jobs.missing_test_timer_stream(spark, small)
+    assert spark_rows(got) == spark_rows(missing_test_timer(spark, small))
+
+
+def test_silence_waiting_rows_are_compacted():
+    from vigil.streaming.processors import SilenceProcessor
+
+    proc = SilenceProcessor(timeout_ms=10)
+    rows = [(t, 0, i) for i, t in enumerate([0, 1, 2, 3, 30, 31, 32, 60])]
+    assert [r[0] for r in proc._compact(rows)] == [0, 3, 30, 32, 60]

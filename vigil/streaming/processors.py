@@ -213,7 +213,7 @@ class SilenceProcessor(_OrderedProcessor):
 
     def _advance(self, key, fields, new_rows, watermark):
         last, pending, info, timer, waiting = self._unpack(fields)
-        waiting = sorted(waiting + new_rows, key=lambda r: (r[0], r[1], r[2]))
+        waiting = self._compact(sorted(waiting + new_rows, key=lambda r: (r[0], r[1], r[2])))
         cut = 0
         while cut < len(waiting) and waiting[cut][0] <= watermark:
             cut += 1
@@ -246,6 +246,19 @@ class SilenceProcessor(_OrderedProcessor):
                 self.handle.registerTimer(new_timer)
         return out, self._pack(last, pending, info, new_timer, waiting)
 
+    def _compact(self, waiting):
+        """Drop waiting rows that cannot start or end an alert: a row whose neighbours
+        are less than a timeout apart leaves no alert between them either way.  A
+        busy key then keeps only the rows around its long gaps."""
+        if len(waiting) <= 2:
+            return waiting
+        kept = [waiting[0]]
+        for i in range(1, len(waiting) - 1):
+            if waiting[i + 1][0] - kept[-1][0] >= self.timeout_ms:
+                kept.append(waiting[i])
+        kept.append(waiting[-1])
+        return kept
+
     def process(self, key, pdf, fields, timerValues):
         cols = [pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()]
         cols += [pdf[c].tolist() for c in self.carry]
