@@ -20,5 +20,5 @@ ODD = [c for c in CASES if c[0] not in {"missing_test_windows", "placeholder_eve
 
 
 @pytest.mark.parametrize("name,job,sql", ODD, ids=[c[0] for c in ODD])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
+def test_matches_result_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)

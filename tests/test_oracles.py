@@ -62,5 +62,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_small(spark, small, name, job, sql):
+def test_matches_result_sql_small(spark, small, name, job, sql):
     assert_same_rows(job(spark, small), small, sql)

@@ -15,8 +15,8 @@ from vigil.functions.formats import count_text, window_label
 from vigil.functions.keys import HOUR_MS, MINUTE_MS, ms_to_ts
 from vigil.operators import excess, windows
 from vigil.operators.records import distinct_records
-from vigil.plans.reference_sql import ARRIVAL_RECORDS as _REC
-from vigil.plans.reference_sql import ts as _ts
+from vigil.plans.result_sql import ARRIVAL_RECORDS as _REC
+from vigil.plans.result_sql import ts as _ts
 from vigil.plans.signal_excess import arrival_records
 from vigil.sources import read_panel_events
 
@@ -148,7 +148,7 @@ def installation_skew(spark: SparkSession, folder: str) -> DataFrame:
                    .select("key", "records", (F.col("records") / F.col("_total")).alias("share")))
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 _HOURS = f"WITH {_REC}, hours AS (SELECT key, ms - ms % 3600000 AS ws FROM rec)"
 _HOPS = (f"WITH {_REC}, hops AS (SELECT key, \"partition\", \"offset\", ms, "

@@ -170,7 +170,7 @@ def write_count_alerts(spark: SparkSession, folder: str, sink: dict | None = Non
     return read_back(spark, sink) if sink.get("format", "parquet") != "kafka" else recs
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 TEXT_ALERT_RECORDS_SQL = "SELECT encode(key) AS key, encode(value) AS value FROM excess_alerts"
 

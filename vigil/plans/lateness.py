@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigil.functions.keys import MINUTE_MS, epoch_ms, ms_to_ts
 from vigil.operators import lateness, windows
 from vigil.operators.records import distinct_records, drop_null_keys, with_event_time
-from vigil.plans.reference_sql import ACCEPTED_MINUTE_RECORDS, AS_OF_MS, ts
+from vigil.plans.result_sql import ACCEPTED_MINUTE_RECORDS, AS_OF_MS, ts
 from vigil.sources import read_panel_events
 
 AS_OF = "2026-02-16T00:00:00Z"
@@ -56,7 +56,7 @@ def late_rows_by_partition(spark: SparkSession, folder: str, size_ms: int = SIZE
     )
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 ACCEPTED_RECORDS_SQL = f"""WITH {ACCEPTED_MINUTE_RECORDS}
 SELECT key, "partition", "offset", {ts('ms')} AS ts FROM judged WHERE accepted"""

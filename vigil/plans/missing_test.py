@@ -1,7 +1,7 @@
 """Missing-test jobs: is an installation silent?
 
 * last seen / liveness / overdue: the latest event of each installation (by the
-  payload's event time) and who has been quiet for a day at the reference time;
+  payload's event time) and who has been quiet for a day at `as_of`;
 * silence alerts on arrival time, repeating every 24 hours of continued silence;
 * the missing-test timer on event time, carrying the silence alert record built
   from the installation's last event;
@@ -23,7 +23,7 @@ from vigil.operators.records import (
     payload_columns,
     with_event_time,
 )
-from vigil.plans.reference_sql import (
+from vigil.plans.result_sql import (
     ACCEPTED_MINUTE_RECORDS,
     ARRIVAL_AS_OF_MS,
     AS_OF_MS,
@@ -176,7 +176,7 @@ def events_with_placeholders(spark: SparkSession, folder: str, size_ms: int = WI
     return real.unionByName(fake)
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 _PAYLOAD = ", ".join(f'panelEvent."{name}" AS "{name}"' for name in PANEL_EVENT_FIELDS)
 _NULL_PAYLOAD = ", ".join(f'NULL AS "{name}"' for name in PANEL_EVENT_FIELDS)

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference queries that test the jobs.
+"""Shared pieces of the DuckDB result statements that test the jobs.
 
 Each job module states, next to its code, a plain SQL query over the tables
 (registered as views under their own names) that computes the same result without

@@ -18,8 +18,8 @@ from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, install
 from vigil.operators import excess
 from vigil.operators.records import drop_null_keys
 from vigil.operators.sinks import text_records, write_records
-from vigil.plans.reference_sql import EVENT_RECORDS
-from vigil.plans.reference_sql import ts as _ts
+from vigil.plans.result_sql import EVENT_RECORDS
+from vigil.plans.result_sql import ts as _ts
 from vigil.sources import read_excess_alerts, read_panel_events
 
 SLIDING_WINDOW_MS = HOUR_MS
@@ -226,7 +226,7 @@ def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_
                         F.col("first.offset").alias("offset"), F.col("level").alias("peak"))
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 _ACCEPTED_HOPS = f"""WITH {EVENT_RECORDS},
 streamed AS (

@@ -91,7 +91,7 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_payload(e, ["key"], ["partition", "offset", "timestamp"])
 
 
-# --- Reference queries (DuckDB) -------------------------------------------------------
+# --- Result statements (DuckDB) -------------------------------------------------------
 
 INSTALLATION_KEYS_SQL = """SELECT DISTINCT ON ("partition", "offset") "partition", "offset",
        coalesce(panelEvent.sdKey.idCountry, 'null') || '_' ||
