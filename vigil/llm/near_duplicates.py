@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8 ** 5) ** 25, or 0.00005.
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = 128
+# Size of the table of hashed candidate ids that every task gets.
+SLOTS = 1 << 18
 
 _ONE, _ODD = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
 
@@ -161,8 +163,12 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members = cut_lineage(with_leader(nodes.select("node", "id", "shingles", F.explode("bands").alias("bucket"))), "members")
 
     candidates = members.groupBy("node").agg(F.first("id").alias("id"), F.first("smallest").alias("smallest"))
-    contents = texts.join(candidates.select("id").distinct(), "id").select(
-        shingle_set_column(F.col("text")).alias("s")).select("s.*").dropDuplicates(["node"])
+    # Texts that cannot be candidates leave before the join: a table of at most SLOTS rows tells.
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    ids = candidates.select("id", F.lit(True).alias("is_candidate")).distinct()
+    possible = texts.withColumn("slot", slot).join(F.broadcast(ids.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    contents = possible.join(ids, "id").select(
+        shingle_set_column(F.when(F.col("is_candidate"), F.col("text"))).alias("s")).select("s.*").dropDuplicates(["node"])
     contents = cut_lineage(contents.join(candidates.select("node", "smallest"), "node"), "contents")
     # A link needs a partner that shares enough shingles; those found nowhere else are not shared.
     shared = contents.select("node", F.explode("content").alias("shingle")).groupBy("shingle").agg(
