@@ -7,9 +7,10 @@ whole band are candidates, and those whose shingle sets have a Jaccard similarit
 more are linked.
 
 Large groups of copies are never compared pair by pair.  Equal texts become one node first.
-In each bucket of a band, the nodes are compared with the most typical one.  Nodes that
-this leaves apart are compared with the rest of the bucket only if enough of their shingles
-occur elsewhere for any link to be possible.
+Nodes that share too few shingles with any other for a link leave next.  In each bucket of
+a band, the rest are compared with the most typical node, and those that this leaves apart
+with the next most typical ones.  Copies differ from each other more than from what they
+were copied from, and that, or what is closest to it, meets the others in most buckets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,6 +31,8 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8 ** 5) ** 25, or 0.00005.
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = 128
+# Nodes apart from a bucket's leader are compared with so many others, the most typical ones.
+PARTNERS = 32
 # Size of the table of hashed candidate ids that every task gets.
 SLOTS = 1 << 18
 
@@ -185,13 +188,14 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = connected_classes(links)
 
     # Nodes that are apart from their bucket's leader may still be linked to others there.
-    placed = members.select("bucket", "node", "leader", "shingles").join(classes, "node", "left").withColumn(
-        "class", F.coalesce("class", "node"))
+    typical = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
+    placed = cut_lineage(members.select("bucket", "node", "leader", "met", "shingles").join(classes, "node", "left")
+                         .withColumn("class", F.coalesce("class", "node")), "placed")
     leading = placed.where("node = leader").select("bucket", F.col("class").alias("leading"))
-    placed = cut_lineage(placed.join(leading, "bucket"), "placed")
-    apart = placed.where("class <> leading").select("bucket", F.col("node").alias("a"), F.col("class").alias("class_a"),
-                                                    F.col("shingles").alias("size_a"))
-    pairs = apart.join(placed.where("node <> leader"), "bucket").where(
+    apart = placed.join(leading, "bucket").where("class <> leading").select(
+        "bucket", F.col("node").alias("a"), F.col("class").alias("class_a"), F.col("shingles").alias("size_a"))
+    partners = placed.withColumn("place", F.row_number().over(typical)).where(F.col("place") <= PARTNERS)
+    pairs = apart.join(partners, "bucket").where(
         (F.col("class") != F.col("class_a"))
         & (F.least("size_a", "shingles") >= SIMILARITY * F.greatest("size_a", "shingles")))
     more = linked(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), contents)
