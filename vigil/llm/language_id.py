@@ -38,7 +38,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     data = b" ".join(utf8(text.lower()).translate(_NOT_LETTERS).split())
     blocks = byte_ngrams(b" " + data + b" ", NGRAM_BYTES, BUCKET_BITS)
     if len(data) < BUCKETS:
-        ids = next(blocks)
+        ids = next(blocks, np.zeros(0, np.uint32))
         return ids, np.ones(len(ids), np.float32)
     counts = sum(np.bincount(ids, minlength=BUCKETS) for ids in blocks)
     ids = np.flatnonzero(counts)

@@ -62,8 +62,7 @@ def first_beyond(sums: DataFrame, step: str) -> DataFrame:
     order = Window.partitionBy("source").orderBy(step)
     so_far = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (sums.withColumn("so_far", so_far).where("so_far > left").groupBy("source")
-            .agg(F.min_by(F.struct(step, "words", (F.col("left") - F.col("so_far") + F.col("words")).alias("left")),
-                          "so_far").alias("at"))
+            .agg(F.min(F.struct(step, "words", (F.col("left") - F.col("so_far") + F.col("words")).alias("left"))).alias("at"))
             .select("source", "at.*"))
 
 
@@ -84,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
     ranges = sizes.withColumn("range", F.floor(F.col("draw") / (_DRAWS // _RANGES)))
     summed = cut_lineage(ranges.groupBy("source", "range").agg(F.sum("size").alias("words")), "ranges")
     targets = source_targets(summed.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = cut_lineage(targets.withColumn("whole", whole.cast("long")).withColumn(
         "left", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")), "targets")
 
@@ -101,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
         F.coalesce("cut", F.when(F.col("left") > 0, _DRAWS).otherwise(-1)).alias("cut"), "cut_words", "cut_left"), "plan")
 
     own = [c for c in drawn.columns if c not in ("source_size", "target", "copies", "part_words", "taken", "_draw")]
-    part = F.when(F.col("_draw") == F.col("cut"), F.floor(F.col("size") * F.col("cut_left") / F.col("cut_words"))).otherwise(0)
+    part = F.when(F.col("_draw") == F.col("cut"), F.floor(F.try_divide(F.col("size") * F.col("cut_left"), "cut_words"))).otherwise(0)
     return (drawn.drop("source_size", "target").join(complete, F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumns({"copies": F.col("whole") + (F.col("_draw") < F.col("cut")).cast("long"),
                           "part_words": part.cast("long")})
