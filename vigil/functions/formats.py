@@ -44,7 +44,7 @@ def utf8_bytes(col: Column | str) -> Column:
 def parse_count(text: Column | str) -> Column:
     """Base-10 signed 64-bit integer of untrimmed text, else null."""
     t = _c(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def long_bytes_be(n: Column | str) -> Column:

@@ -31,10 +31,6 @@ def epoch_ms(value: dt.datetime | str | int) -> int:
     return int(value.timestamp() * 1000)
 
 
-def as_duration_ms(value: dt.timedelta | int) -> int:
-    return int(value.total_seconds() * 1000) if isinstance(value, dt.timedelta) else int(value)
-
-
 def installation_key(event: str = "panelEvent") -> Column:
     """``<idCountry>_<idInstallation>`` built from the payload; a null part reads ``null``."""
     sd = F.col(f"{event}.sdKey")

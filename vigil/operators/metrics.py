@@ -13,16 +13,6 @@ def stage_metric_columns(time_col: str = "timestamp") -> list:
 
 def observe_stage(df: DataFrame, name: str, time_col: str = "timestamp"):
     """``(passed, observation)``: ``passed`` is ``df`` unchanged; once an action has run
-    on it, ``observation.get`` holds ``rows, min_ts, max_ts`` of the rows that passed.
-    On a stream, use :func:`observe_stream` instead; the metrics then arrive with each
-    micro-batch's progress."""
+    on it, ``observation.get`` holds ``rows, min_ts, max_ts`` of the rows that passed."""
     obs = Observation(name)
     return df.observe(obs, *stage_metric_columns(time_col)), obs
-
-
-def observe_stream(df: DataFrame, name: str, time_col: str = "timestamp") -> DataFrame:
-    """Tap a streaming frame: ``rows, min_us, max_us`` (epoch microseconds, exact in the
-    progress JSON) appear in each micro-batch's ``progress.observedMetrics[name]``."""
-    return df.observe(name, F.count(F.lit(1)).alias("rows"),
-                      F.min(F.unix_micros(time_col)).alias("min_us"),
-                      F.max(F.unix_micros(time_col)).alias("max_us"))

@@ -67,11 +67,6 @@ def key_by_installation(df: DataFrame, out: str = "installation_key") -> DataFra
               .withColumn(out, installation_key()))
 
 
-def with_arrival_time(df: DataFrame) -> DataFrame:
-    """Add ``ms``: the arrival time truncated to the millisecond."""
-    return df.withColumn("ms", arrival_ms("timestamp"))
-
-
 def with_event_time(df: DataFrame, as_of, floor=EVENT_TIME_FLOOR) -> DataFrame:
     """Add ``ms`` from ``sdKey.timestampEvent`` and keep records with a usable event time.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.formats import long_bytes_be, parse_count, utf8_bytes
+from vigil.session import cut_lineage, new_work_dir
 
 
 def text_records(df: DataFrame, key: str | None = "key", value: str = "value") -> DataFrame:
@@ -36,17 +37,25 @@ def write_records(df: DataFrame, sink: dict, mode: str = "append") -> None:
     df.write.mode(mode).format(fmt).options(**opts).save(path)
 
 
-def stream_records(df: DataFrame, sink: dict, checkpoint: str, output_mode: str = "append",
-                   trigger: dict | None = None):
-    """Start a stream of records into a topic or folder sink with a checkpoint."""
-    opts = dict(sink)
-    fmt = opts.pop("format", "parquet")
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if fmt == "kafka":
-        return writer.format("kafka").options(**opts).start()
-    path = opts.pop("path")
-    return writer.format(fmt).options(**opts).start(path)
+def publish(alerts: DataFrame, records, sink: dict | None, name: str) -> DataFrame:
+    """Compute ``alerts`` once, write ``records(alerts)`` to ``sink`` and return the alerts.
+
+    Without ``sink`` the records go to a new folder of the job.  A folder that already
+    holds a finished run is left as it is, so repeating the job repeats no record; a run
+    that was stopped before its end has left none.
+    """
+    spark = alerts.sparkSession
+    alerts = cut_lineage(alerts, name)
+    sink = sink or {"format": "parquet", "path": new_work_dir(spark, f"{name}-records")}
+    if "path" not in sink or not finished(spark, sink["path"]):
+        write_records(records(alerts), sink)
+    return alerts
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has been completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def read_back(spark: SparkSession, sink: dict, schema=None) -> DataFrame:

@@ -137,15 +137,15 @@ def approx_tracked_installations(spark: SparkSession, folder: str, rsd: float =
 def installation_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Hot-key report: records per record key and its share of all keyed records.
 
-    ``key, records, share``.  The total comes from a one-row aggregate cross-applied
-    to the per-key counts (a broadcast of a single row), so no global sort or window
-    over all keys is needed.
+    ``key, records, share``, largest first.  The total comes from a one-row aggregate cross-applied
+    to the per-key counts (a broadcast of a single row) before the sort.
     """
     r = distinct_records(_records(spark, folder))
     per_key = r.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     total = per_key.agg(F.sum("records").alias("_total"))
     return (per_key.crossJoin(F.broadcast(total))
-                   .select("key", "records", (F.col("records") / F.col("_total")).alias("share")))
+                   .select("key", "records", (F.col("records") / F.col("_total")).alias("share"))
+                   .orderBy(F.desc("records"), "key"))
 
 
 # --- Result statements (DuckDB) -------------------------------------------------------

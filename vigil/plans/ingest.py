@@ -19,8 +19,8 @@ from vigil.functions.formats import utf8_bytes
 from vigil.functions.keys import arrival_ms, ms_to_ts
 from vigil.operators import codec, excess
 from vigil.operators.records import RAW_RECORD_ID, distinct_records, flatten_payload, parallel_by
-from vigil.operators.sinks import read_back, write_records
-from vigil.session import new_work_dir
+from vigil.operators.sinks import finished, read_back, write_records
+from vigil.session import cut_lineage, new_work_dir
 from vigil.sources import read_panel_events, read_panel_records
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -61,28 +61,29 @@ def decode_alert_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be decoded, with the first reason that applies."""
+    """Records that cannot be decoded, with the first reason that applies, as written to
+    the quarantine table."""
     d = decoded_records(read_panel_records(spark, folder))
     _, bad = codec.split_corrupt(d)
-    return bad.select("topic", "partition", "offset", "key", "value", "reason")
+    return cut_lineage(bad.select("topic", "partition", "offset", "key", "value", "reason"), "quarantine")
 
 
 def ingest(records: DataFrame, out_dir: str) -> dict:
     """Decode ``records`` once and write ``events``, ``alerts`` and ``quarantine`` tables
     under ``out_dir``; the decoded frame is checkpointed first so a lost executor does
-    not redo the decode for every output.  Returns the table paths."""
-    from vigil.session import cut_lineage
-
+    not redo the decode for every output.  Tables that an earlier run finished stay as
+    they are, so a job that was stopped can be repeated.  Returns the table paths."""
     d = cut_lineage(decoded_records(records), "decoded")
     paths = {name: os.path.join(out_dir, name) for name in ("events", "alerts", "quarantine")}
-    _event_rows(d, [F.col("key").cast("string").alias("key"), "topic", "partition", "offset",
-                    "timestamp"]).write.mode("append").parquet(paths["events"])
-    (codec.good_alerts(d).select(F.col("key").cast("string").alias("key"), "topic", "partition",
-                                 "offset", "timestamp", "alert")
-        .write.mode("append").parquet(paths["alerts"]))
-    (codec.split_corrupt(d)[1].select("topic", "partition", "offset", "timestamp", "key", "value",
-                                      "reason")
-        .write.mode("append").parquet(paths["quarantine"]))
+    record = [F.col("key").cast("string").alias("key"), "topic", "partition", "offset", "timestamp"]
+    tables = {
+        "events": _event_rows(d, record),
+        "alerts": codec.good_alerts(d).select(*record, "alert"),
+        "quarantine": codec.split_corrupt(d)[1].select("topic", "partition", "offset", "timestamp", "key", "value", "reason"),
+    }
+    for name, rows in tables.items():
+        if not finished(d.sparkSession, paths[name]):
+            rows.write.mode("append").parquet(paths[name])
     return paths
 
 
@@ -103,8 +104,6 @@ def records_to_sliding_alerts(spark: SparkSession, folder: str, **params) -> Dat
         SLIDING_WINDOW_MS,
     )
 
-    from vigil.session import cut_lineage
-
     d = codec.good_events(decoded_records(read_panel_records(spark, folder)))
     r = cut_lineage(d.filter(F.col("key").isNotNull())
                      .select(F.col("key").cast("string").alias("key"), arrival_ms("timestamp").alias("ms"),

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.formats import utf8_bytes
 from vigil.functions.keys import DAY_MS, MINUTE_MS, arrival_ms, epoch_ms, installation_key, ms_to_ts
 from vigil.operators import lateness, silence
+from vigil.operators.codec import encode_alerts
 from vigil.operators.records import (
     distinct_records,
     drop_null_keys,
@@ -23,6 +25,7 @@ from vigil.operators.records import (
     payload_columns,
     with_event_time,
 )
+from vigil.operators.sinks import publish
 from vigil.plans.result_sql import (
     ACCEPTED_MINUTE_RECORDS,
     ARRIVAL_AS_OF_MS,
@@ -31,6 +34,7 @@ from vigil.plans.result_sql import (
     ts,
 )
 from vigil.schemas import PANEL_EVENT_FIELDS
+from vigil.session import cut_lineage
 from vigil.sources import read_panel_events
 
 AS_OF = "2026-02-16T00:00:00Z"
@@ -100,37 +104,30 @@ def missing_test_alerts(events: DataFrame, as_of=AS_OF, timeout_ms: int = TIMEOU
     """``key, alert_ms, last_ms, alert``: the timer's alerts with the alert record
     built from the last record before each silence."""
     r = installation_records(events, as_of)
-    last_at = F.max_by(F.col("panelEvent"), F.struct("partition", "offset"))
-    times = r.groupBy("key", "ms").agg(last_at.alias("panelEvent"))
-    a = silence.silence_alerts(times, timeout_ms, as_of, carry=["panelEvent"])
-    return a.select("key", "alert_ms", "last_ms", silence.missing_test_payload().alias("alert"))
+    last_at = F.max_by(silence.missing_test_payload(), F.struct("partition", "offset"))
+    times = r.groupBy("key", "ms").agg(last_at.alias("alert"))
+    return silence.silence_alerts(times, timeout_ms, as_of, carry=["alert"]).select("key", "alert_ms", "last_ms", "alert")
 
 
 def missing_test_timer(spark: SparkSession, folder: str, as_of=AS_OF,
                        timeout_ms: int = TIMEOUT_MS, sink: dict | None = None) -> DataFrame:
     """``key, ts, last_seen, alert`` per alert of the 24-hour missing-test timer.
 
-    With ``sink`` each alert is also published as a framed schema-2 Avro record keyed
-    by the installation key.
+    Each alert is also written to ``sink`` (by default a new folder) as a framed schema-2
+    Avro record keyed by the installation key.
     """
     a = missing_test_alerts(read_panel_events(spark, folder), as_of, timeout_ms)
     out = a.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"),
                    "alert")
-    if sink:
-        from vigil.functions.formats import utf8_bytes
-        from vigil.operators.codec import encode_alerts
-        from vigil.operators.sinks import write_records
-
-        write_records(encode_alerts(out.select(utf8_bytes("key").alias("key"), "alert")).drop("alert"), sink)
-    return out
+    return publish(out, lambda alerts: encode_alerts(
+        alerts.select(utf8_bytes("key").alias("key"), "alert")).drop("alert"), sink, "missing-test-alerts")
 
 
 def missing_test_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The silence alert record built from each record's payload: ``partition, offset, alert``."""
     e = read_panel_events(spark, folder)
     e = e.filter(F.col("panelEvent").isNotNull() & F.col("panelEvent.sdKey").isNotNull())
-    e = distinct_records(e.select("partition", "offset", "panelEvent"))
-    return e.select("partition", "offset", silence.missing_test_payload().alias("alert"))
+    return distinct_records(e.select("partition", "offset", silence.missing_test_payload().alias("alert")))
 
 
 def silent_window_starts(events: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
@@ -138,8 +135,6 @@ def silent_window_starts(events: DataFrame, size_ms: int = WINDOW_MS, grace_ms:
     """``key, window_start_ms`` of closed windows with no accepted record."""
     from vigil.plans.lateness import event_time_records
 
-    from vigil.session import cut_lineage
-
     r = lateness.mark_late(event_time_records(events, as_of), size_ms, grace_ms).filter("accepted")
     occupied = r.select("key", (F.col("ms") - F.pmod("ms", F.lit(size_ms))).alias("window_start_ms")).distinct()
     return silence.silent_windows(cut_lineage(occupied, "occupied-windows"), size_ms, grace_ms, as_of)
@@ -148,10 +143,13 @@ def silent_window_starts(events: DataFrame, size_ms: int = WINDOW_MS, grace_ms:
 def missing_test_windows(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS,
                          grace_ms: int = GRACE_MS, as_of=AS_OF) -> DataFrame:
     """Closed one-minute windows in which an already-reporting installation sent
-    nothing: ``key, window_start, window_end, n`` (``n = 0``)."""
-    s = silent_window_starts(read_panel_events(spark, folder), size_ms, grace_ms, as_of)
-    return s.select("key", ms_to_ts("window_start_ms").alias("window_start"),
-                    ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
+    nothing: ``key, window_start, window_end, n`` (``n = 0``).
+
+    One placeholder event per window is written first; the windows are read from those.
+    """
+    s = cut_lineage(placeholder_events(spark, folder, size_ms, grace_ms, as_of), "placeholder-events")
+    end = F.timestamp_millis(F.unix_millis("timestamp") + size_ms)
+    return s.select("key", F.col("timestamp").alias("window_start"), end.alias("window_end"),
                     F.lit(0).cast("bigint").alias("n"))
 
 
@@ -165,7 +163,11 @@ def placeholder_events(spark: SparkSession, folder: str, size_ms: int = WINDOW_M
 def events_with_placeholders(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS,
                              grace_ms: int = GRACE_MS, as_of=AS_OF) -> DataFrame:
     """Write-back: every event record (null keys included) plus one empty placeholder
-    event per silent window, flagged by ``placeholder``."""
+    event per silent window, flagged by ``placeholder``.
+
+    Both are appended to a new table, which the silent windows are not computed from, so
+    placeholders never count as events.
+    """
     events = read_panel_events(spark, folder)
     recs = distinct_records(events)
     real = flatten_payload(recs, ["key", "timestamp"], [F.lit(False).alias("placeholder")])
@@ -173,7 +175,7 @@ def events_with_placeholders(spark: SparkSession, folder: str, size_ms: int = WI
     fake = s.select("key", ms_to_ts("window_start_ms").alias("timestamp"),
                     *silence.placeholder_payload_columns(), F.lit(False).alias("has_payload"),
                     F.lit(True).alias("placeholder"))
-    return real.unionByName(fake)
+    return cut_lineage(real.unionByName(fake), "events-with-placeholders")
 
 
 # --- Result statements (DuckDB) -------------------------------------------------------

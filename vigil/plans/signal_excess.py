@@ -17,7 +17,7 @@ from vigil.functions.formats import first_repeat_message, flag_message, long_byt
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, installation_key, ms_to_ts
 from vigil.operators import excess
 from vigil.operators.records import drop_null_keys
-from vigil.operators.sinks import text_records, write_records
+from vigil.operators.sinks import publish, text_records
 from vigil.plans.result_sql import EVENT_RECORDS
 from vigil.plans.result_sql import ts as _ts
 from vigil.sources import read_excess_alerts, read_panel_events
@@ -52,15 +52,13 @@ def signal_excess_sliding(spark: SparkSession, folder: str, sink: dict | None =
                           **params) -> DataFrame:
     """Burst alerts on arrival time with 7-day escalation, one row per alert.
 
-    Columns ``key, ts, n, escalated, message``.  With ``sink`` each alert's message is
-    also published as UTF-8 text keyed by its installation key.
+    Columns ``key, ts, n, escalated, message``.  Each alert's message is also
+    written to ``sink`` (by default a new folder) as UTF-8 text keyed by its installation key.
     """
     a = sliding_alerts(read_panel_events(spark, folder), **params)
     out = a.select("key", ms_to_ts("ms").alias("ts"), F.col("n").cast("int").alias("n"),
                    "escalated", flag_message("escalated").alias("message"))
-    if sink:
-        write_records(text_records(out, "key", "message"), sink)
-    return out
+    return publish(out, lambda alerts: text_records(alerts, "key", "message"), sink, "sliding-alerts")
 
 
 def burst_alerts(spark: SparkSession, folder: str, window_ms: int = SLIDING_WINDOW_MS,
@@ -141,16 +139,14 @@ def signal_excess_tumbling(spark: SparkSession, folder: str, size_ms: int = TUMB
                            sink: dict | None = None) -> DataFrame:
     """``key, window_start, window_end, ts, is_first, message`` per hourly alert.
 
-    With ``sink`` each message is also published as unkeyed UTF-8 text.
+    Each message is also written to ``sink`` (by default a new folder) as unkeyed UTF-8 text.
     """
     t = tumbling_alerts(read_panel_events(spark, folder), size_ms, threshold, cooldown_ms)
     out = t.select("key", ms_to_ts("window_start_ms").alias("window_start"),
                    ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                    ms_to_ts("ms").alias("ts"), "is_first",
                    first_repeat_message("key", "is_first").alias("message"))
-    if sink:
-        write_records(text_records(out, None, "message"), sink)
-    return out
+    return publish(out, lambda alerts: text_records(alerts, None, "message"), sink, "tumbling-alerts")
 
 
 HOPPING_AS_OF = "2026-02-16T00:00:00Z"
@@ -185,13 +181,12 @@ def signal_excess_hopping(spark: SparkSession, folder: str, size_ms: int = HOPPI
                           as_of=HOPPING_AS_OF, sink: dict | None = None) -> DataFrame:
     """Highest multiple of ``step`` reached in any hopping window: ``key, peak``.
 
-    With ``sink`` each peak is also published as a UTF-8 key and an 8-byte big-endian
-    count.
+    Each peak is also written to ``sink`` (by default a new folder) as a UTF-8 key and an
+    8-byte big-endian count.
     """
     out = hopping_peaks(read_panel_events(spark, folder), size_ms, advance_ms, step, as_of)
-    if sink:
-        write_records(out.select(utf8_bytes("key").alias("key"), long_bytes_be("peak").alias("value")), sink)
-    return out
+    return publish(out, lambda peaks: peaks.select(
+        utf8_bytes("key").alias("key"), long_bytes_be("peak").alias("value")), sink, "hopping-peaks")
 
 
 def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,

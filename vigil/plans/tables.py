@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from vigil.operators.metrics import observe_stage
 from vigil.operators.records import distinct_records, flatten_payload
 from vigil.operators.sinks import fan_out
 from vigil.schemas import PANEL_EVENT_FIELDS
-from vigil.session import new_work_dir
+from vigil.session import cut_lineage, new_work_dir
 from vigil.sources import read_demo_orders, read_panel_events, read_panel_records
 
 
@@ -35,12 +37,13 @@ def copy_demo_orders(spark: SparkSession, folder: str, name: str | None = None)
 
 def fan_out_demo_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Send the demo orders to a print sink and a discard sink in one pass over the
-    source; returns the rows the print sink received."""
-    src = read_demo_orders(spark, folder)
-    counts = fan_out(src, {"print": "print", "discard": "discard"})
+    source; returns the rows that both received.  Each sink's row count is logged."""
+    delivered = cut_lineage(read_demo_orders(spark, folder), "demo-orders")
+    counts = fan_out(delivered, {"print": "print", "discard": "discard"})
+    logging.getLogger(__name__).info("rows delivered: %s", counts)
     if counts["print"] != counts["discard"]:
         raise RuntimeError(f"sinks disagree: {counts}")
-    return src
+    return delivered
 
 
 def generate_panel_events(spark: SparkSession, folder: str, rows: int = 10_000_000,

@@ -17,6 +17,7 @@ from vigil.functions.formats import first_repeat_message, flag_message
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, epoch_ms, installation_key, ms_to_ts
 from vigil.operators import codec
 from vigil.operators.records import flatten_payload
+from vigil.operators.windows import assign_windows
 from vigil.plans.lateness import AS_OF as EVENT_AS_OF
 from vigil.plans.missing_test import ARRIVAL_AS_OF
 from vigil.session import new_work_dir
@@ -39,9 +40,9 @@ def _ship_processors() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def _tws(df: DataFrame, processor, schema: str, time_mode: str = "None") -> DataFrame:
+def _tws(df: DataFrame, processor, schema: str, time_mode: str = "None", by: tuple = ("key",)) -> DataFrame:
     _ship_processors()
-    return df.groupBy("key").transformWithStateInPandas(
+    return df.groupBy(*by).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append",
         timeMode=time_mode)
 
@@ -143,24 +144,36 @@ def signal_excess_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame
                     first_repeat_message("key", "is_first").alias("message"))
 
 
-PEAK_OUT = "key string, ms bigint, partition int, offset bigint, peak bigint"
+def build_window_counts(records: DataFrame, size_ms: int, advance_ms: int | None = None) -> DataFrame:
+    """Growing counts ``key, window_start_ms, n`` of canonical records per key and window.
+
+    Re-delivered records are known by their offsets, whatever the order in which the
+    partitions arrive; each micro-batch emits the windows that it touched.
+    """
+    windows = assign_windows(records, size_ms, advance_ms)
+    return _tws(windows, P.WindowCountProcessor(), "key string, window_start_ms bigint, n bigint",
+                by=("key", "window_start_ms"))
+
+
+def _final_counts(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    """Run a stream of growing counts and keep the last, which is the largest, of each window."""
+    r = read_appended(spark, run(stream, name))
+    return r.groupBy("key", "window_start_ms").agg(F.max("n").alias("n"))
 
 
 def signal_excess_hopping_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Peak rises of the hopping rule on event time; the latest peak per key is the
-    highest multiple of 5 reached.  Returns ``key, peak``."""
+    """Highest multiple of 5 that a key's count reached in any hopping window on event
+    time: ``key, peak``."""
     s = _event_time(replay(spark, folder, "panel_events")).select(*RECORD_COLS)
-    proc = P.WindowPeakProcessor(5 * MINUTE_MS, MINUTE_MS, 5, retain_ms=HOUR_MS)
-    r = read_appended(spark, run(_tws(s, proc, PEAK_OUT), "hopping-stream"))
-    return r.groupBy("key").agg(F.max("peak").alias("peak"))
+    counts = _final_counts(spark, build_window_counts(s, 5 * MINUTE_MS, MINUTE_MS), "hopping-stream")
+    peak = F.max(F.floor(F.col("n") / 5) * 5).cast("bigint")
+    return counts.where("n >= 5").groupBy("key").agg(peak.alias("peak"))
 
 
 def max_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rises of each key's greatest hourly count; returns the latest ``key, peak``."""
-    proc = P.WindowPeakProcessor(HOUR_MS, HOUR_MS, 1, retain_ms=DAY_MS)
-    s = _tws(_arrival(replay(spark, folder, "panel_events")), proc, PEAK_OUT)
-    r = read_appended(spark, run(s, "max-per-key-stream"))
-    return r.groupBy("key").agg(F.max("peak").alias("peak"))
+    """Each key's greatest hourly count: ``key, peak``."""
+    counts = build_window_counts(_arrival(replay(spark, folder, "panel_events")), HOUR_MS)
+    return _final_counts(spark, counts, "max-per-key-stream").groupBy("key").agg(F.max("n").alias("peak"))
 
 
 # --- delivered alerts -----------------------------------------------------------------
@@ -169,14 +182,12 @@ DELIVERED_OUT = "key string, partition int, offset bigint, ms bigint, flag boole
 
 
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    s = replay(spark, folder, "excess_alerts")
-    return (_arrival(s).withColumn("event_ts", ms_to_ts("ms"))
-                       .withWatermark("event_ts", WATERMARK_DELAY))
+    return _arrival(replay(spark, folder, "excess_alerts"))
 
 
 def escalate_repeats_stream(spark: SparkSession, folder: str) -> DataFrame:
     proc = P.DeliveredAlertProcessor("escalate", 7 * DAY_MS, 2)
-    s = _tws(_delivered(spark, folder).drop("event_ts"), proc, DELIVERED_OUT)
+    s = _tws(_delivered(spark, folder), proc, DELIVERED_OUT)
     r = read_appended(spark, run(s, "escalate-stream"))
     return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
                     F.col("flag").alias("escalated"))
@@ -184,7 +195,7 @@ def escalate_repeats_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
     proc = P.DeliveredAlertProcessor("cooldown", DAY_MS)
-    s = _tws(_delivered(spark, folder), proc, DELIVERED_OUT, "EventTime")
+    s = _tws(_delivered(spark, folder), proc, DELIVERED_OUT)
     r = read_appended(spark, run(s, "cooldown-stream"))
     return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
                     F.col("flag").alias("is_first"),
@@ -262,28 +273,19 @@ def missing_test_windows_stream(spark: SparkSession, folder: str, as_of=EVENT_AS
 
 # --- aggregations ---------------------------------------------------------------------
 
-def _deduped_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    s = replay(spark, folder, "panel_events").filter(F.col("key").isNotNull())
-    return (s.withWatermark("timestamp", WATERMARK_DELAY)
-             .dropDuplicatesWithinWatermark(["partition", "offset"]))
+def _windows(counts: DataFrame, size_ms: int) -> DataFrame:
+    return counts.select("key", ms_to_ts("window_start_ms").alias("window_start"),
+                         ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"), "n")
 
 
 def tumbling_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    s = _deduped_arrival(spark, folder)
-    c = s.groupBy("key", F.window("timestamp", "1 hour")).agg(F.count(F.lit(1)).alias("n"))
-    c = c.select("key", F.col("window.start").alias("window_start"),
-                 F.col("window.end").alias("window_end"), "n")
-    out = run(c, "tumbling-count-stream", mode="update")
-    return latest_updates(spark, out, ["key", "window_start"])
+    s = build_window_counts(_arrival(replay(spark, folder, "panel_events")), HOUR_MS)
+    return _windows(_final_counts(spark, s, "tumbling-count-stream"), HOUR_MS)
 
 
 def hopping_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    s = _deduped_arrival(spark, folder)
-    c = s.groupBy("key", F.window("timestamp", "5 minutes", "1 minute")).agg(F.count(F.lit(1)).alias("n"))
-    c = c.select("key", F.col("window.start").alias("window_start"),
-                 F.col("window.end").alias("window_end"), "n")
-    out = run(c, "hopping-count-stream", mode="update")
-    return latest_updates(spark, out, ["key", "window_start"])
+    s = build_window_counts(_arrival(replay(spark, folder, "panel_events")), 5 * MINUTE_MS, MINUTE_MS)
+    return _windows(_final_counts(spark, s, "hopping-count-stream"), 5 * MINUTE_MS)
 
 
 def last_seen_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
@@ -313,6 +315,7 @@ def final_window_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute counts emitted once, when the watermark (10 s grace) closes them."""
     s = _event_time(replay(spark, folder, "panel_events")).select(*RECORD_COLS)
     s = s.withColumn("ts", ms_to_ts("ms")).withWatermark("ts", "10 seconds")
+    s = s.dropDuplicatesWithinWatermark(["partition", "offset"])
     c = s.groupBy("key", F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n"))
     c = c.select("key", F.col("window.start").alias("window_start"),
                  F.col("window.end").alias("window_end"), "n")
@@ -326,13 +329,22 @@ def ingest_stream(records: DataFrame, out_dir: str, checkpoint: str | None = Non
 
     Each micro-batch is decoded once (persisted) and written to per-batch folders, so
     a batch re-run after a restart overwrites its own output instead of repeating it.
+    Partitions deliver in offset order, so a record that is not beyond the last offset of
+    its partition in earlier batches is a re-delivery; those offsets are kept in ``offsets``.
     """
     import os
 
-    deduped = (records.withWatermark("timestamp", WATERMARK_DELAY)
-                      .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    record = ["topic", "partition", "offset"]
+    offsets = os.path.join(out_dir, "offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.dropDuplicates(record)
+        if batch_id > 0:
+            done = (spark.read.schema("topic string, partition int, last bigint, _batch bigint").parquet(offsets)
+                         .where(F.col("_batch") < batch_id).groupBy("topic", "partition").agg(F.max("last").alias("last")))
+            batch = batch.join(done, ["topic", "partition"], "left").where(
+                F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last")
         d = codec.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ev = flatten_payload(codec.good_events(d), [F.col("key").cast("string").alias("key"),
@@ -344,10 +356,12 @@ def ingest_stream(records: DataFrame, out_dir: str, checkpoint: str | None = Non
             (codec.split_corrupt(d)[1].select("topic", "partition", "offset", "timestamp", "key", "value",
                                               "reason")
                 .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"_batch={batch_id}")))
+            (d.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+                .write.mode("overwrite").parquet(os.path.join(offsets, f"_batch={batch_id}")))
         finally:
             d.unpersist()
 
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint or out_dir + "-checkpoint")
+    writer = records.writeStream.option("checkpointLocation", checkpoint or out_dir + "-checkpoint")
     return writer.trigger(availableNow=True).foreachBatch(write_batch).start()
 
 
@@ -379,26 +393,24 @@ def copy_demo_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_metrics_stream(spark: SparkSession, folder: str, stage: str = "panel_events") -> DataFrame:
-    """Tap the event stream; sum the per-micro-batch metrics published with progress."""
-    from vigil.operators.metrics import observe_stream
+    """Tap the event stream: rows passed and their time range, summed over micro-batches.
+
+    The metrics of each micro-batch are written beside the checkpoint, so none are lost in
+    a long run or a restart.
+    """
+    from vigil.operators.metrics import stage_metric_columns
 
-    s = observe_stream(replay(spark, folder, "panel_events"), stage)
     out = new_work_dir(spark, "stage-metrics-stream")
-    q = (s.writeStream.option("checkpointLocation", out + "-checkpoint").format("noop")
-          .trigger(availableNow=True).start())
+
+    def write_metrics(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(*stage_metric_columns()).write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
+
+    q = (replay(spark, folder, "panel_events").writeStream.option("checkpointLocation", out + "-checkpoint")
+         .foreachBatch(write_metrics).trigger(availableNow=True).start())
     q.awaitTermination()
-    rows, lo, hi = 0, None, None
-    for progress in q.recentProgress:
-        m = (progress.observedMetrics or {}).get(stage)
-        if not m or not m["rows"]:
-            continue
-        rows += m["rows"]
-        lo = m["min_us"] if lo is None else min(lo, m["min_us"])
-        hi = m["max_us"] if hi is None else max(hi, m["max_us"])
-    report = spark.createDataFrame([(stage, rows, lo, hi)],
-                                   "stage string, rows bigint, min_us bigint, max_us bigint")
-    return report.select("stage", "rows", F.timestamp_micros("min_us").alias("min_ts"),
-                         F.timestamp_micros("max_us").alias("max_ts"))
+    return spark.read.parquet(out).agg(
+        F.lit(stage).alias("stage"), F.sum("rows").alias("rows"), F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"))
 
 
 def fan_out_stream(stream: DataFrame, sinks: dict, checkpoint: str, trigger: dict | None = None):

@@ -113,7 +113,7 @@ class WindowThresholdProcessor(_OrderedProcessor):
     """Hourly N-th record alerts, optionally tagged by cooldown:
     ``key, window_start_ms, ms, partition, offset, is_first``."""
 
-    fields = "start bigint, n bigint, until bigint"
+    fields = "starts array<bigint>, counts array<bigint>, until bigint"
     columns = ["key", "window_start_ms", "ms", "partition", "offset", "is_first"]
 
     def __init__(self, size_ms: int, threshold: int, cooldown_ms: int | None = None):
@@ -122,24 +122,23 @@ class WindowThresholdProcessor(_OrderedProcessor):
         self.cooldown_ms = cooldown_ms
 
     def process(self, key, pdf, fields, timerValues):
-        start, n, until = fields or (None, 0, None)
+        starts, counts, until = fields or ([], [], None)
+        # Partitions may lag behind each other, so hours stay open side by side.
+        open_windows = dict(zip(starts or [], counts or []))
         tagger = Cooldown(self.cooldown_ms, until) if self.cooldown_ms else None
         out = []
         for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
             ws = ms - ms % self.size_ms
-            if ws != start:
-                start, n = ws, 0
-            n += 1
+            n = open_windows[ws] = open_windows.get(ws, 0) + 1
             if n == self.threshold or self.threshold <= 1:
                 out.append((key, ws, ms, p, o, tagger.push(ms) if tagger else None))
-        return out, (start, n, tagger.until if tagger else None)
+        return out, (list(open_windows), list(open_windows.values()), tagger.until if tagger else None)
 
 
 class DeliveredAlertProcessor(_OrderedProcessor):
     """Escalation or cooldown tagging of delivered alerts: ``key, partition, offset, ms, flag``.
 
-    A running cooldown is cleared by an event-time timer when it expires; escalation
-    state clears itself as times leave the window.
+    The state is the end of the running cooldown, or the times within the window.
     """
 
     fields = "times array<bigint>, until bigint"
@@ -160,18 +159,8 @@ class DeliveredAlertProcessor(_OrderedProcessor):
                for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist())]
         if self.rule == "escalate":
             return out, (rule.state(), None)
-        if rule.until != until:
-            if until is not None:
-                self.handle.deleteTimer(until)
-            self.handle.registerTimer(rule.until)
         return out, ([], rule.until)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        seen, fields = self.load()
-        if fields and fields[1] is not None and fields[1] <= expiredTimerInfo.getExpiryTimeInMs():
-            self.save(seen, (fields[0], None))
-        return iter([])
-
 
 class SilenceProcessor(_OrderedProcessor):
     """Silence alerts on event time: ``key, alert_ms, last_ms`` plus ``carry`` columns
@@ -275,48 +264,23 @@ class SilenceProcessor(_OrderedProcessor):
             yield pd.DataFrame(out, columns=self.columns)
 
 
-class WindowPeakProcessor(_OrderedProcessor):
-    """Running per-window counts and the key's peak level; emits a row whenever the
-    peak rises: ``key, ms, partition, offset, peak``.
+class WindowCountProcessor(_OrderedProcessor):
+    """Records per key and window so far: ``key, window_start_ms, n``.
 
-    ``step = 1`` gives the greatest count (tumbling peak); ``step = 5`` the highest
-    multiple of 5 reached (hopping peak).  Windows ending more than ``retain_ms``
-    before the key's latest record are dropped from state.
+    Keyed by installation and window, so a busy installation spreads over its windows
+    and no window is forgotten while a partition lags behind the others.
     """
 
-    fields = "starts array<bigint>, counts array<bigint>, peak bigint"
-    columns = ["key", "ms", "partition", "offset", "peak"]
+    fields = "n bigint"
+    columns = ["key", "window_start_ms", "n"]
 
-    def __init__(self, size_ms: int, advance_ms: int, step: int, retain_ms: int):
-        self.size_ms = size_ms
-        self.advance_ms = advance_ms
-        self.step = step
-        self.retain_ms = retain_ms
+    def handleInputRows(self, key, rows, timerValues):
+        self.window_start = key[1]
+        yield from super().handleInputRows(key, rows, timerValues)
 
     def process(self, key, pdf, fields, timerValues):
-        starts, counts, peak = fields or ([], [], 0)
-        open_windows = dict(zip(starts or [], counts or []))
-        peak = peak or 0
-        hops = self.size_ms // self.advance_ms
-        out = []
-        latest = None
-        for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
-            latest = ms if latest is None else max(latest, ms)
-            last_start = ms - ms % self.advance_ms
-            best = 0
-            for h in range(hops):
-                ws = last_start - h * self.advance_ms
-                n = open_windows.get(ws, 0) + 1
-                open_windows[ws] = n
-                if n >= self.step:
-                    best = max(best, n - n % self.step)
-            if best > peak:
-                peak = best
-                out.append((key, ms, p, o, peak))
-        if latest is not None:
-            open_windows = {ws: n for ws, n in open_windows.items()
-                            if ws + self.size_ms >= latest - self.retain_ms}
-        return out, (list(open_windows.keys()), list(open_windows.values()), peak)
+        n = (fields[0] if fields else 0) + len(pdf)
+        return ([(key, self.window_start, n)] if len(pdf) else []), (n,)
 
 
 class SilentWindowProcessor(_OrderedProcessor):
