@@ -158,7 +158,9 @@ def test_fingerprints_estimate_weighted_similarity():
     assert small.fingerprint(None) == small.fingerprint("") and len(small.fingerprint("x")) == 256
 
 
-def test_classes_equal_those_of_an_exact_join(spark):
+@pytest.mark.parametrize("partners", [near_duplicates.PARTNERS, 1])
+def test_classes_equal_those_of_an_exact_join(spark, monkeypatch, partners):
+    monkeypatch.setattr(near_duplicates, "PARTNERS", partners)
     draw = np.random.default_rng(11)
     names = [f"w{i}" for i in range(2000)]
     rows = []
@@ -189,6 +191,16 @@ def test_classes_equal_those_of_an_exact_join(spark):
     assert Counter(r.doc_id for r in kept) == Counter({top(i) for i in sets})
 
 
+def test_parity_bits_never_overstate_a_difference():
+    draw = np.random.default_rng(5)
+    for size in (1, 50, 3000):
+        one = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+        other = np.unique(np.concatenate([one[size // 8:], draw.integers(0, 1 << 63, size // 9, np.uint64)]))
+        places = sum(((a ^ b) & (2 ** 64 - 1)).bit_count()
+                     for a, b in zip(near_duplicates.parity(one), near_duplicates.parity(other)))
+        assert places <= len(np.setxor1d(one, other))
+
+
 def test_mix_meets_targets_and_repeats_no_more_than_allowed(spark):
     rows = [(i, "w " * (i % 17), "abcd"[min(3, i % 9)], i) for i in range(900)] + [(1000, None, None, 1), (1001, "x y", None, 1)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")

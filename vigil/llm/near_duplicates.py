@@ -11,11 +11,15 @@ Nodes that share too few shingles with any other for a link leave next.  In each
 a band, the rest are compared with the most typical node, and those that this leaves apart
 with the next most typical ones.  Copies differ from each other more than from what they
 were copied from, and that, or what is closest to it, meets the others in most buckets.
+Whatever is then still in different classes of one bucket is compared pair by pair, but for
+pairs whose parity bits differ in more places than similar sets can.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -31,8 +35,10 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8 ** 5) ** 25, or 0.00005.
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = 128
-# Nodes apart from a bucket's leader are compared with so many others, the most typical ones.
+# Nodes apart from a bucket's leader meet so many others first, the most typical ones.
 PARTNERS = 32
+# Each shingle of a set flips one of so many 64-bit words' bits.
+PARITY_WORDS = 16
 # Size of the table of hashed candidate ids that every task gets.
 SLOTS = 1 << 18
 
@@ -90,13 +96,24 @@ def sketch_column(text: Column) -> Column:
     return sketches(text)
 
 
+def parity(shingles: np.ndarray) -> list[int]:
+    """Bits that tell whether an odd number of shingles falls on each.
+
+    Two sets differ in at least as many shingles as their bits differ in places.
+    """
+    bits = 64 * PARITY_WORDS
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64).tolist()
+
+
 def shingle_set_column(text: Column) -> Column:
-    @F.pandas_udf("node long, content array<long>")
+    @F.pandas_udf("node long, content array<long>, parity array<long>")
     def contents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [np.unique(shingle_hashes(text, SHINGLE_WORDS)) for text in texts]
             nodes = [np.uint64(xxh3_64_intdigest(one.tobytes())).astype(np.int64) for one in sets]
-            yield pd.DataFrame({"node": nodes, "content": [one.view(np.int64) for one in sets]})
+            yield pd.DataFrame({"node": nodes, "content": [one.view(np.int64) for one in sets],
+                                "parity": [parity(one) for one in sets]})
 
     return contents(text)
 
@@ -110,6 +127,27 @@ def linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
             .where(common >= SIMILARITY * (F.size("content_a") + F.size("content_b") - common)).select("a", "b"))
 
 
+def between_classes(placed: DataFrame, partners: DataFrame, similar: Column | bool = True) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes that share a bucket but no class.
+
+    One is outside the class of the bucket's leader, the other is one of ``partners``.
+    ``similar`` is a further condition on the columns of ``partners`` and those of the first
+    node, which end in ``_a``.
+    """
+    leading = placed.where("node = leader").select("bucket", F.col("class").alias("leading"))
+    apart = placed.join(leading, "bucket").where("class <> leading").drop("leading", "leader")
+    apart = apart.select("bucket", *(F.col(c).alias(f"{c}_a") for c in apart.columns if c != "bucket"))
+    close = F.least("shingles_a", "shingles") >= SIMILARITY * F.greatest("shingles_a", "shingles")
+    return apart.join(partners, "bucket").where((F.col("class") != F.col("class_a")) & close & similar).select(
+        F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+
+
+def similar_parity() -> Column:
+    """Whether the parity bits leave it possible that two sets are similar enough."""
+    places = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY_WORDS)))
+    return places <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("shingles") + F.col("shingles_a")) + 1e-6
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``node`` and ``class``, the smallest node that links ``a``, ``b`` connect it to.
 
@@ -188,18 +226,21 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = connected_classes(links)
 
     # Nodes that are apart from their bucket's leader may still be linked to others there.
+    def placed_in(classes: DataFrame, members: DataFrame) -> DataFrame:
+        return members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
     typical = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
-    placed = cut_lineage(members.select("bucket", "node", "leader", "met", "shingles").join(classes, "node", "left")
-                         .withColumn("class", F.coalesce("class", "node")), "placed")
-    leading = placed.where("node = leader").select("bucket", F.col("class").alias("leading"))
-    apart = placed.join(leading, "bucket").where("class <> leading").select(
-        "bucket", F.col("node").alias("a"), F.col("class").alias("class_a"), F.col("shingles").alias("size_a"))
+    placed = cut_lineage(placed_in(classes, members.select("bucket", "node", "leader", "met", "shingles")), "placed")
     partners = placed.withColumn("place", F.row_number().over(typical)).where(F.col("place") <= PARTNERS)
-    pairs = apart.join(partners, "bucket").where(
-        (F.col("class") != F.col("class_a"))
-        & (F.least("size_a", "shingles") >= SIMILARITY * F.greatest("size_a", "shingles")))
-    more = linked(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), contents)
-    classes = connected_classes(links.union(more))
+    links = links.union(cut_lineage(linked(between_classes(placed, partners), contents), "partner-links"))
+    classes = connected_classes(links)
+
+    # Larger buckets may hold links between nodes of which neither is typical.
+    large = members.where(F.col("size") > PARTNERS).select("bucket", "node", "leader", "shingles")
+    placed = cut_lineage(placed_in(classes, large).join(contents.select("node", "parity"), "node"), "placed-last")
+    more = cut_lineage(linked(between_classes(placed, placed, similar_parity()), contents), "last-links")
+    if not more.isEmpty():
+        classes = connected_classes(links.union(more))
 
     placed = nodes.select("node", "id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = placed.groupBy("class").agg(F.min("id").alias("class_id"))
