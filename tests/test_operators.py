@@ -10,6 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vigil.functions.rules import SlidingBurst
 from vigil.operators import excess, lateness, silence, windows
 from vigil.operators.blocked import gap_segments, next_value, running_max_by_block
 
@@ -34,6 +35,20 @@ def test_burst_alerts_on_frames(spark):
         assert sorted(r.ms for r in got.collect()) == want, (times, want)
 
 
+def test_burst_alerts_do_not_depend_on_the_blocks(spark):
+    draw = random.Random(3)
+    rows, want = [], []
+    for key in "ABCD":
+        rules = {n: SlidingBurst(50, n) for n in (1, 2, 3, 7)}
+        for offset, ms in enumerate(sorted(draw.randrange(4000) for _ in range(900))):
+            rows.append((key, ms, 0, offset))
+            want += [(n, key, ms, 0, offset) for n, rule in rules.items() if rule.push(ms)]
+    frame = spark.createDataFrame(rows + rows[:50], SCHEMA)
+    for bucket in (50, 5000):
+        got = excess.burst_alerts_sweep(frame, 50, [1, 2, 3, 7], bucket_ms=bucket).collect()
+        assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_window_threshold_one_alert_per_window(spark):
     cases = [(list(range(7)), 3, [2]), ([8, 9, 10, 11], 3, []), ([4, 4, 4], 3, [4]),
              ([0, 1, 2], 1, [0, 1, 2])]

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
+from vigil.operators.burst_blocks import burst_block
 
 
 def burst_times(times, window, n):
@@ -95,6 +96,19 @@ def test_burst_matches_set_model(times, window, n):
     assert burst_times(times, window, n) == naive_burst(times, window, n)
 
 
+@settings(max_examples=300, deadline=None)
+@given(sorted_times, st.integers(1, 30), st.integers(2, 6), st.integers(1, 20))
+def test_burst_in_blocks_matches_the_sequential_rule(times, window, n, size):
+    distinct = sorted(set(times))
+    alerts, state = [], 0
+    for start in range(0, len(distinct), size):
+        block = distinct[start:start + size]
+        reached = [i for i, t in enumerate(block) if sum(t - window <= x <= t for x in distinct) >= n]
+        found, state = burst_block(reached, [times.count(t) > 1 for t in block], n, state)
+        alerts += [block[i] for i in found]
+    assert alerts == burst_times(times, window, n)
+
+
 @settings(max_examples=300, deadline=None)
 @given(sorted_times, st.integers(1, 50), st.integers(1, 4))
 def test_escalation_matches_set_model(times, window, m):

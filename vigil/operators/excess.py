@@ -7,8 +7,8 @@ The sliding burst rule is sequential (an alert resets the count), but only a sma
 part of a key's history can matter: an alert at ``a`` needs at least ``threshold``
 distinct times in ``[a - window, a]`` even without resets.  So the JVM first finds
 those candidate times with a range-frame count, keeps only the records that lie
-within one window before a candidate, cuts them into independent segments at gaps
-wider than the window, and only then runs the Python scan, segment by segment.
+within one window before a candidate, and only then runs the Python scan, on blocks of
+time in parallel (:mod:`vigil.operators.burst_blocks`).
 All range frames are computed per (key, time bucket) with halo copies, so a key that
 holds a third of the data is still spread over many tasks.
 """
@@ -16,13 +16,15 @@ holds a third of the data is still spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.keys import DAY_MS, HOUR_MS
-from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
+from vigil.functions.rules import Cooldown, RepeatEscalation
 from vigil.operators.blocked import BUCKET, OWNER, gap_segments, with_halo
+from vigil.operators.burst_blocks import block_alerts
 from vigil.operators.records import distinct_records
 from vigil.operators.sequential import rule_scan
 from vigil.session import cut_lineage
@@ -57,17 +59,18 @@ def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None
 def burst_candidates(records: DataFrame, window_ms: int, threshold: int,
                      bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Records that lie within ``window_ms`` before some time whose trailing distinct
-    count reaches ``threshold`` -- the only records the burst rule can use."""
+    count ``n`` reaches ``threshold`` -- the only records the burst rule can use.  ``block``
+    is the record's time bucket."""
     bucket = _bucket_for(window_ms, bucket_ms)
     h = with_halo(records, "ms", bucket, before_ms=window_ms, after_ms=window_ms)
     h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
     w = Window.partitionBy("key", BUCKET).orderBy("ms")
     prev = F.lag("ms").over(w)
     h = h.withColumn("_new", F.when(prev.isNull() | (prev != F.col("ms")), 1).otherwise(0))
-    h = h.withColumn("_cand", F.when(
-        F.sum("_new").over(w.rangeBetween(-window_ms, 0)) >= threshold, 1).otherwise(0))
-    h = h.withColumn("_rel", F.max("_cand").over(w.rangeBetween(0, window_ms)))
-    return h.filter(F.col(OWNER) & (F.col("_rel") == 1)).drop("_new", "_cand", "_rel", BUCKET, OWNER)
+    h = h.withColumn("n", F.sum("_new").over(w.rangeBetween(-window_ms, 0)))
+    h = h.withColumn("_most", F.max("n").over(w.rangeBetween(0, window_ms)))
+    return h.filter(F.col(OWNER) & (F.col("_most") >= threshold)).drop("_new", "_most", OWNER).withColumnRenamed(
+        BUCKET, "block")
 
 
 def burst_alerts(records: DataFrame, window_ms: int = HOUR_MS, threshold: int = 20,
@@ -85,19 +88,22 @@ def burst_alerts_sweep(records: DataFrame, window_ms: int, thresholds: Sequence[
                        bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Burst alerts for several thresholds at once: ``threshold, key, ms, partition, offset``.
 
-    Each threshold runs its own rule instance; the candidate filter uses the smallest.
+    Each threshold is a rule of its own; the candidate filter uses the smallest.  With a
+    threshold of 1 every record alerts.
     """
-    thresholds = sorted(set(thresholds))
-    cands = cut_lineage(burst_candidates(records.select("key", "ms", *tiebreak), window_ms,
-                                         thresholds[0], bucket_ms, tiebreak), "burst-candidates")
-    segs = gap_segments(cands, ["key"], "ms", window_ms, "seg",
-                        _bucket_for(window_ms, bucket_ms), order=tiebreak)
-
-    def rules():
-        return [SlidingBurst(window_ms, n) for n in thresholds]
-
-    return rule_scan(segs, ["key", "seg"], ("ms", *tiebreak), "ms", rules, mode="alerts",
-                     rule_label="threshold", rule_labels=thresholds).drop("seg")
+    records = records.select("key", "ms", *tiebreak)
+    columns = ["threshold", *records.columns]
+    several = sorted({n for n in thresholds if n > 1})
+    parts = [distinct_records(records, ids=("key", *tiebreak)).withColumn("threshold", F.lit(n))
+             for n in sorted(set(thresholds) - set(several))]
+    if several:
+        candidates = burst_candidates(records, window_ms, several[0], bucket_ms, tiebreak)
+        times = cut_lineage(candidates.groupBy("key", "block", "ms").agg(
+            F.min(F.struct(*tiebreak)).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"),
+            F.first("n").alias("n")), "burst-times")
+        alerts = block_alerts(times, several)
+        parts.append(alerts.join(times.select("key", "ms", "first.*"), ["key", "ms"]))
+    return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
 
 
 def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold: int = 2,
