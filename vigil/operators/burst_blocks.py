@@ -98,8 +98,8 @@ def block_alerts(times: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """``threshold``, ``key`` and ``ms`` of all alerts, for thresholds of 2 or more.
 
     ``times`` has one row per ``key`` and distinct ``ms``, with its ``block`` (which rises
-    with the time), ``repeated`` (several records have this time) and ``n`` (distinct times
-    in the window that ends there).  Times that are in no window of an alert may be missing.
+    with the time), ``repeated`` (several records have this time) and ``n`` (the largest
+    threshold that the window ending there reaches).  Times that are in no window of an alert may be missing.
     """
     ship_package(times.sparkSession)
 

@@ -6,8 +6,7 @@ record, ``ms`` epoch milliseconds); order within a key is ``(ms, partition, offs
 The sliding burst rule is sequential (an alert resets the count), but only a small
 part of a key's history can matter: an alert at ``a`` needs at least ``threshold``
 distinct times in ``[a - window, a]`` even without resets.  So the JVM first finds
-those candidate times with a range-frame count, keeps only the records that lie
-within one window before a candidate, and only then runs the Python scan, on blocks of
+those candidate times, keeps only the times that lie within one window before one, and only then runs the Python scan, on blocks of
 time in parallel (:mod:`vigil.operators.burst_blocks`).
 All range frames are computed per (key, time bucket) with halo copies, so a key that
 holds a third of the data is still spread over many tasks.
@@ -56,20 +55,27 @@ def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None
     return h.withColumn("n", n).filter(F.col(OWNER)).drop("_new", BUCKET, OWNER)
 
 
-def burst_candidates(records: DataFrame, window_ms: int, threshold: int,
-                     bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
-    """Records that lie within ``window_ms`` before some time whose trailing distinct
-    count ``n`` reaches ``threshold`` -- the only records the burst rule can use.  ``block``
-    is the record's time bucket."""
+def burst_times(records: DataFrame, window_ms: int, thresholds: Sequence[int],
+                bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
+    """Distinct times that the burst rule can use: those within ``window_ms`` before some
+    time whose window holds the smallest of ``thresholds`` (2 or more) distinct times.
+
+    ``key, block, ms``, the ``first`` record, whether there are more (``repeated``), and
+    ``n``, the largest threshold that the window ending there reaches.  The window is
+    judged by the time so many places before, as counting it anew for each row would take
+    as long as the window is full.
+    """
     bucket = _bucket_for(window_ms, bucket_ms)
     h = with_halo(records, "ms", bucket, before_ms=window_ms, after_ms=window_ms)
     h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
-    w = Window.partitionBy("key", BUCKET).orderBy("ms")
-    prev = F.lag("ms").over(w)
-    h = h.withColumn("_new", F.when(prev.isNull() | (prev != F.col("ms")), 1).otherwise(0))
-    h = h.withColumn("n", F.sum("_new").over(w.rangeBetween(-window_ms, 0)))
-    h = h.withColumn("_most", F.max("n").over(w.rangeBetween(0, window_ms)))
-    return h.filter(F.col(OWNER) & (F.col("_most") >= threshold)).drop("_new", "_most", OWNER).withColumnRenamed(
+    times = h.groupBy("key", BUCKET, "ms").agg(
+        F.min(F.struct(*tiebreak)).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"), F.max(OWNER).alias(OWNER))
+    w = Window.partitionBy("key", BUCKET)
+    reached = [F.when(F.col("ms") - F.lag("ms", n - 1).over(w.orderBy("ms")) <= window_ms, n) for n in thresholds]
+    times = times.withColumn("n", F.greatest(F.lit(0), *reached))
+    later = w.orderBy(F.desc("ms")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    times = times.withColumn("_next", F.min(F.when(F.col("n") > 0, F.col("ms"))).over(later))
+    return times.where(F.col(OWNER) & (F.col("_next") <= F.col("ms") + window_ms)).drop("_next", OWNER).withColumnRenamed(
         BUCKET, "block")
 
 
@@ -97,10 +103,7 @@ def burst_alerts_sweep(records: DataFrame, window_ms: int, thresholds: Sequence[
     parts = [distinct_records(records, ids=("key", *tiebreak)).withColumn("threshold", F.lit(n))
              for n in sorted(set(thresholds) - set(several))]
     if several:
-        candidates = burst_candidates(records, window_ms, several[0], bucket_ms, tiebreak)
-        times = cut_lineage(candidates.groupBy("key", "block", "ms").agg(
-            F.min(F.struct(*tiebreak)).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"),
-            F.first("n").alias("n")), "burst-times")
+        times = cut_lineage(burst_times(records, window_ms, several, bucket_ms, tiebreak), "burst-times")
         alerts = block_alerts(times, several)
         parts.append(alerts.join(times.select("key", "ms", "first.*"), ["key", "ms"]))
     return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
