@@ -8,14 +8,14 @@
 * :func:`silent_windows` lists closed windows without an accepted record after a
   key's first occupied window.
 
-Both expansions find the key's next time with a blocked ``lead`` and then
+Both find the key's next time from summaries of time slices and then
 ``explode(sequence(...))`` only the gaps that are long enough, so quiet keys cost
 output rows, never a scan of a key's whole history in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.keys import epoch_ms
@@ -62,22 +62,22 @@ def missing_test_payload(event: str = "panelEvent", flow_name: str = MISSING_TES
     )
 
 
-def silence_alerts(times: DataFrame, timeout_ms: int, as_of, carry: list[str] | None = None,
-                   bucket_ms: int | None = None) -> DataFrame:
-    """Silence alerts ``key, alert_ms, last_ms, *carry`` from distinct ``key, ms`` rows.
+def silence_alerts(records: DataFrame, timeout_ms: int, as_of, *carried: Column) -> DataFrame:
+    """Silence alerts ``key, alert_ms, last_ms`` and ``carried`` from records with ``key, ms``.
 
-    ``carry`` columns (for example the last payload) travel with each time.
+    Two times in one slice as long as the timeout are never a timeout apart, so each key
+    needs only the first and last time of a slice.  ``carried`` are aggregates over a
+    slice's records (for example the last payload) that travel with its last time.
     """
     hi = epoch_ms(as_of)
-    carry = carry or []
-    nxt = next_value(times, ["key"], "ms", "_next", bucket_ms or SPLIT_MS)
-    limit = F.least(F.coalesce(F.col("_next") - 1, F.lit(hi)), F.lit(hi))
-    count = F.floor((limit - F.col("ms")) / F.lit(timeout_ms)).cast("bigint")
-    gaps = nxt.withColumn("_alerts", count).filter(F.col("_alerts") >= 1)
-    first = F.col("ms") + F.lit(timeout_ms)
-    last = F.col("ms") + F.col("_alerts") * F.lit(timeout_ms)
-    return gaps.select("key", F.explode(F.sequence(first, last, F.lit(timeout_ms))).alias("alert_ms"),
-                       F.col("ms").alias("last_ms"), *carry)
+    slices = records.groupBy("key", F.floor(F.col("ms") / F.lit(timeout_ms)).alias("_slice")).agg(
+        F.min("ms").alias("_first"), F.max("ms").alias("last_ms"), *carried)
+    following = F.lead("_first").over(Window.partitionBy("key").orderBy("_slice"))
+    limit = F.least(F.coalesce(following - 1, F.lit(hi)), F.lit(hi))
+    first = F.col("last_ms") + F.lit(timeout_ms)
+    gaps = slices.withColumn("_limit", limit).filter(F.col("_limit") >= first)
+    return gaps.withColumn("alert_ms", F.explode(F.sequence(first, F.col("_limit"), F.lit(timeout_ms)))).drop(
+        "_slice", "_first", "_limit")
 
 
 def silent_windows(occupied: DataFrame, size_ms: int, grace_ms: int, as_of,

@@ -94,8 +94,7 @@ def silence_alerts(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF,
     """Arrival-time silence alerts on the record key: ``key, ts, last_seen``."""
     e = drop_null_keys(read_panel_events(spark, folder))
     hi = epoch_ms(as_of)
-    times = (e.select("key", arrival_ms("timestamp").alias("ms"))
-              .filter(F.col("ms") <= hi).distinct())
+    times = e.select("key", arrival_ms("timestamp").alias("ms")).filter(F.col("ms") <= hi)
     a = silence.silence_alerts(times, timeout_ms, as_of)
     return a.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
 
@@ -104,9 +103,8 @@ def missing_test_alerts(events: DataFrame, as_of=AS_OF, timeout_ms: int = TIMEOU
     """``key, alert_ms, last_ms, alert``: the timer's alerts with the alert record
     built from the last record before each silence."""
     r = installation_records(events, as_of)
-    last_at = F.max_by(silence.missing_test_payload(), F.struct("partition", "offset"))
-    times = r.groupBy("key", "ms").agg(last_at.alias("alert"))
-    return silence.silence_alerts(times, timeout_ms, as_of, carry=["alert"]).select("key", "alert_ms", "last_ms", "alert")
+    last = F.max_by(silence.missing_test_payload(), F.struct("ms", "partition", "offset"))
+    return silence.silence_alerts(r, timeout_ms, as_of, last.alias("alert")).select("key", "alert_ms", "last_ms", "alert")
 
 
 def missing_test_timer(spark: SparkSession, folder: str, as_of=AS_OF,
