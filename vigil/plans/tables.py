@@ -83,8 +83,8 @@ def key_by_installation(spark: SparkSession, folder: str) -> DataFrame:
     """The payload-built installation key per record: ``partition, offset, installation_key``."""
     from vigil.operators.records import key_by_installation as key_by
 
-    e = distinct_records(read_panel_events(spark, folder))
-    return key_by(e).select("partition", "offset", "installation_key")
+    keyed = key_by(read_panel_events(spark, folder)).select("partition", "offset", "installation_key")
+    return distinct_records(keyed)
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
