@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.byte_bpe import ByteLevelCodec, read_tokenizer
 from vigil.llm.texts import prepare_workers, read_table
+from vigil.session import cut_lineage
 
 # Lengths are summed in blocks of this many, so that no task needs all lengths in order.
 BLOCK_LENGTHS = 4096
@@ -70,4 +71,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, quantiles and truncated totals of ``documents`` for every context limit."""
     docs = read_table(spark, folder, "documents").select("text")
-    return context_limits(length_histogram(docs, read_tokenizer()))
+    # The report reads the histogram twice; written once, the texts are encoded once.
+    return context_limits(cut_lineage(length_histogram(docs, read_tokenizer()), "lengths"))
