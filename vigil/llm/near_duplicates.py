@@ -148,6 +148,13 @@ def similar_parity() -> Column:
     return places <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("shingles") + F.col("shingles_a")) + 1e-6
 
 
+def all_stars(edges: DataFrame) -> bool:
+    """Whether each ``a`` has one edge, to a ``b`` that is no edge's ``a``."""
+    ends = edges.selectExpr("a as node", "1 as up", "0 as down").union(edges.selectExpr("b", "0", "1"))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``node`` and ``class``, the smallest node that links ``a``, ``b`` connect it to.
 
@@ -156,13 +163,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        if state == before or not state["n"]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).union(
-                edges.select("b", "b").distinct())
-        before = state
+    while not all_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -170,12 +171,24 @@ def connected_classes(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = cut_lineage(smaller.select("e.*").where("a <> b").distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).union(edges.select("b", "b").distinct())
+
+
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after further ``links``, which may name nodes that had no class."""
+    new = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node", "left_anti")
+    classes = cut_lineage(classes.union(new.select("node", "node")), "classes-so-far")
+    of_a, of_b = (classes.select(F.col("node").alias(end), F.col("class").alias(f"class_{end}")) for end in "ab")
+    between = links.join(of_a, "a").join(of_b, "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    merged = connected_classes(between).select(F.col("node").alias("class"), F.col("class").alias("into"))
+    return classes.join(merged, "class", "left").select("node", F.coalesce("into", "class").alias("class"))
 
 
 def with_leader(members: DataFrame) -> DataFrame:
     """Add each bucket's ``leader``: the node that meets the most others over all its buckets."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("shingles").alias("least"))
-    members = members.join(sizes.where("size > 1"), "bucket")
+    # Most buckets hold one node. Written first, a short list of the others can be broadcast.
+    members = members.join(cut_lineage(sizes.where("size > 1"), "sizes"), "bucket")
     met = members.groupBy("node").agg(F.sum("size").alias("met"), F.min("least").alias("smallest"))
     members = members.drop("least").join(met, "node")
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("leader"))
@@ -222,8 +235,7 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     members = cut_lineage(with_leader(members.select("bucket", "node", "shingles").join(linkable, "node")), "linkable-members")
     to_leader = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = cut_lineage(linked(to_leader, contents), "leader-links")
-    classes = connected_classes(links)
+    classes = connected_classes(linked(to_leader, contents))
 
     # Nodes that are apart from their bucket's leader may still be linked to others there.
     def placed_in(classes: DataFrame, members: DataFrame) -> DataFrame:
@@ -232,15 +244,15 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     typical = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
     placed = cut_lineage(placed_in(classes, members.select("bucket", "node", "leader", "met", "shingles")), "placed")
     partners = placed.withColumn("place", F.row_number().over(typical)).where(F.col("place") <= PARTNERS)
-    links = links.union(cut_lineage(linked(between_classes(placed, partners), contents), "partner-links"))
-    classes = connected_classes(links)
+    more = cut_lineage(linked(between_classes(placed, partners), contents), "partner-links")
+    classes = joined_classes(classes, more)
 
     # Larger buckets may hold links between nodes of which neither is typical.
     large = members.where(F.col("size") > PARTNERS).select("bucket", "node", "leader", "shingles")
     placed = cut_lineage(placed_in(classes, large).join(contents.select("node", "parity"), "node"), "placed-last")
     more = cut_lineage(linked(between_classes(placed, placed, similar_parity()), contents), "last-links")
     if not more.isEmpty():
-        classes = connected_classes(links.union(more))
+        classes = joined_classes(classes, more)
 
     placed = nodes.select("node", "id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = placed.groupBy("class").agg(F.min("id").alias("class_id"))
