@@ -191,6 +191,17 @@ def test_classes_equal_those_of_an_exact_join(spark, monkeypatch, partners):
     assert Counter(r.doc_id for r in kept) == Counter({top(i) for i in sets})
 
 
+def test_near_copies_that_repeat_a_passage_are_found(spark):
+    draw = np.random.default_rng(12)
+    names = [f"w{i}" for i in range(5000)]
+    rows = []
+    for pair in range(40):
+        base, passage = " ".join(draw.choice(names, 200)), " ".join(draw.choice(names, 36))
+        rows += [(2 * pair, base), (2 * pair + 1, " ".join([base, *[passage] * 50]))]
+    found = near_duplicates.document_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_parity_bits_never_overstate_a_difference():
     draw = np.random.default_rng(5)
     for size in (1, 50, 3000):

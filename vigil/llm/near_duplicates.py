@@ -2,9 +2,10 @@
 
 Shingles of five words, weighted by how often they occur, send exponentially distributed
 arrivals to the registers of a signature; a register keeps the earliest.  Two registers
-agree with the probability Jaccard similarity of the documents.  Documents that agree in a
-whole band are candidates, and those whose shingle sets have a Jaccard similarity of 0.8 or
-more are linked.
+agree with the probability Jaccard similarity of the documents.  A second signature gives all
+shingles the same weight, so that its registers agree with the Jaccard similarity of the sets,
+however often one text repeats a passage.  Documents that agree in a whole band of either are
+candidates, and those whose shingle sets have a Jaccard similarity of 0.8 or more are linked.
 
 Large groups of copies are never compared pair by pair.  Equal texts become one node first.
 Nodes that share too few shingles with any other for a link leave next.  In each bucket of
@@ -32,7 +33,7 @@ from vigil.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair of similarity 0.8 shares no band with probability (1 - 0.8 ** 5) ** 25, or 0.00005.
+# A pair of similarity 0.8 shares no band of equal weights with probability (1 - 0.8 ** 5) ** 25, or 0.00005.
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = 128
 # Nodes apart from a bucket's leader meet so many others first, the most typical ones.
@@ -45,16 +46,14 @@ SLOTS = 1 << 18
 _ONE, _ODD = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
 
 
-def prob_min_hash(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def prob_min_hash(shingles: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """For each register, the shingle whose arrival is the earliest.
 
     Each shingle arrives again and again, after exponential waits that shorten with its
-    weight, each time at a random register.  Shingles take turns; one drops out when its
+    rate, each time at a random register.  Shingles take turns; one drops out when its
     next arrival is later than those that all registers have.
     """
     times, names = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
-    # Repeats count less and less, as near copies are judged by their sets of shingles.
-    rates = 1 + np.log(counts)
     clocks, turn = np.zeros(len(shingles)), 0
     while len(shingles):
         arrivals = max(1, 2 * REGISTERS // len(shingles))
@@ -74,16 +73,28 @@ def prob_min_hash(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return names
 
 
+def band_hashes(signature: np.ndarray) -> np.ndarray:
+    rows = signature[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
+    bands = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for i in range(BAND_ROWS):
+        bands = mix(bands * _ODD + rows[:, i])
+    return bands
+
+
 def sketch(text: str | None) -> tuple[int, int, list[int]]:
-    """Hash of the text's set of shingles, the size of the set, and a hash for each band."""
+    """Hash of the text's set of shingles, the size of the set, and the hashes of its bands.
+
+    Both signatures are the same for a text that repeats no shingle, and share most bands
+    for one that repeats few.
+    """
     shingles, counts = np.unique(shingle_hashes(text, SHINGLE_WORDS), return_counts=True)
     node = np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64)
     if not len(shingles):
         return node, 0, []
-    signature = prob_min_hash(shingles, counts)[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-    bands = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for i in range(BAND_ROWS):
-        bands = mix(bands * _ODD + signature[:, i])
+    bands = band_hashes(prob_min_hash(shingles, np.ones(len(shingles))))
+    if counts.max() > 1:
+        # Repeats count less and less, as near copies are judged by their sets of shingles.
+        bands = np.union1d(bands, band_hashes(prob_min_hash(shingles, 1 + np.log(counts))))
     return node, len(shingles), bands.astype(np.int64).tolist()
 
 
