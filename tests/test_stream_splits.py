@@ -64,6 +64,27 @@ def test_repeating_a_job_repeats_no_output(spark, small):
     assert peaks > 0 and spark.read.parquet(sink["path"]).count() == peaks
 
 
+def test_a_job_adds_the_alerts_of_a_grown_table(spark):
+    from vigil.operators.sinks import publish, text_records
+
+    sink = {"format": "parquet", "path": os.path.join(tempfile.mkdtemp(prefix="vigil-sink-"), "alerts")}
+    alerts = spark.range(6).selectExpr("'k' as key", "timestamp_millis(id) as ts", "'true' as message")
+    for n in (2, 6, 6):
+        publish(alerts.where(f"ts < timestamp_millis({n})"),
+                lambda rows: text_records(rows, "key", "message", "alert_id"), sink, "grown")
+    assert spark.read.parquet(sink["path"]).count() == 6
+
+
+def test_ingest_adds_the_records_of_a_grown_table(spark, small):
+    records = read_panel_records(spark, small)
+    out, whole = (tempfile.mkdtemp(prefix="vigil-grown-") for _ in range(2))
+    ingest.ingest(records.where("offset % 2 = 0"), out)
+    grown, want = ingest.ingest(records, out), ingest.ingest(records, whole)
+    for name, path in want.items():
+        ids = [spark.read.parquet(p).select("topic", "partition", "offset") for p in (grown[name], path)]
+        assert ids[1].count() > 0 and spark_rows(ids[0]) == spark_rows(ids[1])
+
+
 def test_count_text_with_a_line_feed_is_no_count(spark):
     from vigil.functions.formats import parse_count
 

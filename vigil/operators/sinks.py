@@ -7,6 +7,9 @@ A sink is a small dict: ``{"format": "kafka", "topic": ..., **kafka_options}`` o
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,10 @@ from vigil.functions.formats import long_bytes_be, parse_count, utf8_bytes
 from vigil.session import cut_lineage, new_work_dir
 
 
-def text_records(df: DataFrame, key: str | None = "key", value: str = "value") -> DataFrame:
-    """UTF-8 key and value bytes; an absent or null key gives an unkeyed record."""
+def text_records(df: DataFrame, key: str | None = "key", value: str = "value", *keep: str) -> DataFrame:
+    """UTF-8 key and value bytes and the columns ``keep``; an absent or null key gives an unkeyed record."""
     k = utf8_bytes(key) if key else F.lit(None).cast("binary")
-    return df.select(k.alias("key"), utf8_bytes(value).alias("value"))
+    return df.select(k.alias("key"), utf8_bytes(value).alias("value"), *keep)
 
 
 def count_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -40,22 +43,34 @@ def write_records(df: DataFrame, sink: dict, mode: str = "append") -> None:
 def publish(alerts: DataFrame, records, sink: dict | None, name: str) -> DataFrame:
     """Compute ``alerts`` once, write ``records(alerts)`` to ``sink`` and return the alerts.
 
-    Without ``sink`` the records go to a new folder of the job.  A folder that already
-    holds a finished run is left as it is, so repeating the job repeats no record; a run
-    that was stopped before its end has left none.
+    Without ``sink`` the records go to a new folder of the job.  ``records`` keeps the column
+    ``alert_id``, a digest of the job's name and the whole alert.  A folder gets only alerts
+    that it does not hold yet, so a job can be repeated, also on more events; a topic gets all.
     """
     spark = alerts.sparkSession
     alerts = cut_lineage(alerts, name)
     sink = sink or {"format": "parquet", "path": new_work_dir(spark, f"{name}-records")}
-    if "path" not in sink or not finished(spark, sink["path"]):
-        write_records(records(alerts), sink)
+    alert = F.to_json(F.struct(F.lit(name).alias("job"), F.struct(*alerts.columns).alias("alert")), {"timeZone": "UTC"})
+    rows = records(alerts.withColumn("alert_id", F.sha2(alert, 256)))
+    if "path" in sink:
+        append_new(rows, sink, ["alert_id"])
+    else:
+        write_records(rows, sink)
     return alerts
 
 
-def finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to the folder ``path`` has been completed."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def append_new(rows: DataFrame, sink: dict, keys: list[str]) -> None:
+    """Write those rows to a folder sink whose ``keys`` it does not hold yet."""
+    spark = rows.sparkSession
+    if exists(spark, sink["path"]):
+        held = read_back(spark, sink, rows.schema).select(*(F.col(k).alias(f"held_{k}") for k in keys))
+        rows = rows.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys)), "left_anti")
+    write_records(rows, sink)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def read_back(spark: SparkSession, sink: dict, schema=None) -> DataFrame:

@@ -19,7 +19,7 @@ from vigil.functions.formats import utf8_bytes
 from vigil.functions.keys import arrival_ms, ms_to_ts
 from vigil.operators import codec, excess
 from vigil.operators.records import RAW_RECORD_ID, distinct_records, flatten_payload, parallel_by
-from vigil.operators.sinks import finished, read_back, write_records
+from vigil.operators.sinks import append_new, read_back, write_records
 from vigil.session import cut_lineage, new_work_dir
 from vigil.sources import read_panel_events, read_panel_records
 
@@ -71,8 +71,9 @@ def split_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
 def ingest(records: DataFrame, out_dir: str) -> dict:
     """Decode ``records`` once and write ``events``, ``alerts`` and ``quarantine`` tables
     under ``out_dir``; the decoded frame is checkpointed first so a lost executor does
-    not redo the decode for every output.  Tables that an earlier run finished stay as
-    they are, so a job that was stopped can be repeated.  Returns the table paths."""
+    not redo the decode for every output.  Each table gets only records that it does not
+    hold yet, so a job can be repeated after a stop or on more records.  Returns the table
+    paths."""
     d = cut_lineage(decoded_records(records), "decoded")
     paths = {name: os.path.join(out_dir, name) for name in ("events", "alerts", "quarantine")}
     record = [F.col("key").cast("string").alias("key"), "topic", "partition", "offset", "timestamp"]
@@ -82,8 +83,7 @@ def ingest(records: DataFrame, out_dir: str) -> dict:
         "quarantine": codec.split_corrupt(d)[1].select("topic", "partition", "offset", "timestamp", "key", "value", "reason"),
     }
     for name, rows in tables.items():
-        if not finished(d.sparkSession, paths[name]):
-            rows.write.mode("append").parquet(paths[name])
+        append_new(rows, {"format": "parquet", "path": paths[name]}, list(RAW_RECORD_ID))
     return paths
 
 

@@ -118,7 +118,7 @@ def missing_test_timer(spark: SparkSession, folder: str, as_of=AS_OF,
     out = a.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"),
                    "alert")
     return publish(out, lambda alerts: encode_alerts(
-        alerts.select(utf8_bytes("key").alias("key"), "alert")).drop("alert"), sink, "missing-test-alerts")
+        alerts.select(utf8_bytes("key").alias("key"), "alert", "alert_id")).drop("alert"), sink, "missing-test-alerts")
 
 
 def missing_test_payload(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def signal_excess_sliding(spark: SparkSession, folder: str, sink: dict | None =
     a = sliding_alerts(read_panel_events(spark, folder), **params)
     out = a.select("key", ms_to_ts("ms").alias("ts"), F.col("n").cast("int").alias("n"),
                    "escalated", flag_message("escalated").alias("message"))
-    return publish(out, lambda alerts: text_records(alerts, "key", "message"), sink, "sliding-alerts")
+    return publish(out, lambda alerts: text_records(alerts, "key", "message", "alert_id"), sink, "sliding-alerts")
 
 
 def burst_alerts(spark: SparkSession, folder: str, window_ms: int = SLIDING_WINDOW_MS,
@@ -146,7 +146,7 @@ def signal_excess_tumbling(spark: SparkSession, folder: str, size_ms: int = TUMB
                    ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                    ms_to_ts("ms").alias("ts"), "is_first",
                    first_repeat_message("key", "is_first").alias("message"))
-    return publish(out, lambda alerts: text_records(alerts, None, "message"), sink, "tumbling-alerts")
+    return publish(out, lambda alerts: text_records(alerts, None, "message", "alert_id"), sink, "tumbling-alerts")
 
 
 HOPPING_AS_OF = "2026-02-16T00:00:00Z"
@@ -186,7 +186,7 @@ def signal_excess_hopping(spark: SparkSession, folder: str, size_ms: int = HOPPI
     """
     out = hopping_peaks(read_panel_events(spark, folder), size_ms, advance_ms, step, as_of)
     return publish(out, lambda peaks: peaks.select(
-        utf8_bytes("key").alias("key"), long_bytes_be("peak").alias("value")), sink, "hopping-peaks")
+        utf8_bytes("key").alias("key"), long_bytes_be("peak").alias("value"), "alert_id"), sink, "hopping-peaks")
 
 
 def hopping_peak_rises(spark: SparkSession, folder: str, size_ms: int = HOPPING_SIZE_MS,
