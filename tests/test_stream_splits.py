@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
-from vigil.functions.keys import HOUR_MS
+from vigil.functions.keys import HOUR_MS, MINUTE_MS, epoch_ms, ms_to_ts
 from vigil.plans import ingest
+from vigil.plans.missing_test import ARRIVAL_AS_OF, silence_alerts
 from vigil.plans.signal_excess import arrival_records
 from vigil.operators.windows import window_counts
 from vigil.schemas import PANEL_EVENTS_TABLE, RECORDS_TABLE
 from vigil.sources import read_panel_events, read_panel_records, stream_table
 from vigil.streaming import jobs
-from vigil.streaming.runner import read_appended, run
+from vigil.streaming.runner import read_appended, run, stage_heartbeats
 
 # Which micro-batch a record is part of.
 SPLITS = {
@@ -55,6 +56,19 @@ def test_ingest_keeps_each_record_once(spark, small, split):
     assert spark_rows(got) == spark_rows(want)
 
 
+@pytest.mark.parametrize("split", SPLITS)
+def test_silence_alerts_equal_batch_alerts(spark, small, split):
+    events = read_panel_events(spark, small)
+    folder = staged(events, SPLITS[split])
+    stage_heartbeats(events, folder, epoch_ms(ARRIVAL_AS_OF) + 10 * MINUTE_MS)
+    stream = stream_table(spark, folder, PANEL_EVENTS_TABLE, files_per_batch=1)
+    out = jobs.run_by_slowest_partition(jobs.build_silence_alerts(stream, list(range(12))), "split-silence")
+    got = read_appended(spark, out).select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
+    want = silence_alerts(spark, small)
+    assert want.count() > 100
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
 def test_repeating_a_job_repeats_no_output(spark, small):
     from vigil.plans.signal_excess import signal_excess_hopping
 

@@ -21,6 +21,7 @@ from vigil.operators.windows import assign_windows
 from vigil.plans.lateness import AS_OF as EVENT_AS_OF
 from vigil.plans.missing_test import ARRIVAL_AS_OF
 from vigil.session import new_work_dir
+from vigil.sources import read_panel_events
 from vigil.streaming import processors as P
 from vigil.streaming.runner import latest_updates, read_appended, replay, run
 
@@ -207,18 +208,58 @@ def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
 SILENCE_OUT = "key string, alert_ms bigint, last_ms bigint"
 
 
+def _slowest_partition_time(stream: DataFrame, partitions: list[int]) -> DataFrame:
+    """Add ``event_time``, whose watermark follows the topic partition that is furthest behind.
+
+    Each partition has a watermark of its own, which heartbeats (``partition < 0``) move too,
+    and Spark goes by the lowest.  A partition without a record yet holds event time back.
+    """
+    for partition in partitions:
+        own = F.col("partition").isin(partition) | (F.col("partition") < 0)
+        stream = stream.withColumn("event_time", F.when(own, F.col("timestamp"))).withWatermark(
+            "event_time", WATERMARK_DELAY)
+    return stream
+
+
+def build_silence_alerts(stream: DataFrame, partitions: list[int], as_of=ARRIVAL_AS_OF) -> DataFrame:
+    """Arrival-time silence alerts ``key, alert_ms, last_ms`` of a stream of all ``partitions``.
+
+    An alert is raised once every partition has passed its time, so partitions may lag
+    behind each other by any time.  Run it with :func:`run_by_slowest_partition`.
+    """
+    hi = epoch_ms(as_of)
+    s = _slowest_partition_time(stream, partitions)
+    real = F.col("key").isNotNull() & (F.col("timestamp") <= ms_to_ts(F.lit(hi)))
+    s = (s.filter(real | _heartbeats("event_time", hi))
+          .select("key", arrival_ms("timestamp").alias("ms"), "partition", "offset", "event_time"))
+    return _tws(s, P.SilenceProcessor(DAY_MS, hi), SILENCE_OUT, "EventTime")
+
+
+def run_by_slowest_partition(stream: DataFrame, name: str) -> str:
+    """Run a stream with a watermark for each partition; return the sink folder.
+
+    Spark allows several watermarks in a row only to queries with one stateful operator.
+    """
+    conf = stream.sparkSession.conf
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+                "spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    before = {key: conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        return run(stream, name)
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
+
+
 def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF) -> DataFrame:
     """Arrival-time silence alerts; a heartbeat at ``as_of`` plus the watermark delay
     drives event time to ``as_of`` after the last record so pending timers fire."""
-    hi = epoch_ms(as_of)
-    delay_ms = 10 * MINUTE_MS
-    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + delay_ms)
-    s = s.withWatermark("timestamp", WATERMARK_DELAY)
-    real = F.col("key").isNotNull() & (F.col("timestamp") <= ms_to_ts(F.lit(hi)))
-    s = (s.filter(real | _heartbeats("timestamp", hi))
-          .select("key", arrival_ms("timestamp").alias("ms"), "partition", "offset", "timestamp"))
-    proc = P.SilenceProcessor(DAY_MS, hi)
-    r = read_appended(spark, run(_tws(s, proc, SILENCE_OUT, "EventTime"), "silence-stream"))
+    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + 10 * MINUTE_MS)
+    found = read_panel_events(spark, folder).select("partition").where("partition is not null").distinct().collect()
+    alerts = build_silence_alerts(s, sorted(row["partition"] for row in found) or [0], as_of)
+    r = read_appended(spark, run_by_slowest_partition(alerts, "silence-stream"))
     return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
 
 

@@ -39,16 +39,21 @@ def replay(spark: SparkSession, folder: str, table: str, chunks: int = 4,
     stage = new_work_dir(spark, f"{table}-replay")
     files = stage_replay(src, stage, chunks, time_col)
     if heartbeat_ms is not None:
-        beat = spark.range(1).select(*[
-            (F.timestamp_millis(F.lit(heartbeat_ms)) if c == time_col
-             else F.lit(-1).cast(src.schema[c].dataType) if c in ("partition", "offset")
-             else F.lit(None).cast(src.schema[c].dataType)).alias(c)
-            for c in src.columns])
-        beat.write.mode("append").parquet(stage)
-        beat.write.mode("append").parquet(stage)
+        stage_heartbeats(src, stage, heartbeat_ms, time_col)
     return stream_table(spark, stage, TABLE_SCHEMAS[table], files_per_batch=files)
 
 
+def stage_heartbeats(src: DataFrame, stage: str, heartbeat_ms: int, time_col: str = "timestamp") -> None:
+    """Append two heartbeat records with the columns of ``src`` to a staged replay, a file each."""
+    beat = src.sparkSession.range(1).select(*[
+        (F.timestamp_millis(F.lit(heartbeat_ms)) if c == time_col
+         else F.lit(-1).cast(src.schema[c].dataType) if c in ("partition", "offset")
+         else F.lit(None).cast(src.schema[c].dataType)).alias(c)
+        for c in src.columns])
+    beat.write.mode("append").parquet(stage)
+    beat.write.mode("append").parquet(stage)
+
+
 def run(stream: DataFrame, name: str, mode: str = "append", checkpoint: str | None = None,
         out: str | None = None) -> str:
     """Run ``stream`` until its input is exhausted; return the sink folder.
