@@ -202,6 +202,14 @@ def test_near_copies_that_repeat_a_passage_are_found(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_copies_without_an_id_are_found(spark):
+    base = prose(6, 200)
+    rows = [(1, base), (None, base + " postscript"), (None, prose(7, 200)), (None, prose(7, 200) + " postscript")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len({r["class"] for r in near_duplicates.document_classes(table).collect()}) == 2
+    assert near_duplicates.keep_one_of_each(table).count() == 2
+
+
 def test_parity_bits_never_overstate_a_difference():
     draw = np.random.default_rng(5)
     for size in (1, 50, 3000):

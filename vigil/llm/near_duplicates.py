@@ -223,16 +223,22 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(texts.select("id", text_hash("text").alias("text_hash"), sketch_column(F.col("text")).alias("s"))
                            .select("id", "text_hash", "s.*"), "sketches")
-    nodes = sketches.groupBy("node").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"),
-                                         F.first("bands").alias("bands"))
-    members = cut_lineage(with_leader(nodes.select("node", "id", "shingles", F.explode("bands").alias("bucket"))), "members")
-
-    candidates = members.groupBy("node").agg(F.first("id").alias("id"), F.first("smallest").alias("smallest"))
+    # A node's text is found again by id and hash: ids may be null, and copies share their hash.
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    nodes = sketches.groupBy("node").agg(F.min(row).alias("row"), F.first("shingles").alias("shingles"),
+                                         F.first("bands").alias("bands")).select("node", "row.id", "row.text_hash", "shingles", "bands")
+    members = cut_lineage(with_leader(nodes.select(
+        "node", "id", "text_hash", "shingles", F.explode("bands").alias("bucket"))), "members")
+
+    candidates = members.groupBy("node").agg(F.first("id").alias("id"), F.first("text_hash").alias("text_hash"),
+                                             F.first("smallest").alias("smallest"))
     # Texts that cannot be candidates leave before the join: a table of at most SLOTS rows tells.
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
-    ids = candidates.select("id", F.lit(True).alias("is_candidate")).distinct()
-    possible = texts.withColumn("slot", slot).join(F.broadcast(ids.select(slot.alias("slot")).distinct()), "slot", "left_semi")
-    contents = possible.join(ids, "id").select(
+    slot = F.pmod(F.xxhash64("id", "text_hash"), F.lit(SLOTS))
+    rows = candidates.select("id", "text_hash", F.lit(True).alias("is_candidate")).distinct()
+    possible = texts.withColumn("text_hash", text_hash("text")).withColumn("slot", slot).join(
+        F.broadcast(rows.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    same = possible["id"].eqNullSafe(rows["id"]) & (possible["text_hash"] == rows["text_hash"])
+    contents = possible.join(rows, same).select(
         shingle_set_column(F.when(F.col("is_candidate"), F.col("text"))).alias("s")).select("s.*").dropDuplicates(["node"])
     contents = cut_lineage(contents.join(candidates.select("node", "smallest"), "node"), "contents")
     # A link needs a partner that shares enough shingles; those found nowhere else are not shared.
