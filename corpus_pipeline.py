@@ -15,15 +15,13 @@ from vigil.llm.quality import labelled_documents, learn_quality, score_quality
 from vigil.llm.texts import read_table
 from vigil.session import cut_lineage
 
-# A document is dropped if no language makes up this share of it.
-MAIN_LANGUAGE_SHARE = 0.5
 ACCEPTED_QUALITY = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a main language; missing language names are filled in."""
+    """Drop documents in which no language is found; missing language names are filled in."""
     found = identify_languages(docs, learn_languages(docs))
-    kept = found.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= MAIN_LANGUAGE_SHARE))
+    kept = found.where(F.col("language.lang_pred") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "language.lang_pred")).select(*docs.columns)
 
 

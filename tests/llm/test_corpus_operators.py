@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigil.llm import byte_bpe, chat_format, fingerprints, language_id, mixing, near_duplicates, nearest_neighbours
 from vigil.llm import quality, texts, token_lengths, url_filters
 
@@ -86,6 +87,15 @@ def test_mixed_text_has_both_languages(spark):
     assert model.infer(None)[0] == model.infer("")[0] == "und"
 
 
+def test_documents_in_three_languages_are_kept(spark):
+    lines = {"en": "the water and the stone with the light ", "de": "der fluss und die nacht mit dem licht ",
+             "fr": "la maison et le jardin avec les fleurs "}
+    rows = [(i, line * 30, lang, None, None) for i in range(6) for lang, line in lines.items()]
+    rows += [(100, "".join(line * 30 for line in lines.values()), None, None, None), (101, "123 ...", None, None, None)]
+    kept = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, DOCS), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(6), 100}
+
+
 def test_quality_of_held_out_documents(spark, medium):
     found = quality.document_quality(spark, medium).join(texts.read_table(spark, medium, "labels"), "doc_id")
     held_out = found.where("held_out and quality is not null")
