@@ -258,7 +258,7 @@ def test_odd_rows_and_empty_tables(spark, docs):
     tokenizer = byte_bpe.read_tokenizer()
     for table in (docs, docs.limit(0)):
         n = table.count()
-        model, evidence = language_id.learn_languages(table), quality.learn_quality(table.withColumn("quality", F.lit(1)))
+        model, evidence = language_id.learn_languages(table), quality.learn_quality(table, table.withColumn("quality", F.lit(1)))
         assert len(language_id.identify_languages(table, model).collect()) == n
         assert len(quality.score_quality(table, evidence).where("quality_score between 0 and 1").collect()) == n
         assert len(byte_bpe.encode_documents(table, tokenizer).where("n_tokens >= 0").collect()) == n

@@ -14,31 +14,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.texts import byte_ngrams, id_remainder, prepare_workers, read_table, utf8, word_hashes
+from vigil.session import cut_lineage
 
 BUCKET_BITS = 16
 NGRAM_BYTES = 4
 DIMENSIONS = 8
-# The classifier is fitted on at most about this many labelled documents of each class.
+# The classifier is fitted on at most about this many labelled documents of each class, and on
+# no more once they have so many different features together.
 FITTED_DOCUMENTS = 2000
+FITTED_FEATURES = 20_000_000
 
-
-# One more bucket counts words that follow themselves, whichever word it is.
-REPEATED_WORD = 2 << BUCKET_BITS
-VECTORS = REPEATED_WORD + 1
+VECTORS = 2 << BUCKET_BITS
 
 
 def feature_blocks(text: str | None) -> Iterator[np.ndarray]:
     """Buckets of the text's words, then those of its n-grams, in blocks of bounded size."""
-    words = word_hashes(text)
-    yield words >> np.uint64(64 - BUCKET_BITS)
-    yield np.full(np.count_nonzero(words[1:] == words[:-1]), REPEATED_WORD, np.uint64)
+    yield word_hashes(text) >> np.uint64(64 - BUCKET_BITS)
     for ids in byte_ngrams(utf8(text), NGRAM_BYTES, BUCKET_BITS):
         yield ids.astype(np.uint64) + np.uint64(1 << BUCKET_BITS)
 
 
-def fit(texts: list[str], labels: list[int], prior: float, epochs: int = 6, rate: float = 0.5,
-        seed: int = 7) -> np.ndarray:
-    """Train on texts with labels 0 and 1; returns the evidence of each bucket, bias last.
+def feature_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text and the share of its features in each."""
+    counts = np.zeros(VECTORS, np.int64)
+    for ids in feature_blocks(text):
+        counts += np.bincount(ids.astype(np.int64), minlength=VECTORS)
+    ids = np.flatnonzero(counts)
+    return ids.astype(np.int32), (counts[ids] / max(1, counts.sum())).astype(np.float32)
+
+
+def fit(seen: list[tuple[np.ndarray, np.ndarray]], labels: list[int], prior: float, epochs: int = 6,
+        rate: float = 0.5, seed: int = 7) -> np.ndarray:
+    """Train on the features of texts with labels 0 and 1; returns the evidence of each bucket, bias last.
 
     The softmax of two classes depends only on the difference of their outputs, and the
     outputs are linear in the averaged vectors.  So vectors and layer fold into one
@@ -48,10 +55,6 @@ def fit(texts: list[str], labels: list[int], prior: float, epochs: int = 6, rate
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (VECTORS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    seen = []
-    for text in texts:
-        ids, counts = np.unique(np.concatenate([*feature_blocks(text)]), return_counts=True)
-        seen.append((ids.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
     steps, step = epochs * len(seen), 0
     for _ in range(epochs):
         for i in draw.permutation(len(seen)):
@@ -71,34 +74,43 @@ def fit(texts: list[str], labels: list[int], prior: float, epochs: int = 6, rate
     return np.append(vectors @ (layer[:, 1] - layer[:, 0]), bias[1] - bias[0] + shift).astype(np.float32)
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def learn_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
                   id_col: str = "doc_id", per_class: int = FITTED_DOCUMENTS) -> np.ndarray:
-    """Fit the classifier on labelled documents and return the evidence of each bucket.
+    """Fit the classifier on documents with ``labels`` and return the evidence of each bucket.
 
-    Of each class about ``per_class`` documents are taken, picked by a hash of their id.
-    One task fits them; the driver gets only the result.  Rows whose label is neither 0
-    nor 1 teach nothing.  With one class only, every text scores that class's share with
-    one document of the other added; with no labels, 0.5.
+    The sample is picked by ids alone, so no other text is moved: about ``per_class`` documents
+    of each class, by a hash of their id.  One task fits them; the driver gets only the result.
+    Labels that are neither 0 nor 1 or name no document teach nothing; repeated ones count
+    once.  With one class only, every text scores that class's share with one document of the
+    other added; with no labels, 0.5.
     """
-    prepare_workers(labelled.sparkSession)
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"),
-                           F.col(text_col).alias("text")).where("label in (0, 1)")
-    documents = {0: 0, 1: 0} | {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    prepare_workers(docs.sparkSession)
+    ids = docs.select(F.col(id_col).alias("id"))
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    known = cut_lineage(named.distinct().join(ids, "id", "left_semi"), "labelled-ids")
+    documents = {0: 0, 1: 0} | {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     prior = (documents[1] + 1) / (documents[0] + documents[1] + 2)
     constant = np.append(np.zeros(VECTORS), np.log(prior / (1 - prior))).astype(np.float32)
     if not documents[0] or not documents[1]:
         return constant
     share = F.when(F.col("label") == 1, per_class / documents[1]).otherwise(per_class / documents[0])
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < share)
+    # The sample has about twice ``per_class`` ids, whatever the number of documents.
+    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < share)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
 
     def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["id", "label", "text"]), *batches])
-        rows = rows.sort_values(["id", "label", "text"])
-        if rows["label"].nunique() == 2:
-            evidence = fit(rows["text"].tolist(), rows["label"].astype(int).tolist(), prior)
-            yield pd.DataFrame({"evidence": [evidence.tobytes()]})
-
-    fitted = sample.repartition(1).mapInPandas(fit_all, "evidence binary").collect()
+        seen, classes, features = [], [], 0
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                if features < FITTED_FEATURES:
+                    seen.append(feature_shares(text))
+                    classes.append(int(label))
+                    features += len(seen[-1][0])
+        if len(set(classes)) == 2:
+            yield pd.DataFrame({"evidence": [fit(seen, classes, prior).tobytes()]})
+
+    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "label", F.xxhash64("text"))
+    fitted = ordered.select("label", "text").mapInPandas(fit_all, "evidence binary").collect()
     return np.frombuffer(fitted[0]["evidence"], np.float32) if fitted else constant
 
 
@@ -126,11 +138,6 @@ def score_quality(docs: DataFrame, evidence: np.ndarray, text_col: str = "text")
     return docs.withColumn("quality_score", quality_column(F.col(text_col), evidence))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents joined with the quality labels of their id; repeated labels count once."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").distinct(), "doc_id")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and class of every document.
 
@@ -139,7 +146,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     learned = id_remainder("doc_id", 3) != 1
     labels = read_table(spark, folder, "labels").where(learned)
-    evidence = learn_quality(labelled_documents(docs.where(learned), labels))
+    evidence = learn_quality(docs.where(learned), labels)
     held_out = F.coalesce(id_remainder("doc_id", 3) == 1, F.lit(False))
     return score_quality(docs, evidence).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
