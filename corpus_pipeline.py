@@ -11,7 +11,7 @@ from vigil.llm.byte_bpe import encode_documents, read_tokenizer
 from vigil.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from vigil.llm.mixing import mix_sources, write_out
 from vigil.llm.near_duplicates import keep_one_of_each
-from vigil.llm.quality import labelled_documents, learn_quality, score_quality
+from vigil.llm.quality import learn_quality, score_quality
 from vigil.llm.texts import read_table
 from vigil.session import cut_lineage
 
@@ -27,7 +27,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labels table, finds bad."""
-    evidence = learn_quality(labelled_documents(docs, read_table(spark, folder, "labels")))
+    evidence = learn_quality(docs, read_table(spark, folder, "labels"))
     return score_quality(docs, evidence).where(F.col("quality_score") >= ACCEPTED_QUALITY).select(*docs.columns)
 
 
