@@ -168,6 +168,28 @@ def test_fingerprints_estimate_weighted_similarity():
     assert small.fingerprint(None) == small.fingerprint("") and len(small.fingerprint("x")) == 256
 
 
+def test_fingerprints_of_long_texts_estimate_similarity():
+    sampler = fingerprints.WeightedSampler(samples=1024)
+    terms = texts.mix(np.arange(1, 300_001, dtype=np.uint64))
+    weights = np.where(np.arange(300_000) % 2, 1, 2)
+    one, other = slice(0, 200_000), slice(100_000, 300_000)
+    equal = (sampler.sample(terms[one], weights[one]) == sampler.sample(terms[other], weights[other])).mean()
+    assert equal == pytest.approx(1 / 3, abs=0.05)
+
+
+@pytest.mark.parametrize("range_rows", [1, 3, 1000])
+def test_next_row_by_descending_id(spark, monkeypatch, range_rows):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", range_rows)
+    for ids in ([5, 1, 10 ** 12, None, 7, 6, 2], [4], [3, 3, 3, 1], []):
+        rows = [(i, f"t{i}", "own") for i in ids]
+        table = spark.createDataFrame(rows, "doc_id long, text string, place string")
+        order = sorted(ids, key=lambda i: (i is None, -(i or 0)))
+        want = Counter((i, f"t{i}", f"t{order[(k + 1) % len(order)]}") for k, i in enumerate(order))
+        if len(ids) == 1:
+            want = Counter({(4, "t4", "t4"): 1})
+        assert Counter(map(tuple, fingerprints.with_next(table, ["text"]).collect())) == want
+
+
 @pytest.mark.parametrize("partners", [near_duplicates.PARTNERS, 1])
 def test_classes_equal_those_of_an_exact_join(spark, monkeypatch, partners):
     monkeypatch.setattr(near_duplicates, "PARTNERS", partners)

@@ -7,8 +7,10 @@ each worker keeps the ids of pieces that it has met and hands only new ones to t
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,10 @@ from vigil.llm.texts import prepare_workers, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+# Bytes of pieces and ids that a worker remembers before it starts afresh; each entry takes
+# ENTRY_BYTES besides its characters and ids.
+REMEMBERED_BYTES = 64 << 20
+ENTRY_BYTES = 200
 # Characters of text that are cut into pieces at a time.
 BLOCK_CHARS = 1 << 20
 
@@ -46,12 +50,37 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-class ByteLevelCodec:
-    """Encodes and decodes with one vocabulary; one lives in each Python worker's task."""
+class ByteDecoder:
+    """The bytes of every token of one vocabulary."""
+
+    def __init__(self, tokenizer_json: str):
+        byte_of = byte_characters()
+        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        self.token_bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
+        for token, i in vocabulary.items():
+            if all(c in byte_of for c in token):
+                self.token_bytes[i] = bytes(byte_of[c] for c in token)
+
+    def decode(self, packed: bytes | None) -> bytes:
+        """The bytes that packed ids stand for; characters split between tokens are whole again."""
+        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+    def starts(self, packed: bytes | None) -> np.ndarray:
+        """For each token, the index of the character that its first byte belongs to."""
+        ids = np.frombuffer(packed or b"", "<u4")
+        lengths = np.fromiter((len(self.token_bytes[i]) for i in ids.tolist()), np.int64, len(ids))
+        data = np.frombuffer(self.decode(packed), np.uint8)
+        character = np.cumsum((data & 0xC0) != 0x80) - 1
+        return character[np.cumsum(lengths) - lengths].astype(np.int32)
+
+
+class ByteLevelCodec(ByteDecoder):
+    """Encodes and decodes with one vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__(tokenizer_json)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -60,12 +89,7 @@ class ByteLevelCodec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.word_end = regex.compile(r"(?<=\S)\s")
         self.known: dict[str, bytes] = {}
-        byte_of = byte_characters()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.token_bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            if all(c in byte_of for c in token):
-                self.token_bytes[i] = bytes(byte_of[c] for c in token)
+        self.remembered = 0
 
     def blocks(self, text: str) -> Iterator[str]:
         """The text in stretches that end before white space, where a piece always ends."""
@@ -77,8 +101,9 @@ class ByteLevelCodec:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not known yet."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if self.remembered > REMEMBERED_BYTES:
             self.known.clear()
+            self.remembered = 0
         new = [piece for piece in pieces if piece not in self.known]
         for i in range(0, len(new), 1000):
             part = new[i:i + 1000]
@@ -87,6 +112,7 @@ class ByteLevelCodec:
             ends = np.searchsorted(np.array(encoding.word_ids), np.arange(len(part)), "right")
             for piece, start, end in zip(part, [0, *ends], ends):
                 self.known[piece] = ids[start:end].tobytes()
+                self.remembered += ENTRY_BYTES + len(piece) + 4 * int(end - start)
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of one whole text; a null text counts as empty."""
@@ -115,17 +141,17 @@ class ByteLevelCodec:
         for pieces in texts:
             yield b"".join(map(self.known.__getitem__, pieces))
 
-    def decode(self, packed: bytes | None) -> bytes:
-        """The bytes that packed ids stand for; characters split between tokens are whole again."""
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
-    def starts(self, packed: bytes | None) -> np.ndarray:
-        """For each token, the index of the character that its first byte belongs to."""
-        ids = np.frombuffer(packed or b"", "<u4")
-        lengths = np.fromiter((len(self.token_bytes[i]) for i in ids.tolist()), np.int64, len(ids))
-        data = np.frombuffer(self.decode(packed), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80) - 1
-        return character[np.cumsum(lengths) - lengths].astype(np.int32)
+@lru_cache(maxsize=1)
+def shared_codec(tokenizer_json: str) -> ByteLevelCodec:
+    """The codec that a worker keeps from task to task."""
+    return ByteLevelCodec(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def shared_decoder(tokenizer_json: str) -> ByteDecoder:
+    """The decoder that a worker keeps from task to task."""
+    return ByteDecoder(tokenizer_json)
 
 
 def encode_column(text: Column, tokenizer_json: str) -> Column:
@@ -137,7 +163,7 @@ def encode_column(text: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = ByteLevelCodec(tokenizer_json)
+        codec = shared_codec(tokenizer_json)
         for texts in batches:
             yield pd.Series(list(codec.encode_all(texts.tolist())), dtype=object)
 
@@ -149,7 +175,7 @@ def decode_column(packed: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = ByteLevelCodec(tokenizer_json)
+        codec = shared_decoder(tokenizer_json)
         for ids in batches:
             yield pd.Series([codec.decode(one) for one in ids], dtype=object)
 
@@ -161,7 +187,7 @@ def offsets_column(packed: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def offsets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = ByteLevelCodec(tokenizer_json)
+        codec = shared_decoder(tokenizer_json)
         for ids in batches:
             yield pd.Series([codec.starts(one) for one in ids], dtype=object)
 

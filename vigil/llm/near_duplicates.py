@@ -197,9 +197,10 @@ def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_leader(members: DataFrame) -> DataFrame:
     """Add each bucket's ``leader``: the node that meets the most others over all its buckets."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("shingles").alias("least"))
-    # Most buckets hold one node. Written first, a short list of the others can be broadcast.
-    members = members.join(cut_lineage(sizes.where("size > 1"), "sizes"), "bucket")
+    # Most buckets hold one node. Members are shuffled once, to be counted and to be joined with the counts.
+    members = members.repartition("bucket")
+    sizes = members.groupBy("bucket").agg(F.count("node").alias("size"), F.min("shingles").alias("least"))
+    members = cut_lineage(members.join(sizes.where("size > 1"), "bucket"), "shared-buckets")
     met = members.groupBy("node").agg(F.sum("size").alias("met"), F.min("least").alias("smallest"))
     members = members.drop("least").join(met, "node")
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("leader"))
@@ -225,13 +226,13 @@ def document_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            .select("id", "text_hash", "s.*"), "sketches")
     # A node's text is found again by id and hash: ids may be null, and copies share their hash.
     row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
-    nodes = sketches.groupBy("node").agg(F.min(row).alias("row"), F.first("shingles").alias("shingles"),
-                                         F.first("bands").alias("bands")).select("node", "row.id", "row.text_hash", "shingles", "bands")
-    members = cut_lineage(with_leader(nodes.select(
-        "node", "id", "text_hash", "shingles", F.explode("bands").alias("bucket"))), "members")
+    nodes = cut_lineage(sketches.groupBy("node").agg(
+        F.min(row).alias("row"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")).select(
+            "node", "row.id", "row.text_hash", "shingles", "bands"), "nodes")
+    members = cut_lineage(with_leader(nodes.select("node", "shingles", F.explode("bands").alias("bucket"))), "members")
 
-    candidates = members.groupBy("node").agg(F.first("id").alias("id"), F.first("text_hash").alias("text_hash"),
-                                             F.first("smallest").alias("smallest"))
+    candidates = members.groupBy("node").agg(F.first("smallest").alias("smallest"))
+    candidates = cut_lineage(nodes.select("node", "id", "text_hash").join(candidates, "node"), "candidates")
     # Texts that cannot be candidates leave before the join: a table of at most SLOTS rows tells.
     slot = F.pmod(F.xxhash64("id", "text_hash"), F.lit(SLOTS))
     rows = candidates.select("id", "text_hash", F.lit(True).alias("is_candidate")).distinct()

@@ -18,7 +18,7 @@ LONG_TEXT = 1 << 23
 # Texts run to megabytes, so the Arrow batches that reach Python are bounded by bytes too.
 BATCH_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _WORD = re.compile(rb"\S+")

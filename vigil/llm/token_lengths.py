@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.byte_bpe import ByteLevelCodec, read_tokenizer
+from vigil.llm.byte_bpe import read_tokenizer, shared_codec
 from vigil.llm.texts import prepare_workers, read_table
 from vigil.session import cut_lineage
 
@@ -21,7 +21,7 @@ def length_column(text: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("long")
     def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = ByteLevelCodec(tokenizer_json)
+        codec = shared_codec(tokenizer_json)
         for texts in batches:
             yield pd.Series([len(ids) // 4 for ids in codec.encode_all(texts.tolist())], dtype="int64")
 
