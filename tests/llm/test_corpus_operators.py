@@ -123,8 +123,10 @@ def test_neighbours_equal_brute_force(spark):
 def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     urls = ["http://a.Example.ORG/es/1", "https://example.org/en/12?x=1", "http://b.org/en", "http://xcom/de/", "http://q.com/de/9",
             "http://q.com/fr/9#top", "http://org", "no url", "", None, "http://n.net/a/b?c=1&d=2"]
-    table = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
+    table = spark.createDataFrame([(i, u, "own", "own", "own") for i, u in enumerate(urls)],
+                                  "page_id long, url string, verdict string, suffix_urls string, entropy string")
     got = {r.page_id: r for r in url_filters.judge_urls(table).collect()}
+    assert {(r.suffix_urls, r.entropy) for r in got.values()} == {("own", "own")}
     assert [got[i].rule for i in range(8)] == [
         "example.org/es/", "example.org/en/1", "org/", None, "com/de/", "com/fr/", None, None]
     assert [got[i].verdict for i in (0, 1, 2, 4, 5)] == ["block", "block", "allow", "block", "allow"]
@@ -294,3 +296,30 @@ def test_odd_rows_and_empty_tables(spark, docs):
     assert url_filters.judge_urls(urls).count() == 0
     rows = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_format.conversation_digests(rows).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_and_encodes_them(spark, tmp_path):
+    lines = {"en": "the water and the stone with the light ", "de": "der fluss und die nacht mit dem licht "}
+    draw = np.random.default_rng(9)
+    rows, labels = [], []
+    for i in range(120):
+        lang = "en" if i % 2 else "de"
+        words = draw.permutation((lines[lang] * 12).split())
+        good = i % 4 < 2
+        # Made up for the test: bad documents are full of one odd word.
+        text = " ".join(words) if good else " ".join(w + " zzqx zzqx" for w in words)
+        rows.append((i, text, lang, "ab"[i % 3 > 0], len(text), "own", "own"))
+        labels.append((i, int(good), 0))
+    clean = [r for r in rows if labels[r[0]][1]]
+    rows += [(500, clean[0][1], None, None, len(clean[0][1]), None, None), (501, "12 34", "en", "a", 5, None, None), (502, None, None, None, None, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, language string, quality_score string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = texts.read_table(spark, tmp_path, "documents")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in docs.select("doc_id").collect()} == {r[0] for r in clean}
+    assert docs.columns == texts.read_table(spark, tmp_path, "documents").columns
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert encoded and {r.doc_id for r in encoded} <= {r[0] for r in clean}
+    assert all(len(r.token_ids) == 4 * r.n_tokens > 0 for r in encoded)

@@ -107,8 +107,10 @@ def classify_urls(urls: DataFrame, labelled: DataFrame, url_col: str = "url") ->
                           checkpointInterval=-1, predictionCol="_answer")
     examples = features(sample).select("_features", F.col("is_blocked").cast("double").alias("_label"))
     fitted = trees.fit(examples.repartition(FITTING_TASKS))
-    answered = fitted.transform(features(with_lexical_features(urls, url_col)))
-    return answered.select(*[c for c in urls.columns if c != "blocked"], (F.col("_answer") == 1).alias("blocked"))
+    # Whole rows travel as one column, so that no name among them clashes with a feature's.
+    packed = urls.select(F.struct(*urls.columns).alias("_row"), url_col, "host", "path")
+    answered = fitted.transform(features(with_lexical_features(packed, url_col)))
+    return answered.select(*[F.col(f"_row.`{c}`") for c in urls.columns if c != "blocked"], (F.col("_answer") == 1).alias("blocked"))
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url") -> DataFrame:
@@ -116,7 +118,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_co
 
     The longest fitting rule decides; urls without one get the verdict of trees that
     learned from the urls with one.  Null and malformed urls have an empty host and path
-    and are judged by the trees.  Columns of these names are replaced.
+    and are judged by the trees.  Columns of these names, and ``blocked`` (what the trees say),
+    are replaced.
     """
     rule, verdict = matching_rule(rules)
     parsed = with_host_and_path(urls, url_col).withColumns({"rule": rule, "verdict": verdict})
