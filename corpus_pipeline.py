@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.byte_bpe import encode_documents, read_tokenizer
-from vigil.llm.language_id import UNDETERMINED, identify_languages, learn_languages
+from vigil.llm.language_id import UNDETERMINED, language_column, learn_languages
 from vigil.llm.mixing import mix_sources, write_out
 from vigil.llm.near_duplicates import keep_one_of_each
-from vigil.llm.quality import learn_quality, score_quality
-from vigil.llm.texts import read_table
+from vigil.llm.quality import learn_quality, quality_column
+from vigil.llm.texts import prepare_workers, read_table, unused_name
 from vigil.session import cut_lineage
 
 ACCEPTED_QUALITY = 0.5
@@ -20,15 +20,17 @@ ACCEPTED_QUALITY = 0.5
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is found; missing language names are filled in."""
-    found = identify_languages(docs, learn_languages(docs))
-    kept = found.where(F.col("language.lang_pred") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "language.lang_pred")).select(*docs.columns)
+    prepare_workers(spark)
+    language = unused_name(docs, "language")
+    found = docs.withColumn(language, language_column(F.col("text"), learn_languages(docs))["lang_pred"])
+    kept = found.where(F.col(language) != UNDETERMINED)
+    return kept.withColumn("lang", F.coalesce("lang", language)).select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labels table, finds bad."""
     evidence = learn_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, evidence).where(F.col("quality_score") >= ACCEPTED_QUALITY).select(*docs.columns)
+    return docs.where(quality_column(F.col("text"), evidence) >= ACCEPTED_QUALITY)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
