@@ -104,3 +104,48 @@ def test_count_text_with_a_line_feed_is_no_count(spark):
 
     rows = spark.createDataFrame([("20",), ("20\n",), ("+7",)], "n string")
     assert [r[0] for r in rows.select(parse_count("n")).collect()] == [20, None, 7]
+
+
+def split_events(spark, events, split, beat):
+    """A replay of ``events`` in three micro-batches, then a clock tick at ``beat``."""
+    folder = staged(events, SPLITS[split])
+    stage_heartbeats(events, folder, beat)
+    return stream_table(spark, folder, PANEL_EVENTS_TABLE, files_per_batch=1)
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_lateness_streams_equal_batch(spark, small, split):
+    from vigil.plans import lateness
+    from vigil.streaming.runner import follow
+
+    events = read_panel_events(spark, small)
+    accepted = run(jobs.build_accepted_records(split_events(spark, events, split, epoch_ms(lateness.AS_OF) + HOUR_MS)), "split-accepted")
+    rows = read_appended(spark, accepted).where("key is not null")
+    want = lateness.drop_late(spark, small)
+    assert want.count() > 100
+    assert spark_rows(rows.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"))) == spark_rows(want)
+
+    stream = lambda: follow(spark, accepted, rows.schema)
+    counts = jobs.run_by_slowest_partition(jobs.build_final_counts(stream(), list(range(12))), "split-final-counts")
+    got = read_appended(spark, counts).where(f"key is not null and window_end <= timestamp_millis({epoch_ms(lateness.AS_OF)} - 10000)")
+    assert spark_rows(got) == spark_rows(lateness.final_window_counts(spark, small))
+
+    from vigil.plans.missing_test import silent_window_starts
+    from vigil.operators.silence import window_starts
+    spans = jobs.run_by_slowest_partition(jobs.build_silent_windows(stream(), list(range(12))), "split-silent-windows")
+    got = window_starts(read_appended(spark, spans), "first_start_ms", "last_start_ms", MINUTE_MS)
+    want = silent_window_starts(events)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_missing_test_alerts_equal_batch(spark, small, split):
+    from vigil.plans.missing_test import AS_OF, missing_test_alerts
+
+    events = read_panel_events(spark, small)
+    stream = split_events(spark, events, split, epoch_ms(AS_OF) + jobs.EVENT_TIME_LATENESS_MS + HOUR_MS)
+    out = jobs.run_by_slowest_partition(jobs.build_missing_test_alerts(stream, list(range(12))), "split-missing-test")
+    got = read_appended(spark, out).select("key", "alert_ms", "last_ms", jobs.alert_record().alias("alert"))
+    want = missing_test_alerts(events)
+    assert want.count() > 100
+    assert spark_rows(got) == spark_rows(want)

@@ -25,6 +25,8 @@ from vigil.schemas import PANEL_EVENT_FIELDS
 # Time slice used to split a key's history across tasks when looking up each time's
 # successor; edges are repaired exactly, so this only trades task size for summary size.
 SPLIT_MS = 3_600_000
+# Silent windows that one row stands for until they are spelled out.
+PIECE_WINDOWS = 1440
 
 # Constant parameters of the silence ("missing test") alert record.
 MISSING_TEST_FLOW = "WRMMCL"
@@ -42,11 +44,11 @@ def last_seen(records: DataFrame, payload: str | None = "panelEvent") -> DataFra
     return records.groupBy("key").agg(best.alias("_last")).select("key", "_last.*")
 
 
-def missing_test_payload(event: str = "panelEvent", flow_name: str = MISSING_TEST_FLOW,
+def missing_test_payload(event: str | Column = "panelEvent", flow_name: str = MISSING_TEST_FLOW,
                          time_in_seconds: str = MISSING_TEST_TIME_IN_SECONDS,
                          version: str = MISSING_TEST_VERSION):
     """The nested silence alert record built from a panel event column."""
-    e = F.col(event)
+    e = F.col(event) if isinstance(event, str) else event
     sd = e["sdKey"]
     return F.struct(
         F.lit(flow_name).alias("flowName"),
@@ -80,6 +82,25 @@ def silence_alerts(records: DataFrame, timeout_ms: int, as_of, *carried: Column)
         "_slice", "_first", "_limit")
 
 
+def last_closed_window(size_ms: int, grace_ms: int, as_of) -> int:
+    """Start of the last window whose end and grace are not after ``as_of``."""
+    return (epoch_ms(as_of) - grace_ms - size_ms) // size_ms * size_ms
+
+
+def window_starts(spans: DataFrame, first: str, last: str, size_ms: int) -> DataFrame:
+    """``key, window_start_ms`` of every window of each span.
+
+    A few spans can hold nearly all windows, so they are cut in pieces and dealt to all
+    tasks before they are spelled out.
+    """
+    piece = PIECE_WINDOWS * size_ms
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = spans.select("key", F.col(last).alias("_last"), F.explode(F.sequence(F.col(first), F.col(last), F.lit(piece))).alias("_first"))
+    pieces = pieces.repartition(tasks, "key", "_first")
+    stop = F.least(F.col("_last"), F.col("_first") + F.lit(piece - size_ms))
+    return pieces.select("key", F.explode(F.sequence("_first", stop, F.lit(size_ms))).alias("window_start_ms"))
+
+
 def silent_windows(occupied: DataFrame, size_ms: int, grace_ms: int, as_of,
                    bucket_ms: int | None = None) -> DataFrame:
     """Closed, empty windows after each key's first occupied one: ``key, window_start_ms``.
@@ -87,14 +108,13 @@ def silent_windows(occupied: DataFrame, size_ms: int, grace_ms: int, as_of,
     ``occupied`` holds distinct ``key, window_start_ms``.  A window is closed when
     ``end + grace <= as_of``.
     """
-    hi = epoch_ms(as_of)
-    last_closed = F.floor((F.lit(hi - grace_ms - size_ms)) / F.lit(size_ms)) * F.lit(size_ms)
+    last_closed = F.lit(last_closed_window(size_ms, grace_ms, as_of))
     occ = occupied.withColumnRenamed("window_start_ms", "ms")
     nxt = next_value(occ, ["key"], "ms", "_next", bucket_ms or max(SPLIT_MS, size_ms))
+    first = F.col("ms") + F.lit(size_ms)
     stop = F.least(F.coalesce(F.col("_next") - F.lit(size_ms), last_closed), last_closed)
-    gaps = nxt.withColumn("_stop", stop).filter(F.col("_stop") >= F.col("ms") + F.lit(size_ms))
-    starts = F.sequence(F.col("ms") + F.lit(size_ms), F.col("_stop"), F.lit(size_ms))
-    return gaps.select("key", F.explode(starts).alias("window_start_ms"))
+    gaps = nxt.select("key", first.alias("first"), stop.alias("stop")).where("stop >= first")
+    return window_starts(gaps, "first", "stop", size_ms)
 
 
 def placeholder_payload_columns() -> list:

@@ -10,20 +10,22 @@ holds, which equals the batch job's result where the rule is order-exact.  The
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.formats import first_repeat_message, flag_message
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, epoch_ms, installation_key, ms_to_ts
 from vigil.operators import codec
 from vigil.operators.records import flatten_payload
+from vigil.operators.silence import last_closed_window, missing_test_payload, window_starts
 from vigil.operators.windows import assign_windows
 from vigil.plans.lateness import AS_OF as EVENT_AS_OF
+from vigil.plans.lateness import GRACE_MS
 from vigil.plans.missing_test import ARRIVAL_AS_OF
 from vigil.session import new_work_dir
 from vigil.sources import read_panel_events
 from vigil.streaming import processors as P
-from vigil.streaming.runner import latest_updates, read_appended, replay, run
+from vigil.streaming.runner import follow, latest_updates, read_appended, replay, run
 
 WATERMARK_DELAY = "10 minutes"
 RECORD_COLS = ["key", "ms", "partition", "offset"]
@@ -60,21 +62,6 @@ def _heartbeats(watermark_col: str, as_of_ms: int):
     return F.col("key").isNull() & (F.col(watermark_col) > ms_to_ts(F.lit(as_of_ms)))
 
 
-def _watermarked_event_time(stream: DataFrame, as_of, lateness_ms: int) -> DataFrame:
-    """Add ``event_ts`` and a watermark on it that only valid event times (and the
-    replay heartbeat, ``partition < 0``) can move: clock errors stamped months ahead
-    must not push the watermark past every real record."""
-    from vigil.functions.keys import EVENT_TIME_FLOOR
-
-    lo, hi = epoch_ms(EVENT_TIME_FLOOR), epoch_ms(as_of)
-    ms = F.col("panelEvent.sdKey.timestampEvent")
-    valid = ms.isNotNull() & (ms >= lo) & (ms <= hi)
-    event_ts = (F.when(valid, ms_to_ts(ms))
-                 .when(F.col("partition") < 0, F.col("timestamp"))
-                 .otherwise(ms_to_ts(F.lit(0))))
-    return stream.withColumn("event_ts", event_ts).withWatermark("event_ts", f"{lateness_ms // 1000} seconds")
-
-
 def _event_time(stream: DataFrame, as_of=EVENT_AS_OF, payload_key: bool = False,
                 keep: tuple = (), heartbeat_col: str | None = None) -> DataFrame:
     from vigil.functions.keys import EVENT_TIME_FLOOR
@@ -208,16 +195,17 @@ def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
 SILENCE_OUT = "key string, alert_ms bigint, last_ms bigint"
 
 
-def _slowest_partition_time(stream: DataFrame, partitions: list[int]) -> DataFrame:
-    """Add ``event_time``, whose watermark follows the topic partition that is furthest behind.
+def _slowest_partition_time(stream: DataFrame, partitions: list[int], time: Column | None = None,
+                            delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Add ``event_time`` (``timestamp``, or ``time``), whose watermark follows the topic partition that is furthest behind.
 
     Each partition has a watermark of its own, which heartbeats (``partition < 0``) move too,
     and Spark goes by the lowest.  A partition without a record yet holds event time back.
     """
     for partition in partitions:
         own = F.col("partition").isin(partition) | (F.col("partition") < 0)
-        stream = stream.withColumn("event_time", F.when(own, F.col("timestamp"))).withWatermark(
-            "event_time", WATERMARK_DELAY)
+        stream = stream.withColumn("event_time", F.when(own, F.col("timestamp") if time is None else time)).withWatermark(
+            "event_time", delay)
     return stream
 
 
@@ -235,8 +223,14 @@ def build_silence_alerts(stream: DataFrame, partitions: list[int], as_of=ARRIVAL
     return _tws(s, P.SilenceProcessor(DAY_MS, hi), SILENCE_OUT, "EventTime")
 
 
-def run_by_slowest_partition(stream: DataFrame, name: str) -> str:
-    """Run a stream with a watermark for each partition; return the sink folder.
+def topic_partitions(table: DataFrame) -> list[int]:
+    """The partitions of a topic that a table holds records of."""
+    found = table.select("partition").where("partition is not null").distinct().collect()
+    return sorted(row["partition"] for row in found) or [0]
+
+
+def run_by_slowest_partition(stream: DataFrame, name: str, **options) -> str:
+    """:func:`~vigil.streaming.runner.run` a stream with a watermark for each partition.
 
     Spark allows several watermarks in a row only to queries with one stateful operator.
     """
@@ -247,7 +241,7 @@ def run_by_slowest_partition(stream: DataFrame, name: str) -> str:
     try:
         for key, value in settings.items():
             conf.set(key, value)
-        return run(stream, name)
+        return run(stream, name, **options)
     finally:
         for key, value in before.items():
             conf.set(key, value)
@@ -257,56 +251,89 @@ def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF)
     """Arrival-time silence alerts; a heartbeat at ``as_of`` plus the watermark delay
     drives event time to ``as_of`` after the last record so pending timers fire."""
     s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + 10 * MINUTE_MS)
-    found = read_panel_events(spark, folder).select("partition").where("partition is not null").distinct().collect()
-    alerts = build_silence_alerts(s, sorted(row["partition"] for row in found) or [0], as_of)
+    alerts = build_silence_alerts(s, topic_partitions(read_panel_events(spark, folder)), as_of)
     r = read_appended(spark, run_by_slowest_partition(alerts, "silence-stream"))
     return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
 
 
+# Events arrive up to about 8 hours after their time.
 EVENT_TIME_LATENESS_MS = 9 * HOUR_MS
+ALERT_FIELDS = ("channel", "country", "eventType", "installationId")
 
 
-def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
+def alert_fields(event: str = "panelEvent") -> list[Column]:
+    """The fields of the silence alert record that a panel event fills, as in ``ALERT_FIELDS``."""
+    parameters = missing_test_payload(event)["parameters"]
+    return [parameters[name].alias(name) for name in ALERT_FIELDS]
+
+
+def alert_record() -> Column:
+    """The silence alert record made of the columns ``ALERT_FIELDS``."""
+    event = F.struct(F.col("channel").alias("channelComm"), F.col("eventType").alias("devType"), F.struct(
+        F.col("country").alias("idCountry"), F.col("installationId").alias("idInstallation")).alias("sdKey"))
+    return missing_test_payload(event)
+
+
+def build_missing_test_alerts(stream: DataFrame, partitions: list[int], as_of=EVENT_AS_OF,
                               lateness_ms: int = EVENT_TIME_LATENESS_MS) -> DataFrame:
-    """Event-time missing-test alerts with the alert record of the last event.
+    """Event-time silence alerts ``key, alert_ms, last_ms`` with the fields of their record.
 
-    Panels stamp events with their own clock and some arrive hours late, so the
-    watermark allows ``lateness_ms``; rows wait in state until it passes them.
+    An alert is raised once every partition has passed its time by ``lateness_ms`` on arrival
+    time, as panels stamp events themselves and some arrive hours late.  Run it with
+    :func:`run_by_slowest_partition`.
     """
     hi = epoch_ms(as_of)
-    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + lateness_ms)
-    s = _watermarked_event_time(s, as_of, lateness_ms)
-    s = _event_time(s, as_of, payload_key=True, keep=("event_ts",), heartbeat_col="event_ts").select(
-        *RECORD_COLS, "event_ts",
-        F.col("panelEvent.channelComm").alias("channel"),
-        F.col("panelEvent.sdKey.idCountry").alias("country"),
-        F.col("panelEvent.devType").alias("eventType"),
-        F.coalesce(F.col("panelEvent.sdKey.idInstallation").cast("string"), F.lit("null")).alias("installationId"),
-    )
-    carry = ("channel", "country", "eventType", "installationId")
-    proc = P.SilenceProcessor(DAY_MS, hi, carry)
-    out_schema = SILENCE_OUT + "".join(f", {c} string" for c in carry)
-    r = read_appended(spark, run(_tws(s, proc, out_schema, "EventTime"), "missing-test-stream"))
-    alert = F.struct(F.lit("WRMMCL").alias("flowName"), F.struct(
-        F.col("channel"), F.col("country"), F.col("eventType"), F.col("installationId"),
-        F.col("channel").alias("medium"), F.lit("90000").alias("timeInSeconds"),
-        F.lit("1.01.01").alias("version")).alias("parameters"))
-    return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"),
-                    alert.alias("alert"))
-
-
-def missing_test_windows_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
-                                lateness_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """Silent one-minute windows on event time, closed by the watermark."""
-    hi = epoch_ms(as_of)
-    s = replay(spark, folder, "panel_events", heartbeat_ms=hi + lateness_ms)
-    s = _watermarked_event_time(s, as_of, lateness_ms)
-    s = _event_time(s, as_of, keep=("event_ts",), heartbeat_col="event_ts").select(*RECORD_COLS, "event_ts")
-    proc = P.SilentWindowProcessor(MINUTE_MS, 10_000, hi)
-    spans = _tws(s, proc, "key string, first_start_ms bigint, last_start_ms bigint", "EventTime")
-    r = read_appended(spark, run(spans, "silent-windows-stream"))
-    r = r.select("key", F.explode(F.sequence("first_start_ms", "last_start_ms", F.lit(MINUTE_MS)))
-                 .alias("window_start_ms"))
+    s = _slowest_partition_time(stream, partitions)
+    s = _event_time(s, as_of, payload_key=True, keep=("event_time",), heartbeat_col="event_time")
+    s = s.select(*RECORD_COLS, "event_time", *alert_fields())
+    out = SILENCE_OUT + "".join(f", {name} string" for name in ALERT_FIELDS)
+    return _tws(s, P.SilenceProcessor(DAY_MS, hi, ALERT_FIELDS, lateness_ms), out, "EventTime")
+
+
+def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
+                              lateness_ms: int = EVENT_TIME_LATENESS_MS) -> DataFrame:
+    """Event-time missing-test alerts with the alert record of the last event."""
+    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + lateness_ms + HOUR_MS)
+    alerts = build_missing_test_alerts(s, topic_partitions(read_panel_events(spark, folder)), as_of, lateness_ms)
+    r = read_appended(spark, run_by_slowest_partition(alerts, "missing-test-stream"))
+    return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"), alert_record().alias("alert"))
+
+
+def build_accepted_records(stream: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Event-time records that arrive before their window closes: ``key, ms, partition, offset, stream_ms``.
+
+    ``stream_ms`` is the greatest event time that the record's topic partition has had.  Each
+    partition goes by its own, so partitions may lag behind each other by any time.
+    """
+    s = _event_time(stream, keep=("timestamp",), heartbeat_col="timestamp").where("key is not null or partition < 0")
+    ms = F.when(F.col("partition") < 0, arrival_ms("timestamp")).otherwise(F.col("ms"))
+    return _tws(s.select("key", ms.alias("ms"), "partition", "offset"), P.StreamTimeProcessor(size_ms, grace_ms),
+                "key string, ms bigint, partition int, offset bigint, stream_ms bigint", by=("partition",))
+
+
+def _accepted(spark: SparkSession, folder: str, name: str, heartbeat_ms: int | None = None) -> DataFrame:
+    """Run the lateness rule over the event table and stream what it accepts."""
+    out = run(build_accepted_records(replay(spark, folder, "panel_events", heartbeat_ms=heartbeat_ms)), name)
+    return follow(spark, out, "key string, ms bigint, partition int, offset bigint, stream_ms bigint")
+
+
+def build_silent_windows(accepted: DataFrame, partitions: list[int], size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS,
+                         as_of=EVENT_AS_OF) -> DataFrame:
+    """Spans of silent windows ``key, first_start_ms, last_start_ms`` of a stream of accepted records.
+
+    Run it with :func:`run_by_slowest_partition`.
+    """
+    s = _slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
+    return _tws(s.select(*RECORD_COLS, "event_time"), P.SilentWindowProcessor(size_ms, last_closed_window(size_ms, grace_ms, as_of)),
+                "key string, first_start_ms bigint, last_start_ms bigint", "EventTime")
+
+
+def missing_test_windows_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
+    """Silent one-minute windows on event time, closed when the slowest partition has passed them."""
+    accepted = _accepted(spark, folder, "accepted-for-silence", epoch_ms(as_of) + HOUR_MS)
+    spans = build_silent_windows(accepted, topic_partitions(read_panel_events(spark, folder)), as_of=as_of)
+    r = read_appended(spark, run_by_slowest_partition(spans, "silent-windows-stream"))
+    r = window_starts(r, "first_start_ms", "last_start_ms", MINUTE_MS)
     return r.select("key", ms_to_ts("window_start_ms").alias("window_start"),
                     ms_to_ts(F.col("window_start_ms") + MINUTE_MS).alias("window_end"),
                     F.lit(0).cast("bigint").alias("n"))
@@ -343,24 +370,30 @@ def last_seen_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> Dat
 
 
 def drop_late_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Records not behind the watermark (10 s delay on each record's window end)."""
-    s = _event_time(replay(spark, folder, "panel_events")).select(*RECORD_COLS)
-    s = s.withColumn("window_end", ms_to_ts(F.col("ms") - F.pmod("ms", F.lit(MINUTE_MS)) + MINUTE_MS))
-    s = s.withWatermark("window_end", "10 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
-    out = run(s.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"), "window_end"),
-              "drop-late-stream")
-    return read_appended(spark, out).drop("window_end")
+    """Records that arrive before their one-minute window closes (10 s grace)."""
+    return _accepted_rows(run(build_accepted_records(replay(spark, folder, "panel_events")), "drop-late-stream"), spark)
 
 
-def final_window_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One-minute counts emitted once, when the watermark (10 s grace) closes them."""
-    s = _event_time(replay(spark, folder, "panel_events")).select(*RECORD_COLS)
-    s = s.withColumn("ts", ms_to_ts("ms")).withWatermark("ts", "10 seconds")
-    s = s.dropDuplicatesWithinWatermark(["partition", "offset"])
-    c = s.groupBy("key", F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n"))
-    c = c.select("key", F.col("window.start").alias("window_start"),
-                 F.col("window.end").alias("window_end"), "n")
-    return read_appended(spark, run(c, "final-counts-stream"))
+def _accepted_rows(out: str, spark: SparkSession) -> DataFrame:
+    return read_appended(spark, out).select("key", "partition", "offset", ms_to_ts("ms").alias("ts"))
+
+
+def build_final_counts(accepted: DataFrame, partitions: list[int], size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Counts of accepted records per key and window, emitted once, when every partition has passed
+    the window's end by the grace.  Run it with :func:`run_by_slowest_partition`."""
+    s = _slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
+    # This watermark follows the fastest partition, so it never is the lowest; it names the column of the windows.
+    s = s.withColumn("ts", ms_to_ts("ms")).withWatermark("ts", f"{grace_ms} milliseconds")
+    counts = s.groupBy("key", F.window("ts", f"{size_ms} milliseconds").alias("window")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n")
+
+
+def final_window_counts_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
+    """One-minute counts emitted once, when their window is closed (10 s grace) by ``as_of``."""
+    accepted = _accepted(spark, folder, "accepted-for-counts", epoch_ms(as_of) + HOUR_MS)
+    counts = build_final_counts(accepted, topic_partitions(read_panel_events(spark, folder)))
+    closed = F.col("window_end") <= ms_to_ts(F.lit(epoch_ms(as_of) - GRACE_MS))
+    return read_appended(spark, run_by_slowest_partition(counts, "final-counts-stream")).where(F.col("key").isNotNull() & closed)
 
 
 # --- ingest, copies and metrics -------------------------------------------------------

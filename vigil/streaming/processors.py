@@ -14,6 +14,8 @@ state read and one write per micro-batch.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -33,11 +35,12 @@ class _OrderedProcessor(StatefulProcessor):
 
     fields = ""
     columns: list[str] = []
+    state_name = "state"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         ddl = SEEN + (", " + self.fields if self.fields else "")
-        self.state = handle.getValueState("state", ddl)
+        self.state = handle.getValueState(self.state_name, ddl)
 
     def load(self):
         if not self.state.exists():
@@ -172,10 +175,16 @@ class SilenceProcessor(_OrderedProcessor):
     at ``last + j * timeout`` is final once the watermark reaches it; one event-time
     timer per key (the earlier of the next alert and the oldest waiting row) drives
     the output while the key is quiet, up to ``as_of``.
+
+    With ``lateness_ms`` the watermark is taken to run so far ahead of the rows' times, as
+    arrival time does of event time.
     """
 
-    def __init__(self, timeout_ms: int, as_of_ms: int | None = None, carry: tuple = ()):
+    state_name = "silence"
+
+    def __init__(self, timeout_ms: int, as_of_ms: int | None = None, carry: tuple = (), lateness_ms: int = 0):
         self.timeout_ms = timeout_ms
+        self.lateness_ms = lateness_ms
         self.as_of_ms = as_of_ms
         self.carry = tuple(carry)
         self.columns = ["key", "alert_ms", "last_ms", *self.carry]
@@ -230,9 +239,9 @@ class SilenceProcessor(_OrderedProcessor):
         new_timer = min(wake) if wake else None
         if new_timer != timer:
             if timer is not None:
-                self.handle.deleteTimer(timer)
+                self.handle.deleteTimer(timer + self.lateness_ms)
             if new_timer is not None:
-                self.handle.registerTimer(new_timer)
+                self.handle.registerTimer(new_timer + self.lateness_ms)
         return out, self._pack(last, pending, info, new_timer, waiting)
 
     def _compact(self, waiting):
@@ -252,13 +261,13 @@ class SilenceProcessor(_OrderedProcessor):
         cols = [pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()]
         cols += [pdf[c].tolist() for c in self.carry]
         rows = list(zip(*cols))
-        return self._advance(key, fields, rows, timerValues.getCurrentWatermarkInMs())
+        return self._advance(key, fields, rows, timerValues.getCurrentWatermarkInMs() - self.lateness_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         seen, fields = self.load()
         if not fields:
             return
-        out, fields = self._advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs())
+        out, fields = self._advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs() - self.lateness_ms)
         self.save(seen, fields)
         if out:
             yield pd.DataFrame(out, columns=self.columns)
@@ -283,52 +292,158 @@ class WindowCountProcessor(_OrderedProcessor):
         return ([(key, self.window_start, n)] if len(pdf) else []), (n,)
 
 
+class StreamTimeProcessor(StatefulProcessor):
+    """Records whose window was still open when they arrived, with their partition's stream time:
+    ``key, ms, partition, offset, stream_ms``.
+
+    Keyed by topic partition; the state is the partition's last offset and the greatest time
+    so far.  Clock ticks (``partition < 0``) pass with their own time.
+    """
+
+    def __init__(self, size_ms: int, grace_ms: int):
+        self.size_ms = size_ms
+        self.grace_ms = grace_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "last bigint, stream_ms bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        if key[0] < 0:
+            yield pdf.assign(stream_ms=pdf["ms"])[["key", "ms", "partition", "offset", "stream_ms"]]
+            return
+        last, stream_ms = self.state.get() if self.state.exists() else (-1, 0)
+        pdf = pdf[pdf["offset"] > last].drop_duplicates("offset").sort_values("offset")
+        if len(pdf):
+            pdf["stream_ms"] = np.maximum(np.maximum.accumulate(pdf["ms"].to_numpy()), stream_ms)
+            self.state.update((int(pdf["offset"].iloc[-1]), int(pdf["stream_ms"].iloc[-1])))
+            end = pdf["ms"] - pdf["ms"] % self.size_ms + self.size_ms
+            yield pdf[end + self.grace_ms > pdf["stream_ms"]][["key", "ms", "partition", "offset", "stream_ms"]]
+
+    def close(self) -> None:
+        pass
+
+
 class SilentWindowProcessor(_OrderedProcessor):
     """Closed windows without a record after a key's first one, as spans:
     ``key, first_start_ms, last_start_ms`` (expanded to windows by the caller on the
     JVM, so a long silence costs one row here).
 
-    Gaps between occupied windows are emitted when the later window is seen; the
-    trailing gap is emitted by an event-time timer as windows close, up to ``as_of``.
+    Occupied windows wait in state until the watermark passes their end, so windows of
+    partitions that lag behind still count.  One timer per key reports the windows that
+    close while it is silent, up to ``last_closed_ms``.
     """
 
-    fields = "last bigint, next bigint"
+    fields = "next bigint, timer bigint, waiting array<bigint>"
     columns = ["key", "first_start_ms", "last_start_ms"]
 
-    def __init__(self, size_ms: int, grace_ms: int, as_of_ms: int | None = None):
+    def __init__(self, size_ms: int, last_closed_ms: int):
         self.size_ms = size_ms
-        self.grace_ms = grace_ms
-        self.as_of_ms = as_of_ms
+        self.last_closed_ms = last_closed_ms
 
-    def process(self, key, pdf, fields, timerValues):
+    def advance(self, key, fields, starts, watermark):
+        pending, timer, waiting = fields or (None, None, [])
+        waiting = sorted({*(waiting or []), *starts})
+        closed = min(watermark - self.size_ms, self.last_closed_ms)
+        closed -= closed % self.size_ms
         out = []
-        last, pending = fields or (None, None)
-        starts = sorted(set(m - m % self.size_ms for m in pdf["ms"].tolist()))
-        for ws in starts:
-            if last is not None:
-                if ws <= last:
-                    continue
-                s = max(pending, last + self.size_ms)
-                if s < ws:
-                    out.append((key, s, ws - self.size_ms))
-                self.handle.deleteTimer(pending + self.size_ms + self.grace_ms)
-            last, pending = ws, ws + self.size_ms
-            self.handle.registerTimer(pending + self.size_ms + self.grace_ms)
-        return out, (last, pending)
+        for start in [w for w in waiting if w <= closed]:
+            if pending is not None and pending < start:
+                out.append((key, pending, start - self.size_ms))
+            pending = max(pending or 0, start + self.size_ms)
+        waiting = [w for w in waiting if w > closed]
+        if pending is not None and pending <= closed:
+            out.append((key, pending, closed))
+            pending = closed + self.size_ms
+        wake = min(waiting[:1] + ([pending] if pending is not None else []), default=None)
+        new_timer = wake + self.size_ms if wake is not None and wake <= self.last_closed_ms else None
+        if new_timer != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if new_timer is not None:
+                self.handle.registerTimer(new_timer)
+        return out, (pending, new_timer, waiting)
+
+    def process(self, key, pdf, fields, timerValues):
+        starts = (pdf["ms"] - pdf["ms"] % self.size_ms).tolist()
+        return self.advance(key, fields, starts, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         seen, fields = self.load()
-        if not fields or fields[0] is None:
-            return
-        last, pending = fields
-        watermark = timerValues.getCurrentWatermarkInMs()
-        if self.as_of_ms is not None:
-            watermark = min(watermark, self.as_of_ms)
-        closed = (watermark - self.size_ms - self.grace_ms)
-        closed -= closed % self.size_ms
-        if closed < pending:
-            self.handle.registerTimer(pending + self.size_ms + self.grace_ms)
-            return
-        self.save(seen, (last, closed + self.size_ms))
-        self.handle.registerTimer(closed + 2 * self.size_ms + self.grace_ms)
-        yield pd.DataFrame([(key[0], pending, closed)], columns=self.columns)
+        out, fields = self.advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs())
+        self.save(seen, fields)
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+
+class HeldBurstProcessor(SlidingExcessProcessor):
+    """Sliding burst alerts of keys whose records come from several partitions.
+
+    Times wait in state until the watermark, which follows the slowest partition, has passed
+    them, so they are judged in order however far partitions lie apart.
+    """
+
+    fields = SlidingExcessProcessor.fields + ", timer bigint, waiting array<bigint>"
+    state_name = "burst"
+
+    def advance(self, key, fields, times, timerValues):
+        burst, repeats, timer, waiting = fields or ([], [], None, [])
+        waiting = sorted([*(waiting or []), *times])
+        ready = bisect_right(waiting, timerValues.getCurrentWatermarkInMs())
+        out, fields = super().process(key, pd.DataFrame({"ms": waiting[:ready]}, dtype="int64"), (burst, repeats), timerValues)
+        new_timer = waiting[ready] if ready < len(waiting) else None
+        if new_timer != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if new_timer is not None:
+                self.handle.registerTimer(new_timer)
+        return out, (*fields, new_timer, waiting[ready:])
+
+    def process(self, key, pdf, fields, timerValues):
+        return self.advance(key, fields, pdf["ms"].tolist(), timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        seen, fields = self.load()
+        out, fields = self.advance(key[0], fields, [], timerValues)
+        self.save(seen, fields)
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+
+class DeadLetterProcessor(_OrderedProcessor):
+    """Each record that cannot be decoded, once: ``ms, raw_key, raw_value, reason``."""
+
+    columns = ["ms", "raw_key", "raw_value", "reason"]
+    state_name = "dead_letters"
+
+    def process(self, key, pdf, fields, timerValues):
+        return list(pdf[self.columns].itertuples(index=False, name=None)), fields
+
+
+class RulesProcessor(StatefulProcessor):
+    """Several rules on one stream, keyed by ``rule`` and ``key``; rows name the rule they are for.
+
+    ``columns`` are those of the output; a rule leaves null what it does not report.
+    """
+
+    def __init__(self, rules: dict[str, _OrderedProcessor], columns: list[str]):
+        self.rules = rules
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        for rule in self.rules.values():
+            rule.init(handle)
+
+    def named(self, name, frames):
+        for frame in frames:
+            yield pd.DataFrame({c: name if c == "rule" else frame[c] if c in frame else None for c in self.columns}, index=frame.index)
+
+    def handleInputRows(self, key, rows, timerValues):
+        if key[0] in self.rules:
+            yield from self.named(key[0], self.rules[key[0]].handleInputRows((key[1],), rows, timerValues))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield from self.named(key[0], self.rules[key[0]].handleExpiredTimer((key[1],), timerValues, expiredTimerInfo))
+
+    def close(self) -> None:
+        pass

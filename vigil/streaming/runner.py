@@ -55,10 +55,11 @@ def stage_heartbeats(src: DataFrame, stage: str, heartbeat_ms: int, time_col: st
 
 
 def run(stream: DataFrame, name: str, mode: str = "append", checkpoint: str | None = None,
-        out: str | None = None) -> str:
+        out: str | None = None, folders: str | None = None) -> str:
     """Run ``stream`` until its input is exhausted; return the sink folder.
 
-    ``mode="append"`` uses the file sink; ``mode="update"`` writes each micro-batch's
+    With the same ``out`` and ``checkpoint`` as an earlier run it resumes where that stopped.
+    ``mode="append"`` uses the file sink, with a folder for each value of the column ``folders``; ``mode="update"`` writes each micro-batch's
     updates (tagged with ``_batch``) to its own folder.
     """
     spark = stream.sparkSession
@@ -66,6 +67,7 @@ def run(stream: DataFrame, name: str, mode: str = "append", checkpoint: str | No
     checkpoint = checkpoint or out + "-checkpoint"
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if mode == "append":
+        writer = writer.partitionBy(folders) if folders else writer
         query = writer.outputMode("append").format("parquet").start(out)
     else:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -86,6 +88,11 @@ def read_appended(spark: SparkSession, out: str, schema=None) -> DataFrame:
     return reader.parquet(out)
 
 
+def follow(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Stream what another stream's file sink holds and still gets."""
+    return spark.readStream.schema(schema).parquet(out)
+
+
 def latest_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The last update per ``keys`` across all micro-batches of an update-mode sink."""
     updates = spark.read.parquet(out)
