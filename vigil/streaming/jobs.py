@@ -9,6 +9,8 @@ holds, which equals the batch job's result where the rule is order-exact.  The
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def _ship_processors() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def _tws(df: DataFrame, processor, schema: str, time_mode: str = "None", by: tuple = ("key",)) -> DataFrame:
+def stateful(df: DataFrame, processor, schema: str, time_mode: str = "None", by: tuple = ("key",)) -> DataFrame:
     _ship_processors()
     return df.groupBy(*by).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append",
@@ -84,7 +86,7 @@ SLIDING_OUT = "key string, ms bigint, n int, escalated boolean"
 def build_sliding_excess(stream: DataFrame, window_ms=HOUR_MS, threshold=20,
                          repeat_window_ms=7 * DAY_MS, repeat_threshold=2) -> DataFrame:
     proc = P.SlidingExcessProcessor(window_ms, threshold, repeat_window_ms, repeat_threshold)
-    return _tws(_arrival(stream), proc, SLIDING_OUT)
+    return stateful(_arrival(stream), proc, SLIDING_OUT)
 
 
 def signal_excess_sliding_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def signal_excess_sliding_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def burst_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     proc = P.SlidingExcessProcessor(HOUR_MS, 20)
-    out = run(_tws(_arrival(replay(spark, folder, "panel_events")), proc, SLIDING_OUT), "burst-stream")
+    out = run(stateful(_arrival(replay(spark, folder, "panel_events")), proc, SLIDING_OUT), "burst-stream")
     return read_appended(spark, out).select("key", ms_to_ts("ms").alias("ts"), "n")
 
 
@@ -112,7 +114,7 @@ def build_window_threshold(stream: DataFrame, size_ms=HOUR_MS, threshold=20, coo
                            "partition", "offset"))
     else:
         s = _arrival(stream)
-    return _tws(s, P.WindowThresholdProcessor(size_ms, threshold, cooldown_ms), THRESHOLD_OUT)
+    return stateful(s, P.WindowThresholdProcessor(size_ms, threshold, cooldown_ms), THRESHOLD_OUT)
 
 
 def window_threshold_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +141,7 @@ def build_window_counts(records: DataFrame, size_ms: int, advance_ms: int | None
     partitions arrive; each micro-batch emits the windows that it touched.
     """
     windows = assign_windows(records, size_ms, advance_ms)
-    return _tws(windows, P.WindowCountProcessor(), "key string, window_start_ms bigint, n bigint",
+    return stateful(windows, P.WindowCountProcessor(), "key string, window_start_ms bigint, n bigint",
                 by=("key", "window_start_ms"))
 
 
@@ -175,7 +177,7 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalate_repeats_stream(spark: SparkSession, folder: str) -> DataFrame:
     proc = P.DeliveredAlertProcessor("escalate", 7 * DAY_MS, 2)
-    s = _tws(_delivered(spark, folder), proc, DELIVERED_OUT)
+    s = stateful(_delivered(spark, folder), proc, DELIVERED_OUT)
     r = read_appended(spark, run(s, "escalate-stream"))
     return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
                     F.col("flag").alias("escalated"))
@@ -183,7 +185,7 @@ def escalate_repeats_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
     proc = P.DeliveredAlertProcessor("cooldown", DAY_MS)
-    s = _tws(_delivered(spark, folder), proc, DELIVERED_OUT)
+    s = stateful(_delivered(spark, folder), proc, DELIVERED_OUT)
     r = read_appended(spark, run(s, "cooldown-stream"))
     return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
                     F.col("flag").alias("is_first"),
@@ -195,7 +197,7 @@ def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
 SILENCE_OUT = "key string, alert_ms bigint, last_ms bigint"
 
 
-def _slowest_partition_time(stream: DataFrame, partitions: list[int], time: Column | None = None,
+def slowest_partition_time(stream: DataFrame, partitions: list[int], time: Column | None = None,
                             delay: str = WATERMARK_DELAY) -> DataFrame:
     """Add ``event_time`` (``timestamp``, or ``time``), whose watermark follows the topic partition that is furthest behind.
 
@@ -216,11 +218,11 @@ def build_silence_alerts(stream: DataFrame, partitions: list[int], as_of=ARRIVAL
     behind each other by any time.  Run it with :func:`run_by_slowest_partition`.
     """
     hi = epoch_ms(as_of)
-    s = _slowest_partition_time(stream, partitions)
+    s = slowest_partition_time(stream, partitions)
     real = F.col("key").isNotNull() & (F.col("timestamp") <= ms_to_ts(F.lit(hi)))
     s = (s.filter(real | _heartbeats("event_time", hi))
           .select("key", arrival_ms("timestamp").alias("ms"), "partition", "offset", "event_time"))
-    return _tws(s, P.SilenceProcessor(DAY_MS, hi), SILENCE_OUT, "EventTime")
+    return stateful(s, P.SilenceProcessor(DAY_MS, hi), SILENCE_OUT, "EventTime")
 
 
 def topic_partitions(table: DataFrame) -> list[int]:
@@ -229,22 +231,28 @@ def topic_partitions(table: DataFrame) -> list[int]:
     return sorted(row["partition"] for row in found) or [0]
 
 
-def run_by_slowest_partition(stream: DataFrame, name: str, **options) -> str:
-    """:func:`~vigil.streaming.runner.run` a stream with a watermark for each partition.
+@contextmanager
+def slowest_partition_settings(spark: SparkSession):
+    """Settings that a stream with a watermark for each partition must be started with.
 
     Spark allows several watermarks in a row only to queries with one stateful operator.
     """
-    conf = stream.sparkSession.conf
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
                 "spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    before = {key: conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():
-            conf.set(key, value)
-        return run(stream, name, **options)
+            spark.conf.set(key, value)
+        yield
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            spark.conf.set(key, value)
+
+
+def run_by_slowest_partition(stream: DataFrame, name: str, **options) -> str:
+    """:func:`~vigil.streaming.runner.run` a stream with a watermark for each partition."""
+    with slowest_partition_settings(stream.sparkSession):
+        return run(stream, name, **options)
 
 
 def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF) -> DataFrame:
@@ -283,11 +291,11 @@ def build_missing_test_alerts(stream: DataFrame, partitions: list[int], as_of=EV
     :func:`run_by_slowest_partition`.
     """
     hi = epoch_ms(as_of)
-    s = _slowest_partition_time(stream, partitions)
+    s = slowest_partition_time(stream, partitions)
     s = _event_time(s, as_of, payload_key=True, keep=("event_time",), heartbeat_col="event_time")
     s = s.select(*RECORD_COLS, "event_time", *alert_fields())
     out = SILENCE_OUT + "".join(f", {name} string" for name in ALERT_FIELDS)
-    return _tws(s, P.SilenceProcessor(DAY_MS, hi, ALERT_FIELDS, lateness_ms), out, "EventTime")
+    return stateful(s, P.SilenceProcessor(DAY_MS, hi, ALERT_FIELDS, lateness_ms), out, "EventTime")
 
 
 def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
@@ -307,7 +315,7 @@ def build_accepted_records(stream: DataFrame, size_ms: int = MINUTE_MS, grace_ms
     """
     s = _event_time(stream, keep=("timestamp",), heartbeat_col="timestamp").where("key is not null or partition < 0")
     ms = F.when(F.col("partition") < 0, arrival_ms("timestamp")).otherwise(F.col("ms"))
-    return _tws(s.select("key", ms.alias("ms"), "partition", "offset"), P.StreamTimeProcessor(size_ms, grace_ms),
+    return stateful(s.select("key", ms.alias("ms"), "partition", "offset"), P.StreamTimeProcessor(size_ms, grace_ms),
                 "key string, ms bigint, partition int, offset bigint, stream_ms bigint", by=("partition",))
 
 
@@ -323,8 +331,8 @@ def build_silent_windows(accepted: DataFrame, partitions: list[int], size_ms: in
 
     Run it with :func:`run_by_slowest_partition`.
     """
-    s = _slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
-    return _tws(s.select(*RECORD_COLS, "event_time"), P.SilentWindowProcessor(size_ms, last_closed_window(size_ms, grace_ms, as_of)),
+    s = slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
+    return stateful(s.select(*RECORD_COLS, "event_time"), P.SilentWindowProcessor(size_ms, last_closed_window(size_ms, grace_ms, as_of)),
                 "key string, first_start_ms bigint, last_start_ms bigint", "EventTime")
 
 
@@ -381,7 +389,7 @@ def _accepted_rows(out: str, spark: SparkSession) -> DataFrame:
 def build_final_counts(accepted: DataFrame, partitions: list[int], size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
     """Counts of accepted records per key and window, emitted once, when every partition has passed
     the window's end by the grace.  Run it with :func:`run_by_slowest_partition`."""
-    s = _slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
+    s = slowest_partition_time(accepted, partitions, ms_to_ts("stream_ms"), f"{grace_ms} milliseconds")
     # This watermark follows the fastest partition, so it never is the lowest; it names the column of the windows.
     s = s.withColumn("ts", ms_to_ts("ms")).withWatermark("ts", f"{grace_ms} milliseconds")
     counts = s.groupBy("key", F.window("ts", f"{size_ms} milliseconds").alias("window")).agg(F.count(F.lit(1)).alias("n"))
