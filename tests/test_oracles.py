@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from vigil.plans import counts, ingest, lateness, missing_test, signal_excess, tables
+from vigil.plans import counts, history, ingest, lateness, missing_test, reports, signal_excess, tables
 
 CASES = [
     ("tumbling_count", counts.tumbling_count, counts.HOURLY_COUNTS_SQL),
@@ -57,6 +57,11 @@ CASES = [
     ("copy_demo_orders", tables.copy_demo_orders, tables.DEMO_ORDERS_SQL),
     ("fan_out_demo_orders", tables.fan_out_demo_orders, tables.DEMO_ORDERS_SQL),
     ("write_text_alerts", ingest.write_text_alerts, ingest.TEXT_ALERT_RECORDS_SQL),
+    ("silent_installations_hourly", reports.silent_installations_hourly, reports.SILENT_INSTALLATIONS_HOURLY_SQL),
+    ("burst_alert_causes", reports.burst_alert_causes, reports.BURST_ALERT_CAUSES_SQL),
+    ("compare_excess_rules", reports.compare_excess_rules, reports.COMPARE_EXCESS_RULES_SQL),
+    ("escalated_installations_daily", reports.escalated_installations_daily, reports.ESCALATED_INSTALLATIONS_DAILY_SQL),
+    ("deduplicated_events", history.deduplicated_events, history.CLEAN_EVENTS_SQL),
     ("write_count_alerts", ingest.write_count_alerts, ingest.COUNT_ALERT_RECORDS_SQL),
 ]
 

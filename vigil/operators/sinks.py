@@ -68,6 +68,23 @@ def append_new(rows: DataFrame, sink: dict, keys: list[str]) -> None:
     write_records(rows, sink)
 
 
+def replace_table(rows: DataFrame, name: str, by: str) -> None:
+    """Make ``rows`` the content of the table ``name``, with a folder for each value of ``by``.
+
+    They are written to a new folder, to which the view ``name`` then turns.  So readers see
+    the old content or the new one, and a run that stops halfway changes nothing.  The folders
+    of earlier runs stay.
+    """
+    spark = rows.sparkSession
+    path = new_work_dir(spark, name)
+    rows.write.partitionBy(by).parquet(path)
+    source = f"SELECT * FROM parquet.`{path}`"
+    if spark.read.schema(rows.schema).parquet(path).isEmpty():
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rows.schema.fields)
+        source = f"SELECT {columns} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {source}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

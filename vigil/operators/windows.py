@@ -32,10 +32,16 @@ def assign_windows(records: DataFrame, size_ms: int, advance_ms: int | None = No
 
 
 def window_counts(records: DataFrame, size_ms: int, advance_ms: int | None = None) -> DataFrame:
-    """``key, window_start_ms, n``: records per key and window (equal times each count)."""
-    w = assign_windows(records, size_ms, advance_ms)
-    w = distinct_records(w, cluster=("key", WIN))
-    return w.groupBy("key", WIN).agg(F.count(F.lit(1)).alias("n"))
+    """``key, window_start_ms, n``: records per key and window (equal times each count).
+
+    Hopping windows add up counts of their steps, so records are not copied into each window.
+    """
+    w = distinct_records(assign_windows(records, advance_ms or size_ms), cluster=("key", WIN))
+    counts = w.groupBy("key", WIN).agg(F.count(F.lit(1)).alias("n"))
+    if not advance_ms or advance_ms == size_ms:
+        return counts
+    steps = counts.select("key", F.col(WIN).alias("ms"), "n")
+    return assign_windows(steps, size_ms, advance_ms).groupBy("key", WIN).agg(F.sum("n").alias("n"))
 
 
 def running_window_count(records: DataFrame, size_ms: int, advance_ms: int | None = None) -> DataFrame:
