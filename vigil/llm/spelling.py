@@ -27,6 +27,8 @@ from vigil.session import cut_lineage
 DOMINANCE = 10
 # Words, counted once for each half, in one index.
 INDEX_WORDS = 20_000
+# Words that are looked up together.
+QUERIES_AT_ONCE = 8192
 
 
 class SuffixIndex:
@@ -70,52 +72,65 @@ class SuffixIndex:
         return owner, np.arange(len(owner)) + np.repeat(low - np.cumsum(counts) + counts, counts)
 
     def letters_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which letters stand before the suffixes of each interval: its number and the letter, each once."""
-        owner, place = self.rows(low, high)
+        """Which letters stand before the suffixes of each interval: its number and the letter, each once.
+
+        Words with the same half share an interval, so each interval is looked through once.
+        """
+        distinct, which = np.unique(low * (self.size + 1) + high, return_inverse=True)
+        owner, place = self.rows(distinct // (self.size + 1), distinct % (self.size + 1))
         found = np.unique(owner * len(self.letters) + self.before[place])
         found = found[found % len(self.letters) > 0]
-        return found // len(self.letters), found % len(self.letters)
+        edges = np.searchsorted(found // len(self.letters), np.arange(len(distinct) + 1))
+        owner, place = self.rows(edges[which], edges[which + 1])
+        return owner, found[place] % len(self.letters)
+
+    def near(self, queries: list[str], exact: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a word that differ in one character left of the query's last ``exact`` ones.
 
-    def near(self, queries: list[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a word that differ in one character left of the query's last ``exact`` ones."""
+        ``longer`` says how many characters longer than its query a word is: -1, 0 or 1.
+        """
+        parts = [self.near_some(queries[i:i + QUERIES_AT_ONCE], exact[i:i + QUERIES_AT_ONCE], longer[i:i + QUERIES_AT_ONCE], i)
+                 for i in range(0, len(queries), QUERIES_AT_ONCE)]
+        found = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+        return found[0], found[1]
+
+    def near_some(self, queries: list[str], exact: np.ndarray, longer: np.ndarray, first: int) -> np.ndarray:
         text = np.frombuffer("".join(queries).encode("utf-32-le"), np.uint32).astype(np.int64)
         codes = np.searchsorted(self.letters, text).clip(max=len(self.letters) - 1)
         codes[self.letters[codes] != text] = -1
         lengths = np.array([len(query) for query in queries], np.int64)
         starts = np.cumsum(lengths) - lengths
-        # Searches: query, letters of it left to match, interval, and whether an error is behind.
-        query, left = np.arange(len(queries)), lengths.copy()
-        low, high, wrong = np.zeros(len(queries), np.int64), np.full(len(queries), self.delimiters), np.zeros(len(queries), bool)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        # Searches: query, letters of it left to match, interval, and whether the error is behind.
+        query, left, wrong = np.arange(len(queries)), lengths.copy(), np.zeros(len(queries), bool)
+        low, high = np.zeros(len(queries), np.int64), np.full(len(queries), self.delimiters)
+        found = [np.zeros((2, 0), np.int64)]
         while len(query):
-            steps = []
             free = ~wrong & (lengths[query] - left >= exact[query])
-            if free.any():
-                q, l, lo, hi = query[free], left[free], low[free], high[free]
-                owner, letter = self.letters_before(lo, hi)
-                to = self.extend(letter, lo[owner]), self.extend(letter, hi[owner])
-                # The word has one letter more, or another one, or one less.
-                steps.append((q[owner], l[owner], *to))
-                more = l[owner] > 0
-                other = more & (letter != codes[starts[q[owner]] + l[owner] - more])
-                steps.append((q[owner][other], l[owner][other] - 1, to[0][other], to[1][other]))
-                steps.append((q[l > 0], l[l > 0] - 1, lo[l > 0], hi[l > 0]))
+            shorter = free & (longer[query] < 0) & (left > 0)
+            steps = [(query[shorter], left[shorter] - 1, low[shorter], high[shorter])]
+            other = free & (longer[query] >= 0) & (left + longer[query] > 0)
+            if other.any():
+                owner, letter = self.letters_before(low[other], high[other])
+                q, l = query[other][owner], left[other][owner]
+                same = longer[q] == 0
+                # The letter that another one replaces; where one is added, any will do.
+                differs = ~same | (letter != codes[starts[q] + l - same])
+                q, l, letter, owner, same = (values[differs] for values in (q, l, letter, owner, same))
+                steps.append((q, l - same, self.extend(letter, low[other][owner]), self.extend(letter, high[other][owner])))
             done = left == 0
             owner, place = self.rows(low[done & wrong], high[done & wrong])
             whole = self.before[place] == 0
-            found.append((query[done & wrong][owner[whole]], self.word[place[whole]]))
+            found.append(np.stack([query[done & wrong][owner[whole]] + first, self.word[place[whole]]]))
+
             query, left, low, high, wrong = (values[~done] for values in (query, left, low, high, wrong))
-            letter = codes[starts[query] + left - 1]
-            low, high = self.extend(letter, low), self.extend(letter, high)
-            left = left - 1
-            new = [np.concatenate(parts) for parts in zip(*steps)] if steps else [np.zeros(0, np.int64)] * 4
-            query, left, low, high = (np.concatenate(pair) for pair in zip((query, left, low, high), new))
+            letter, left = codes[starts[query] + left - 1], left - 1
+            new = [np.concatenate(parts) for parts in zip(*steps)]
+            query, left, low, high = (np.concatenate(pair) for pair in zip(
+                (query, left, self.extend(letter, low), self.extend(letter, high)), new))
             wrong = np.concatenate([wrong, np.ones(len(new[0]), bool)])
             alive = low < high
             query, left, low, high, wrong = (values[alive] for values in (query, left, low, high, wrong))
-        queries_, words = (np.concatenate(parts) for parts in zip(*found))
-        pairs = np.unique(np.stack([queries_, words]), axis=1)
-        return pairs[0], pairs[1]
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
 def half_keys(word: Column, length: Column) -> Column:
@@ -139,13 +154,13 @@ def near_words(words: DataFrame) -> DataFrame:
     shards = 1 + 2 * words.count() // INDEX_WORDS
     length = F.char_length("word")
     placed = words.where(length > 0).select("word", "n", F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)).alias("length"))
-    placed = placed.select("n", (F.col("length") == length).alias("indexed"), F.explode(half_keys(F.col("word"), F.col("length"))).alias("at"))
-    placed = placed.select("n", "indexed", "at.*").withColumn("shard", F.pmod("key", F.lit(shards)))
+    placed = placed.select("n", (F.col("length") - length).alias("longer"), F.explode(half_keys(F.col("word"), F.col("length"))).alias("at"))
+    placed = placed.select("n", "longer", "at.*").withColumn("shard", F.pmod("key", F.lit(shards)))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        indexed = rows[rows["indexed"]]
+        indexed = rows[rows["longer"] == 0]
         index = SuffixIndex(indexed["text"].tolist())
-        queries, found = index.near(rows["text"].tolist(), rows["exact"].to_numpy())
+        queries, found = index.near(rows["text"].tolist(), rows["exact"].to_numpy(), rows["longer"].to_numpy())
         return pd.DataFrame({"word": rows["text"].to_numpy()[queries], "near": indexed["text"].to_numpy()[found],
                              "near_n": indexed["n"].to_numpy()[found], "reversed": rows["reversed"].iloc[0]})
 
