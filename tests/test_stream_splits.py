@@ -149,3 +149,43 @@ def test_missing_test_alerts_equal_batch(spark, small, split):
     want = missing_test_alerts(events)
     assert want.count() > 100
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_held_rules_equal_batch(spark, small, split):
+    from vigil.plans import counts, signal_excess
+
+    events, beat = read_panel_events(spark, small), epoch_ms(ARRIVAL_AS_OF) + HOUR_MS
+    stream, partitions = lambda: split_events(spark, events, split, beat), list(range(12))
+    alerts = jobs.build_window_threshold(stream(), partitions, 24 * HOUR_MS, 5, 48 * HOUR_MS, True)
+    got = read_appended(spark, jobs.run_by_slowest_partition(alerts, "split-threshold"))
+    want = signal_excess.tumbling_alerts(events, 24 * HOUR_MS, 5, 48 * HOUR_MS)
+    assert want.count() > 20 and spark_rows(got) == spark_rows(want.select(*got.columns))
+    peaks = read_appended(spark, jobs.run_by_slowest_partition(jobs.build_peaks(stream(), partitions), "split-peaks"))
+    assert peaks.count() == peaks.distinct().count()
+    assert spark_rows(peaks.groupBy("key").agg(F.max("peak"))) == spark_rows(counts.max_per_key(spark, small))
+
+
+def test_streams_go_on_from_their_checkpoint(spark, small):
+    from vigil.plans import missing_test, signal_excess
+
+    pairs = [(jobs.escalate_repeats_stream, signal_excess.escalate_repeats), (jobs.tag_first_repeat_stream, signal_excess.tag_first_repeat),
+             (jobs.last_seen_stream, missing_test.last_seen), (jobs.silence_alerts_stream, missing_test.silence_alerts)]
+    for stream, batch in pairs:
+        work = tempfile.mkdtemp(prefix="vigil-again-")
+        place = {"out": f"{work}/out", "checkpoint": f"{work}/checkpoint"}
+        stream(spark, small, **place)
+        # Nothing is left for the second run, so it must add nothing.
+        assert spark_rows(stream(spark, small, **place)) == spark_rows(batch(spark, small)), stream.__name__
+
+
+def test_copies_and_taps_go_on_and_pass_rows_unchanged(spark, small):
+    from vigil.sources import read_demo_orders
+
+    work, orders = tempfile.mkdtemp(prefix="vigil-copy-"), read_demo_orders(spark, small)
+    for part in orders.randomSplit([1, 1], 3):
+        part.write.mode("append").parquet(f"{work}/orders")
+        jobs.copy_stream(stream_table(spark, f"{work}/orders", orders.schema), "copied_orders_test", f"{work}/table")
+    assert spark_rows(spark.table("copied_orders_test")) == spark_rows(orders)
+    jobs.stage_metrics_stream(spark, small, out=f"{work}/tap")
+    assert spark_rows(spark.read.parquet(f"{work}/tap/rows").drop("_batch")) == spark_rows(read_panel_events(spark, small))

@@ -103,7 +103,7 @@ def build_alert_service(records: DataFrame, topics: list[str], partitions: list[
     rows = timed.select("partition", "offset", "event_time", F.explode(rule_rows(as_of)).alias("row")).select(
         "partition", "offset", "event_time", "row.*")
     rules = {
-        "burst": P.HeldBurstProcessor(window_ms, threshold, repeat_window_ms, repeat_threshold),
+        "burst": P.HeldProcessor(P.SlidingExcessProcessor(window_ms, threshold, repeat_window_ms, repeat_threshold), "burst"),
         "silence": P.SilenceProcessor(timeout_ms, epoch_ms(as_of) if as_of else None, ALERT_FIELDS, lateness_ms),
         "undecodable": P.DeadLetterProcessor(),
     }
@@ -145,7 +145,8 @@ def publish_alerts_stream(spark: SparkSession, folder: str, as_of=AS_OF, out: st
     run the service goes on where that stopped.
     """
     topics, partitions = numbered_partitions(read_panel_records(spark, folder))
-    records = replay(spark, folder, "panel_records", heartbeat_ms=epoch_ms(as_of) + EVENT_TIME_LATENESS_MS + HOUR_MS)
+    records = replay(spark, folder, "panel_records", heartbeat_ms=epoch_ms(as_of) + EVENT_TIME_LATENESS_MS + HOUR_MS,
+                     checkpoint=checkpoint)
     alerts = build_alert_service(records, topics, partitions, as_of)
     out = run_by_slowest_partition(alerts, "published-alerts", out=out, checkpoint=checkpoint, folders="topic")
     return read_appended(spark, out).where(F.col("topic") != DEAD_LETTER_TOPIC).select("topic", "key", "value", "timestamp")

@@ -5,6 +5,7 @@ the stream to completion through a checkpointed sink and returns what the sink
 holds, which equals the batch job's result where the rule is order-exact.  The
 ``build_*`` functions take any streaming frame (for example from
 :func:`vigil.sources.stream_records` on Kafka) and return the streaming result.
+``place`` is ``out`` and ``checkpoint``, the sink and the progress of an earlier run to go on from.
 """
 
 from __future__ import annotations
@@ -12,20 +13,22 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.formats import first_repeat_message, flag_message
 from vigil.functions.keys import DAY_MS, HOUR_MS, MINUTE_MS, arrival_ms, epoch_ms, installation_key, ms_to_ts
 from vigil.operators import codec
+from vigil.operators.metrics import stage_metric_columns
 from vigil.operators.records import flatten_payload
 from vigil.operators.silence import last_closed_window, missing_test_payload, window_starts
 from vigil.operators.windows import assign_windows
 from vigil.plans.lateness import AS_OF as EVENT_AS_OF
 from vigil.plans.lateness import GRACE_MS
 from vigil.plans.missing_test import ARRIVAL_AS_OF
+from vigil.schemas import TABLE_SCHEMAS
 from vigil.session import new_work_dir
-from vigil.sources import read_panel_events
+from vigil.sources import read_panel_events, read_table, stream_table
 from vigil.streaming import processors as P
 from vigil.streaming.runner import follow, latest_updates, read_appended, replay, run
 
@@ -78,6 +81,22 @@ def _event_time(stream: DataFrame, as_of=EVENT_AS_OF, payload_key: bool = False,
     return s.select(key.alias("key"), ms.alias("ms"), "partition", "offset", "panelEvent", *keep)
 
 
+def held_records(stream: DataFrame, partitions: list[int], key: Column | None = None) -> DataFrame:
+    """Arrival-time records for a rule that waits for the slowest partition, with the clock's ticks."""
+    s = slowest_partition_time(stream, partitions)
+    # Naming the watermark column keeps the filter above the watermarks, which must see the ticks.
+    tick = (F.col("partition") < 0) & F.col("event_time").isNotNull()
+    s = s.select((F.col("key") if key is None else key).alias("key"), arrival_ms("timestamp").alias("ms"), "partition", "offset", "event_time")
+    return s.where(F.col("key").isNotNull() | tick)
+
+
+def held_replay(spark: SparkSession, folder: str, table: str, place: dict) -> tuple[DataFrame, list[int]]:
+    """A replay that ends with a clock tick an hour after the last record, and its topic's partitions."""
+    rows = read_table(spark, folder, table)
+    last = rows.agg(F.max(arrival_ms("timestamp"))).first()[0] or 0
+    return replay(spark, folder, table, heartbeat_ms=last + HOUR_MS, **place), topic_partitions(rows)
+
+
 # --- sliding, tumbling and hopping excess ---------------------------------------------
 
 SLIDING_OUT = "key string, ms bigint, n int, escalated boolean"
@@ -89,16 +108,16 @@ def build_sliding_excess(stream: DataFrame, window_ms=HOUR_MS, threshold=20,
     return stateful(_arrival(stream), proc, SLIDING_OUT)
 
 
-def signal_excess_sliding_stream(spark: SparkSession, folder: str) -> DataFrame:
-    out = run(build_sliding_excess(replay(spark, folder, "panel_events")), "sliding-stream")
-    r = read_appended(spark, out)
-    return r.select("key", ms_to_ts("ms").alias("ts"), "n", "escalated",
-                    flag_message("escalated").alias("message"))
+def signal_excess_sliding_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    """Burst alerts with escalation; the sink holds each alert's message under its installation key."""
+    alerts = build_sliding_excess(replay(spark, folder, "panel_events", **place))
+    r = read_appended(spark, run(alerts.withColumn("message", flag_message("escalated")), "sliding-stream", **place))
+    return r.select("key", ms_to_ts("ms").alias("ts"), "n", "escalated", "message")
 
 
-def burst_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def burst_alerts_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
     proc = P.SlidingExcessProcessor(HOUR_MS, 20)
-    out = run(stateful(_arrival(replay(spark, folder, "panel_events")), proc, SLIDING_OUT), "burst-stream")
+    out = run(stateful(_arrival(replay(spark, folder, "panel_events", **place)), proc, SLIDING_OUT), "burst-stream", **place)
     return read_appended(spark, out).select("key", ms_to_ts("ms").alias("ts"), "n")
 
 
@@ -106,32 +125,33 @@ THRESHOLD_OUT = ("key string, window_start_ms bigint, ms bigint, partition int,
                  "is_first boolean")
 
 
-def build_window_threshold(stream: DataFrame, size_ms=HOUR_MS, threshold=20, cooldown_ms=None,
+def build_window_threshold(stream: DataFrame, partitions: list[int], size_ms=HOUR_MS, threshold=20, cooldown_ms=None,
                            payload_key: bool = False) -> DataFrame:
-    if payload_key:
-        s = (stream.filter(F.col("panelEvent").isNotNull() & F.col("panelEvent.sdKey").isNotNull())
-                   .select(installation_key().alias("key"), arrival_ms("timestamp").alias("ms"),
-                           "partition", "offset"))
-    else:
-        s = _arrival(stream)
-    return stateful(s, P.WindowThresholdProcessor(size_ms, threshold, cooldown_ms), THRESHOLD_OUT)
-
-
-def window_threshold_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    out = run(build_window_threshold(replay(spark, folder, "panel_events")), "threshold-stream")
-    r = read_appended(spark, out)
-    return r.select("key", ms_to_ts("window_start_ms").alias("window_start"),
-                    ms_to_ts(F.col("window_start_ms") + HOUR_MS).alias("window_end"),
-                    ms_to_ts("ms").alias("ts"), "partition", "offset")
+    """Alerts at the ``threshold``-th record of a key and window, once every partition has passed its time.
+
+    Run it with :func:`run_by_slowest_partition`.
+    """
+    key = F.when(F.col("panelEvent.sdKey").isNotNull(), installation_key()) if payload_key else None
+    rule = P.HeldProcessor(P.WindowThresholdProcessor(size_ms, threshold, cooldown_ms))
+    return stateful(held_records(stream, partitions, key), rule, THRESHOLD_OUT, "EventTime")
 
 
-def signal_excess_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
-    s = build_window_threshold(replay(spark, folder, "panel_events"), HOUR_MS, 20, DAY_MS, True)
-    r = read_appended(spark, run(s, "tumbling-stream"))
-    return r.select("key", ms_to_ts("window_start_ms").alias("window_start"),
-                    ms_to_ts(F.col("window_start_ms") + HOUR_MS).alias("window_end"),
-                    ms_to_ts("ms").alias("ts"), "is_first",
-                    first_repeat_message("key", "is_first").alias("message"))
+def _hour(start: str = "window_start_ms") -> list[Column]:
+    return [ms_to_ts(start).alias("window_start"), ms_to_ts(F.col(start) + HOUR_MS).alias("window_end")]
+
+
+def window_threshold_alerts_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    alerts = build_window_threshold(*held_replay(spark, folder, "panel_events", place))
+    r = read_appended(spark, run_by_slowest_partition(alerts, "threshold-stream", **place))
+    return r.select("key", *_hour(), ms_to_ts("ms").alias("ts"), "partition", "offset")
+
+
+def signal_excess_tumbling_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    """Hourly alerts tagged by cooldown; the sink holds each alert's message."""
+    alerts = build_window_threshold(*held_replay(spark, folder, "panel_events", place), HOUR_MS, 20, DAY_MS, True)
+    alerts = alerts.withColumn("message", first_repeat_message("key", "is_first"))
+    r = read_appended(spark, run_by_slowest_partition(alerts, "tumbling-stream", **place))
+    return r.select("key", *_hour(), ms_to_ts("ms").alias("ts"), "is_first", "message")
 
 
 def build_window_counts(records: DataFrame, size_ms: int, advance_ms: int | None = None) -> DataFrame:
@@ -160,10 +180,17 @@ def signal_excess_hopping_stream(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where("n >= 5").groupBy("key").agg(peak.alias("peak"))
 
 
-def max_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each key's greatest hourly count: ``key, peak``."""
-    counts = build_window_counts(_arrival(replay(spark, folder, "panel_events")), HOUR_MS)
-    return _final_counts(spark, counts, "max-per-key-stream").groupBy("key").agg(F.max("n").alias("peak"))
+def build_peaks(stream: DataFrame, partitions: list[int], size_ms: int = HOUR_MS) -> DataFrame:
+    """Each rise of a key's greatest count per window: ``key, peak``.  Run it with :func:`run_by_slowest_partition`."""
+    rule = P.HeldProcessor(P.PeakProcessor(size_ms))
+    return stateful(held_records(stream, partitions), rule, "key string, peak bigint", "EventTime")
+
+
+def max_per_key_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    """Each key's greatest hourly count, the last and largest of its rises: ``key, peak``."""
+    peaks = build_peaks(*held_replay(spark, folder, "panel_events", place))
+    r = read_appended(spark, run_by_slowest_partition(peaks, "max-per-key-stream", **place))
+    return r.groupBy("key").agg(F.max("peak").alias("peak"))
 
 
 # --- delivered alerts -----------------------------------------------------------------
@@ -171,24 +198,26 @@ def max_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
 DELIVERED_OUT = "key string, partition int, offset bigint, ms bigint, flag boolean"
 
 
-def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    return _arrival(replay(spark, folder, "excess_alerts"))
+def build_delivered(stream: DataFrame, partitions: list[int], rule: str, window_ms: int) -> DataFrame:
+    """Delivered alerts with the ``flag`` of a rule, ``escalate`` or ``cooldown``.
 
+    A key's state is cleared when its window or cooldown is over.  Run it with
+    :func:`run_by_slowest_partition`.
+    """
+    held = P.HeldProcessor(P.DeliveredAlertProcessor(rule, window_ms, 2))
+    return stateful(held_records(stream, partitions), held, DELIVERED_OUT, "EventTime")
 
-def escalate_repeats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    proc = P.DeliveredAlertProcessor("escalate", 7 * DAY_MS, 2)
-    s = stateful(_delivered(spark, folder), proc, DELIVERED_OUT)
-    r = read_appended(spark, run(s, "escalate-stream"))
-    return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
-                    F.col("flag").alias("escalated"))
 
+def escalate_repeats_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    alerts = build_delivered(*held_replay(spark, folder, "excess_alerts", place), "escalate", 7 * DAY_MS)
+    r = read_appended(spark, run_by_slowest_partition(alerts, "escalate-stream", **place))
+    return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"), F.col("flag").alias("escalated"))
 
-def tag_first_repeat_stream(spark: SparkSession, folder: str) -> DataFrame:
-    proc = P.DeliveredAlertProcessor("cooldown", DAY_MS)
-    s = stateful(_delivered(spark, folder), proc, DELIVERED_OUT)
-    r = read_appended(spark, run(s, "cooldown-stream"))
-    return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"),
-                    F.col("flag").alias("is_first"),
+
+def tag_first_repeat_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    alerts = build_delivered(*held_replay(spark, folder, "excess_alerts", place), "cooldown", DAY_MS)
+    r = read_appended(spark, run_by_slowest_partition(alerts, "cooldown-stream", **place))
+    return r.select("key", "partition", "offset", ms_to_ts("ms").alias("ts"), F.col("flag").alias("is_first"),
                     first_repeat_message("key", "flag").alias("message"))
 
 
@@ -255,12 +284,12 @@ def run_by_slowest_partition(stream: DataFrame, name: str, **options) -> str:
         return run(stream, name, **options)
 
 
-def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF) -> DataFrame:
+def silence_alerts_stream(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF, **place) -> DataFrame:
     """Arrival-time silence alerts; a heartbeat at ``as_of`` plus the watermark delay
     drives event time to ``as_of`` after the last record so pending timers fire."""
-    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + 10 * MINUTE_MS)
+    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + 10 * MINUTE_MS, **place)
     alerts = build_silence_alerts(s, topic_partitions(read_panel_events(spark, folder)), as_of)
-    r = read_appended(spark, run_by_slowest_partition(alerts, "silence-stream"))
+    r = read_appended(spark, run_by_slowest_partition(alerts, "silence-stream", **place))
     return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"))
 
 
@@ -299,11 +328,11 @@ def build_missing_test_alerts(stream: DataFrame, partitions: list[int], as_of=EV
 
 
 def missing_test_timer_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF,
-                              lateness_ms: int = EVENT_TIME_LATENESS_MS) -> DataFrame:
+                              lateness_ms: int = EVENT_TIME_LATENESS_MS, **place) -> DataFrame:
     """Event-time missing-test alerts with the alert record of the last event."""
-    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + lateness_ms + HOUR_MS)
+    s = replay(spark, folder, "panel_events", heartbeat_ms=epoch_ms(as_of) + lateness_ms + HOUR_MS, **place)
     alerts = build_missing_test_alerts(s, topic_partitions(read_panel_events(spark, folder)), as_of, lateness_ms)
-    r = read_appended(spark, run_by_slowest_partition(alerts, "missing-test-stream"))
+    r = read_appended(spark, run_by_slowest_partition(alerts, "missing-test-stream", **place))
     return r.select("key", ms_to_ts("alert_ms").alias("ts"), ms_to_ts("last_ms").alias("last_seen"), alert_record().alias("alert"))
 
 
@@ -364,15 +393,15 @@ def hopping_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _windows(_final_counts(spark, s, "hopping-count-stream"), 5 * MINUTE_MS)
 
 
-def last_seen_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF) -> DataFrame:
+def last_seen_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF, **place) -> DataFrame:
     """Latest event per installation, maintained by a streaming ``max_by`` aggregate."""
     from vigil.operators.records import payload_columns
 
-    s = _event_time(replay(spark, folder, "panel_events"), as_of, payload_key=True)
+    s = _event_time(replay(spark, folder, "panel_events", **place), as_of, payload_key=True)
     best = F.max_by(F.struct("ms", "partition", "offset", "panelEvent"),
                     F.struct("ms", "partition", "offset"))
     agg = s.groupBy("key").agg(best.alias("_last")).select("key", "_last.*")
-    out = run(agg, "last-seen-stream", mode="update")
+    out = run(agg, "last-seen-stream", mode="update", **place)
     r = latest_updates(spark, out, ["key"])
     return r.select("key", ms_to_ts("ms").alias("ts"), "partition", "offset", *payload_columns())
 
@@ -454,45 +483,45 @@ def ingest_panel_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out_dir + "/events").drop("_batch")
 
 
+def copy_stream(source: DataFrame, table: str, location: str) -> None:
+    """Insert what ``source`` has, and has not given before, into ``table``, which is made at ``location`` if missing."""
+    spark = source.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet", schema=source.schema)
+    writer = source.writeStream.option("checkpointLocation", location + "-checkpoint").trigger(availableNow=True)
+    writer.toTable(table).awaitTermination()
+
+
 def copy_demo_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Create a table with the demo orders' schema and stream every row into it."""
-    from vigil.sources import read_demo_orders
-
-    location = new_work_dir(spark, "demo-orders-stream")
+    location, stage = new_work_dir(spark, "demo-orders-stream"), new_work_dir(spark, "demo-orders-replay")
     name = "demo_orders_stream_" + location.rsplit("-", 1)[-1]
-    spark.catalog.createTable(name, path=location, source="parquet",
-                              schema=read_demo_orders(spark, folder).schema)
-    stage = new_work_dir(spark, "demo-orders-replay")
-    read_demo_orders(spark, folder).write.parquet(stage)
-    from vigil.schemas import DEMO_ORDERS_TABLE
-    from vigil.sources import stream_table
-
-    src = stream_table(spark, stage, DEMO_ORDERS_TABLE, files_per_batch=1)
-    q = (src.writeStream.option("checkpointLocation", location + "-checkpoint")
-            .trigger(availableNow=True).toTable(name))
-    q.awaitTermination()
+    read_table(spark, folder, "demo_orders").write.parquet(stage)
+    copy_stream(stream_table(spark, stage, TABLE_SCHEMAS["demo_orders"], files_per_batch=1), name, location)
     return spark.table(name)
 
 
-def stage_metrics_stream(spark: SparkSession, folder: str, stage: str = "panel_events") -> DataFrame:
-    """Tap the event stream: rows passed and their time range, summed over micro-batches.
+def tap_stream(stream: DataFrame, out: str) -> None:
+    """Pass all rows on to ``rows`` under ``out``, unchanged, with the metrics of each micro-batch in ``metrics``.
 
-    The metrics of each micro-batch are written beside the checkpoint, so none are lost in
-    a long run or a restart.
+    Both are written in one pass, and a micro-batch that is repeated after a stop replaces its own output.
     """
-    from vigil.operators.metrics import stage_metric_columns
-
-    out = new_work_dir(spark, "stage-metrics-stream")
-
-    def write_metrics(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(*stage_metric_columns()).write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
-
-    q = (replay(spark, folder, "panel_events").writeStream.option("checkpointLocation", out + "-checkpoint")
-         .foreachBatch(write_metrics).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(out).agg(
-        F.lit(stage).alias("stage"), F.sum("rows").alias("rows"), F.min("min_ts").alias("min_ts"),
-        F.max("max_ts").alias("max_ts"))
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        batch.observe(seen, *stage_metric_columns()).write.mode("overwrite").parquet(f"{out}/rows/_batch={batch_id}")
+        metrics = batch.sparkSession.createDataFrame([seen.get], "rows long, min_ts timestamp, max_ts timestamp")
+        metrics.write.mode("overwrite").parquet(f"{out}/metrics/_batch={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", out + "-checkpoint").trigger(availableNow=True)
+    writer.foreachBatch(pass_on).start().awaitTermination()
+
+
+def stage_metrics_stream(spark: SparkSession, folder: str, stage: str = "panel_events", out: str | None = None) -> DataFrame:
+    """Tap the event stream: rows passed and their time range, summed over micro-batches."""
+    out = out or new_work_dir(spark, "stage-metrics-stream")
+    tap_stream(replay(spark, folder, "panel_events"), out)
+    return spark.read.parquet(f"{out}/metrics").agg(
+        F.lit(stage).alias("stage"), F.sum("rows").alias("rows"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
 
 
 def fan_out_stream(stream: DataFrame, sinks: dict, checkpoint: str, trigger: dict | None = None):

@@ -82,6 +82,10 @@ class _OrderedProcessor(StatefulProcessor):
     def process(self, key, pdf: pd.DataFrame, fields, timerValues):
         raise NotImplementedError
 
+    def expiry(self, fields) -> int | None:
+        """When the state columns no longer matter, if ever; :class:`HeldProcessor` then clears them."""
+        return None
+
     def close(self) -> None:
         pass
 
@@ -114,9 +118,12 @@ class SlidingExcessProcessor(_OrderedProcessor):
 
 class WindowThresholdProcessor(_OrderedProcessor):
     """Hourly N-th record alerts, optionally tagged by cooldown:
-    ``key, window_start_ms, ms, partition, offset, is_first``."""
+    ``key, window_start_ms, ms, partition, offset, is_first``.
+
+    Needs its rows in order of time (:class:`HeldProcessor`), so only the latest hour is open.
+    """
 
-    fields = "starts array<bigint>, counts array<bigint>, until bigint"
+    fields = "start bigint, n bigint, until bigint"
     columns = ["key", "window_start_ms", "ms", "partition", "offset", "is_first"]
 
     def __init__(self, size_ms: int, threshold: int, cooldown_ms: int | None = None):
@@ -125,17 +132,19 @@ class WindowThresholdProcessor(_OrderedProcessor):
         self.cooldown_ms = cooldown_ms
 
     def process(self, key, pdf, fields, timerValues):
-        starts, counts, until = fields or ([], [], None)
-        # Partitions may lag behind each other, so hours stay open side by side.
-        open_windows = dict(zip(starts or [], counts or []))
+        start, n, until = fields or (None, 0, None)
         tagger = Cooldown(self.cooldown_ms, until) if self.cooldown_ms else None
         out = []
         for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
-            ws = ms - ms % self.size_ms
-            n = open_windows[ws] = open_windows.get(ws, 0) + 1
+            window = ms - ms % self.size_ms
+            start, n = window, n + 1 if window == start else 1
             if n == self.threshold or self.threshold <= 1:
-                out.append((key, ws, ms, p, o, tagger.push(ms) if tagger else None))
-        return out, (list(open_windows), list(open_windows.values()), tagger.until if tagger else None)
+                out.append((key, window, ms, p, o, tagger.push(ms) if tagger else None))
+        return out, (start, n, tagger.until if tagger else None)
+
+    def expiry(self, fields):
+        start, _, until = fields
+        return max(start + self.size_ms, until or 0)
 
 
 class DeliveredAlertProcessor(_OrderedProcessor):
@@ -164,6 +173,10 @@ class DeliveredAlertProcessor(_OrderedProcessor):
             return out, (rule.state(), None)
         return out, ([], rule.until)
 
+    def expiry(self, fields):
+        times, until = fields
+        return until if self.rule == "cooldown" else max(times, default=0) + self.window_ms + 1
+
 
 class SilenceProcessor(_OrderedProcessor):
     """Silence alerts on event time: ``key, alert_ms, last_ms`` plus ``carry`` columns
@@ -376,31 +389,46 @@ class SilentWindowProcessor(_OrderedProcessor):
             yield pd.DataFrame(out, columns=self.columns)
 
 
-class HeldBurstProcessor(SlidingExcessProcessor):
-    """Sliding burst alerts of keys whose records come from several partitions.
+class HeldProcessor(_OrderedProcessor):
+    """Runs another processor's rule on keys whose records come from several partitions.
 
-    Times wait in state until the watermark, which follows the slowest partition, has passed
-    them, so they are judged in order however far partitions lie apart.
+    Rows wait in state until the watermark, which follows the slowest partition, has passed
+    them, so the rule sees them in order however far partitions lie apart.  One timer per key
+    wakes it for the oldest waiting row, or to clear the rule's state when that has expired.
     """
 
-    fields = SlidingExcessProcessor.fields + ", timer bigint, waiting array<bigint>"
-    state_name = "burst"
-
-    def advance(self, key, fields, times, timerValues):
-        burst, repeats, timer, waiting = fields or ([], [], None, [])
-        waiting = sorted([*(waiting or []), *times])
-        ready = bisect_right(waiting, timerValues.getCurrentWatermarkInMs())
-        out, fields = super().process(key, pd.DataFrame({"ms": waiting[:ready]}, dtype="int64"), (burst, repeats), timerValues)
-        new_timer = waiting[ready] if ready < len(waiting) else None
-        if new_timer != timer:
+    def __init__(self, rule: _OrderedProcessor, state_name: str = "state"):
+        self.rule = rule
+        self.state_name = state_name
+        self.columns = rule.columns
+        self.fields = rule.fields + ", timer bigint, w_ms array<bigint>, w_p array<int>, w_o array<bigint>"
+
+    def advance(self, key, fields, rows, timerValues):
+        *own, timer, ms, partitions, offsets = fields or (None, None, [], [], [])
+        own = tuple(own) if any(value is not None for value in own) else None
+        waiting = sorted([*zip(ms or [], partitions or [], offsets or []), *rows])
+        now = timerValues.getCurrentWatermarkInMs()
+        ready = bisect_right(waiting, now, key=lambda row: row[0])
+        out = []
+        if ready:
+            pdf = pd.DataFrame(waiting[:ready], columns=["ms", "partition", "offset"])
+            out, own = self.rule.process(key, pdf, own, timerValues)
+        waiting = waiting[ready:]
+        expiry = self.rule.expiry(own) if own else None
+        if expiry is not None and expiry <= now:
+            own = expiry = None
+        wake = min((t for t in (expiry, waiting[0][0] if waiting else None) if t is not None), default=None)
+        if wake != timer:
             if timer is not None:
                 self.handle.deleteTimer(timer)
-            if new_timer is not None:
-                self.handle.registerTimer(new_timer)
-        return out, (*fields, new_timer, waiting[ready:])
+            if wake is not None:
+                self.handle.registerTimer(wake)
+        own = own or (None,) * (self.rule.fields.count(",") + 1)
+        return out, (*own, wake, *([row[i] for row in waiting] for i in range(3)))
 
     def process(self, key, pdf, fields, timerValues):
-        return self.advance(key, fields, pdf["ms"].tolist(), timerValues)
+        rows = zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist())
+        return self.advance(key, fields, rows, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         seen, fields = self.load()
@@ -410,6 +438,28 @@ class HeldBurstProcessor(SlidingExcessProcessor):
             yield pd.DataFrame(out, columns=self.columns)
 
 
+class PeakProcessor(_OrderedProcessor):
+    """A key's greatest count in one window so far, each time that it rises: ``key, peak``.
+
+    Needs its rows in order of time, so only the latest window is open.
+    """
+
+    fields = "start bigint, n bigint, peak bigint"
+    columns = ["key", "peak"]
+
+    def __init__(self, size_ms: int):
+        self.size_ms = size_ms
+
+    def process(self, key, pdf, fields, timerValues):
+        start, n, peak = fields or (None, 0, 0)
+        before = peak
+        for ms in pdf["ms"].tolist():
+            window = ms - ms % self.size_ms
+            start, n = window, n + 1 if window == start else 1
+            peak = max(peak, n)
+        return ([(key, peak)] if peak > before else []), (start, n, peak)
+
+
 class DeadLetterProcessor(_OrderedProcessor):
     """Each record that cannot be decoded, once: ``ms, raw_key, raw_value, reason``."""
 

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.sinks import exists
 from vigil.session import configure, new_work_dir, ship_package
 from vigil.sources import read_table, stage_replay, stream_table
 from vigil.schemas import TABLE_SCHEMAS
@@ -25,18 +26,24 @@ BATCH = "_batch"
 
 
 def replay(spark: SparkSession, folder: str, table: str, chunks: int = 4,
-           heartbeat_ms: int | None = None, time_col: str = "timestamp") -> DataFrame:
+           heartbeat_ms: int | None = None, time_col: str = "timestamp", checkpoint: str | None = None,
+           **place) -> DataFrame:
     """Stream ``table`` from ``folder`` as ``chunks`` arrival-ordered micro-batches.
 
     With ``heartbeat_ms`` a key-less heartbeat record stamped at that time is
     appended to the replay, twice, as two micro-batches: the first moves the
     watermark past the last real record, the second runs with that watermark so
     pending event-time timers fire -- what a live heartbeat source does.
+
+    A stream that goes on from a ``checkpoint`` needs the files that it began with, so they are
+    kept beside it and staged once.
     """
     configure(spark)
     ship_package(spark)
     src = read_table(spark, folder, table)
-    stage = new_work_dir(spark, f"{table}-replay")
+    if checkpoint and exists(spark, checkpoint):
+        return stream_table(spark, checkpoint + "-replay", TABLE_SCHEMAS[table], files_per_batch=1)
+    stage = checkpoint + "-replay" if checkpoint else new_work_dir(spark, f"{table}-replay")
     files = stage_replay(src, stage, chunks, time_col)
     if heartbeat_ms is not None:
         stage_heartbeats(src, stage, heartbeat_ms, time_col)
