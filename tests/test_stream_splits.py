@@ -183,7 +183,7 @@ def test_copies_and_taps_go_on_and_pass_rows_unchanged(spark, small):
     from vigil.sources import read_demo_orders
 
     work, orders = tempfile.mkdtemp(prefix="vigil-copy-"), read_demo_orders(spark, small)
-    for part in orders.randomSplit([1, 1], 3):
+    for part in orders.randomSplit([1.0, 1.0], 3):
         part.write.mode("append").parquet(f"{work}/orders")
         jobs.copy_stream(stream_table(spark, f"{work}/orders", orders.schema), "copied_orders_test", f"{work}/table")
     assert spark_rows(spark.table("copied_orders_test")) == spark_rows(orders)
