@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,13 +18,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.texts import prepare_workers, read_table
+from vigil.llm.texts import prepare_workers, read_table, releasing
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of pieces and ids that a worker remembers before it starts afresh; each entry takes
 # ENTRY_BYTES besides its characters and ids.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 32 << 20
 ENTRY_BYTES = 200
 # Characters of text that are cut into pieces at a time.
 BLOCK_CHARS = 1 << 20
@@ -54,12 +54,17 @@ class ByteDecoder:
     """The bytes of every token of one vocabulary."""
 
     def __init__(self, tokenizer_json: str):
+        self.tokenizer_json = tokenizer_json
+
+    @cached_property
+    def token_bytes(self) -> list[bytes]:
         byte_of = byte_characters()
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self.token_bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
+        vocabulary = json.loads(self.tokenizer_json)["model"]["vocab"]
+        found = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             if all(c in byte_of for c in token):
-                self.token_bytes[i] = bytes(byte_of[c] for c in token)
+                found[i] = bytes(byte_of[c] for c in token)
+        return found
 
     def decode(self, packed: bytes | None) -> bytes:
         """The bytes that packed ids stand for; characters split between tokens are whole again."""
@@ -162,6 +167,7 @@ def encode_column(text: Column, tokenizer_json: str) -> Column:
     """
 
     @F.pandas_udf("binary")
+    @releasing
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = shared_codec(tokenizer_json)
         for texts in batches:
@@ -174,6 +180,7 @@ def decode_column(packed: Column, tokenizer_json: str) -> Column:
     """The exact bytes that a column of packed ids stands for (null gives no bytes)."""
 
     @F.pandas_udf("binary")
+    @releasing
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = shared_decoder(tokenizer_json)
         for ids in batches:
@@ -186,6 +193,7 @@ def offsets_column(packed: Column, tokenizer_json: str) -> Column:
     """For each packed id, the index of the character in which its token starts."""
 
     @F.pandas_udf("array<int>")
+    @releasing
     def offsets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = shared_decoder(tokenizer_json)
         for ids in batches:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.texts import byte_ngrams, id_remainder, prepare_workers, read_table, utf8
+from vigil.llm.texts import byte_ngrams, id_remainder, prepare_workers, read_table, releasing, utf8
 
 NGRAM_BYTES = 3
 BUCKET_BITS = 16
@@ -147,6 +147,7 @@ def language_column(text: Column, model: LanguageMixture) -> Column:
     """
 
     @F.pandas_udf("lang_pred string, score double, shares map<string,double>")
+    @releasing
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(map(model.infer, texts), columns=["lang_pred", "score", "shares"])

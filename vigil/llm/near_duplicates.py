@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from vigil.llm.texts import mix, prepare_workers, read_table, shingle_hashes
+from vigil.llm.texts import mix, prepare_workers, read_table, releasing, shingle_hashes
 from vigil.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -100,6 +100,7 @@ def sketch(text: str | None) -> tuple[int, int, list[int]]:
 
 def sketch_column(text: Column) -> Column:
     @F.pandas_udf("node long, shingles int, bands array<long>")
+    @releasing
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(map(sketch, texts), columns=["node", "shingles", "bands"])
@@ -119,6 +120,7 @@ def parity(shingles: np.ndarray) -> list[int]:
 
 def shingle_set_column(text: Column) -> Column:
     @F.pandas_udf("node long, content array<long>, parity array<long>")
+    @releasing
     def contents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [np.unique(shingle_hashes(text, SHINGLE_WORDS)) for text in texts]

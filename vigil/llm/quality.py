@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.texts import byte_ngrams, id_remainder, prepare_workers, read_table, utf8, word_hashes
+from vigil.llm.texts import byte_ngrams, id_remainder, prepare_workers, read_table, releasing, utf8, word_hashes
 from vigil.session import cut_lineage
 
 BUCKET_BITS = 16
@@ -118,6 +118,7 @@ def quality_column(text: Column, evidence: np.ndarray) -> Column:
     """Probability of label 1 for a text column; null and empty texts score the bias alone."""
 
     @F.pandas_udf("double")
+    @releasing
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             scores = []

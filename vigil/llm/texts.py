@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -31,6 +34,22 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def releasing(function: Callable) -> Callable:
+    """A worker function over batches that gives freed memory back when its task ends.
+
+    Workers stay for the next task, and two of them share an executor's memory with its JVM.
+    """
+    @wraps(function)
+    def run(*batches):
+        yield from function(*batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this call, and only it needs it.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
