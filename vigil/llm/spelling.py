@@ -13,8 +13,6 @@ where its neighbours must be, and no task holds the whole vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
