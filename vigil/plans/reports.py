@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.keys import DAY_MS, EVENT_TIME_FLOOR, HOUR_MS, MINUTE_MS, arrival_ms, epoch_ms, floor_to, ms_to_ts
 from vigil.operators import excess
-from vigil.operators.blocked import BUCKET, OWNER, with_halo
+from vigil.operators.blocked import BUCKET, with_halo
 from vigil.operators.records import distinct_records, with_event_time
 from vigil.operators.windows import WIN, window_counts
 from vigil.plans.missing_test import AS_OF, TIMEOUT_MS, installation_records
