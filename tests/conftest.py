@@ -56,6 +56,20 @@ def duck(folder: str):
     return con
 
 
+def write_events(spark, folder, rows):
+    """Write made-up panel events of key, partition, offset, arrival and, if given, event time (ms)."""
+    from pyspark.sql import functions as F
+    from vigil.schemas import PANEL_EVENTS_TABLE
+
+    given = "key string, partition int, offset bigint, timestamp timestamp, panelEvent struct<sdKey: struct<idCountry: string, " \
+            "idInstallation: bigint, timestampEvent: bigint>>"
+    rows = [(*row[:4], {"sdKey": {"idCountry": row[0], "idInstallation": 1, "timestampEvent": row[4]}} if row[4:] else None) for row in rows]
+    payload = F.from_json(F.to_json("panelEvent"), PANEL_EVENTS_TABLE["panelEvent"].dataType)
+    events = spark.createDataFrame(rows, given).withColumn("panelEvent", payload)
+    columns = [(F.col(f.name) if f.name in events.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in PANEL_EVENTS_TABLE.fields]
+    events.select(*columns).write.parquet(f"{folder}/panel_events.parquet")
+
+
 def norm(value):
     """Comparable form of a collected value (Spark or DuckDB)."""
     if hasattr(value, "asDict"):

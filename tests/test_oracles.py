@@ -62,6 +62,8 @@ CASES = [
     ("compare_excess_rules", reports.compare_excess_rules, reports.COMPARE_EXCESS_RULES_SQL),
     ("escalated_installations_daily", reports.escalated_installations_daily, reports.ESCALATED_INSTALLATIONS_DAILY_SQL),
     ("deduplicated_events", history.deduplicated_events, history.CLEAN_EVENTS_SQL),
+    ("alert_incidents", reports.alert_incidents, reports.ALERT_INCIDENTS_SQL),
+    ("unusual_signal_hours", reports.unusual_signal_hours, reports.UNUSUAL_SIGNAL_HOURS_SQL),
     ("write_count_alerts", ingest.write_count_alerts, ingest.COUNT_ALERT_RECORDS_SQL),
 ]
 

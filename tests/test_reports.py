@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_dir, spark_rows
-from vigil.plans import history, missing_test, reports
+from tests.conftest import assert_same_rows, data_dir, spark_rows, write_events
+from vigil.plans import history, missing_test, reports, signal_excess
 from vigil.sources import read_panel_events
 
 JOBS = [(reports.silent_installations_hourly, reports.SILENT_INSTALLATIONS_HOURLY_SQL), (reports.burst_alert_causes, reports.BURST_ALERT_CAUSES_SQL),
-        (reports.compare_excess_rules, reports.COMPARE_EXCESS_RULES_SQL), (history.deduplicated_events, history.CLEAN_EVENTS_SQL)]
+        (reports.compare_excess_rules, reports.COMPARE_EXCESS_RULES_SQL), (history.deduplicated_events, history.CLEAN_EVENTS_SQL),
+        (reports.alert_incidents, reports.ALERT_INCIDENTS_SQL), (reports.unusual_signal_hours, reports.UNUSUAL_SIGNAL_HOURS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
@@ -53,3 +56,26 @@ def test_history_is_replaced_and_counts_every_record(spark, small):
     assert again.agg(F.sum("copies")).first()[0] == records > len(list(rows.elements()))
     history.replace_table(again.limit(0), "clean_events_test", by="day")
     assert spark.table("clean_events_test").count() == 0
+
+
+def test_unusual_hours_compare_with_the_past_week(spark, tmp_path):
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    hours = {("steady", h): 20 for h in range(200)} | {(key, h): 20 + h % 2 for key in ("above", "equal") for h in range(168)}
+    hours |= {("above", 168): 23, ("equal", 168): 22, ("seldom", 0): 1, ("seldom", 500): 20, ("A", 3): 20, ("a ", 3): 19}
+    rows = [(key, start + dt.timedelta(hours=hour, seconds=i // 2)) for (key, hour), n in hours.items() for i in range(n)]
+    rows = [(key, 0, offset, at) for offset, (key, at) in enumerate(rows)]
+    write_events(spark, tmp_path, rows + rows[:50])
+    found = {(r.key, round((r.hour - start.replace(tzinfo=None)).total_seconds() / 3600)): r
+             for r in reports.unusual_signal_hours(spark, str(tmp_path)).withColumn("hour", F.col("hour").cast("timestamp_ntz")).collect()}
+    assert {hour: r.n for hour, r in found.items()} == {hour: n for hour, n in hours.items() if n >= 20}
+    assert {hour for hour, r in found.items() if r.unusual} == {
+        ("steady", 0), ("above", 0), ("above", 1), ("above", 168), ("equal", 0), ("equal", 1), ("seldom", 500), ("A", 3)}
+    assert (found["steady", 0].usual, found["seldom", 500].usual, found["equal", 168].usual) == (None, 0, 20.5)
+
+
+def test_an_incident_ends_after_more_than_a_day_without_alerts(spark, medium):
+    incidents = reports.alert_incidents(spark, medium).cache()
+    alerts = signal_excess.burst_alerts(spark, medium).where("ts <= '2026-02-16 08:00:00'").count(), missing_test.silence_alerts(spark, medium).count()
+    assert tuple(incidents.agg(F.sum("burst_alerts"), F.sum("silence_alerts")).first()) == alerts
+    before = F.lag("ended").over(Window.partitionBy("key").orderBy("started"))
+    assert incidents.withColumn("before", before).where("started <= before + interval 24 hours").isEmpty()

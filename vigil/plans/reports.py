@@ -1,4 +1,4 @@
-"""Reports for operations: outages, causes of alerts, delivery delays, and how the rules compare."""
+"""Reports for operations: outages, incidents, unusual hours, causes of alerts, delivery delays, and how the rules compare."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.keys import DAY_MS, EVENT_TIME_FLOOR, HOUR_MS, MINUTE_MS, arrival_ms, epoch_ms, floor_to, ms_to_ts
-from vigil.operators import excess
-from vigil.operators.blocked import BUCKET, with_halo
+from vigil.operators import excess, silence
+from vigil.operators.blocked import BUCKET, gap_segments, with_halo
 from vigil.operators.records import distinct_records, with_event_time
 from vigil.operators.windows import WIN, window_counts
-from vigil.plans.missing_test import AS_OF, TIMEOUT_MS, installation_records
-from vigil.plans.result_sql import ARRIVAL_RECORDS, AS_OF_MS, EVENT_RECORDS, ts
+from vigil.plans.missing_test import ARRIVAL_AS_OF, ARRIVAL_SILENCE_ALERTS_SQL, AS_OF, TIMEOUT_MS, installation_records
+from vigil.plans.result_sql import ARRIVAL_AS_OF_MS, ARRIVAL_RECORDS, AS_OF_MS, EVENT_RECORDS, ts
 from vigil.plans.signal_excess import SLIDING_EXCESS_SQL, arrival_records, burst_rule_sql, sliding_alerts
 from vigil.session import cut_lineage
 from vigil.sources import read_panel_events
@@ -122,6 +122,47 @@ def escalated_installations_daily(spark: SparkSession, folder: str) -> DataFrame
     return alerts.groupBy(F.to_date(ms_to_ts("ms")).alias("day"), "key").agg(F.count(F.lit(1)).alias("escalated_alerts"))
 
 
+def alert_incidents(spark: SparkSession, folder: str, as_of=ARRIVAL_AS_OF, pause_ms: int = DAY_MS) -> DataFrame:
+    """Burst and silence alerts of a key that follow each other within a day, as one case:
+    ``key, started, ended, burst_alerts, silence_alerts, open``.
+
+    An incident is open while its next alert may still come, one pause after its last.  Pauses
+    are looked for in slices of a key's time, so a busy key's alerts are spread over many tasks.
+    """
+    records = arrival_records(read_panel_events(spark, folder))
+    limit = F.lit(epoch_ms(as_of))
+    bursts = excess.burst_alerts(records).select("key", "ms", F.lit(False).alias("silent")).where(F.col("ms") <= limit)
+    silences = silence.silence_alerts(records.where(F.col("ms") <= limit), TIMEOUT_MS, as_of)
+    alerts = cut_lineage(bursts.union(silences.select("key", "alert_ms", F.lit(True))), "incident-alerts")
+    cases = gap_segments(alerts, ["key"], "ms", pause_ms, "started", 7 * pause_ms, order=["silent"]).groupBy("key", "started").agg(
+        F.max("ms").alias("ended"), F.count_if(~F.col("silent")).alias("burst_alerts"), F.count_if("silent").alias("silence_alerts"))
+    return cases.select("key", ms_to_ts("started").alias("started"), ms_to_ts("ended").alias("ended"),
+                        "burst_alerts", "silence_alerts", (F.col("ended") + pause_ms > limit).alias("open"))
+
+
+def unusual_signal_hours(spark: SparkSession, folder: str, threshold: int = 20, history_hours: int = 168,
+                         deviations: int = 3) -> DataFrame:
+    """Hours with many signals, against the installation's own past week: ``key, hour, n, usual, unusual``.
+
+    An hour is unusual above its history's mean plus three standard deviations.  Hours without
+    records have no rows; the mean counts them by the length of the history.  Sums and the
+    comparison, multiplied out to have no root or fraction, are exact.
+    """
+    hours = window_counts(arrival_records(read_panel_events(spark, folder)), HOUR_MS)
+    n = F.col("n").cast("decimal(12,0)")
+    by_time = Window.partitionBy("key").orderBy(WIN)
+    past = by_time.rangeBetween(-history_hours * HOUR_MS, -HOUR_MS)
+    known = (F.col(WIN) - F.min(WIN).over(by_time)) / HOUR_MS
+    hours = hours.select("key", WIN, "n", F.least(known, F.lit(history_hours)).cast("decimal(6,0)").alias("length"),
+                         F.coalesce(F.sum(n).over(past), F.lit(0)).cast("decimal(15,0)").alias("total"),
+                         F.coalesce(F.sum(n * n).over(past), F.lit(0)).cast("decimal(28,0)").alias("squares"))
+    above = n * F.col("length") - F.col("total")
+    spread = F.col("squares") * F.col("length") - F.col("total") * F.col("total")
+    unusual = (F.col("length") == 0) | ((above > 0) & (above * above > spread * deviations ** 2))
+    usual = F.when(F.col("length") > 0, F.col("total").cast("double") / F.col("length").cast("double"))
+    return hours.where(F.col("n") >= threshold).select("key", ms_to_ts(WIN).alias("hour"), "n", usual.alias("usual"), unusual.alias("unusual"))
+
+
 # --- Result statements (DuckDB) -------------------------------------------------------
 
 SILENT_INSTALLATIONS_HOURLY_SQL = f"""WITH {EVENT_RECORDS},
@@ -169,3 +210,31 @@ FROM reports GROUP BY ALL"""
 
 ESCALATED_INSTALLATIONS_DAILY_SQL = f"""SELECT ts::DATE AS day, key, count(*) AS escalated_alerts
 FROM ({SLIDING_EXCESS_SQL}) WHERE escalated GROUP BY ALL"""
+
+ALERT_INCIDENTS_SQL = f"""WITH alerts AS (
+  SELECT key, {ts('ms')} AS ts, 1 AS burst FROM ({burst_rule_sql(ARRIVAL_RECORDS.strip(), 3_600_000, 20)})
+  UNION ALL SELECT key, ts, 0 FROM ({ARRIVAL_SILENCE_ALERTS_SQL})
+),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY key ORDER BY ts, burst) > INTERVAL 24 HOUR, true) AS opens
+  FROM alerts WHERE ts <= {ts(str(ARRIVAL_AS_OF_MS))}
+),
+cases AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY key ORDER BY ts, burst ROWS UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT key, min(ts) AS started, max(ts) AS ended, sum(burst) AS burst_alerts, sum(1 - burst) AS silence_alerts,
+       max(ts) + INTERVAL 24 HOUR > {ts(str(ARRIVAL_AS_OF_MS))} AS open
+FROM cases GROUP BY key, incident"""
+
+UNUSUAL_SIGNAL_HOURS_SQL = f"""WITH {ARRIVAL_RECORDS},
+counts AS (SELECT key, ms // 3600000 AS h, count(*)::HUGEINT AS n FROM rec GROUP BY ALL),
+spans AS (SELECT key, min(h) AS first_h, max(h) AS last_h FROM counts GROUP BY key),
+every_hour AS (
+  SELECT s.key, s.h, coalesce(n, 0) AS n FROM (SELECT key, unnest(generate_series(first_h, last_h)) AS h FROM spans) s
+  LEFT JOIN counts c ON c.key = s.key AND c.h = s.h
+),
+judged AS (
+  SELECT *, count(*) OVER past AS length, sum(n) OVER past AS total, sum(n * n) OVER past AS squares FROM every_hour
+  WINDOW past AS (PARTITION BY key ORDER BY h ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)
+)
+SELECT key, {ts('h * 3600000')} AS hour, n, total / length AS usual,
+       length = 0 OR (n * length > total AND (n * length - total) * (n * length - total) > 9 * (squares * length - total * total)) AS unusual
+FROM judged WHERE n >= 20"""
