@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vigil.functions.rules import SlidingBurst
+from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 from vigil.operators import excess, lateness, silence, windows
 from vigil.operators.blocked import gap_segments, next_value, running_max_by_block
 
@@ -49,6 +49,22 @@ def test_burst_alerts_do_not_depend_on_the_blocks(spark):
         assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_repeats_of_a_busy_key_do_not_depend_on_the_blocks(spark):
+    draw = random.Random(5)
+    rows, escalated, first = [], [], []
+    for key, count in (("BUSY", 3000), ("A", 40), ("B", 1)):
+        rule, cooldown = RepeatEscalation(50, 2), Cooldown(50)
+        for offset, ms in enumerate(sorted(draw.randrange(4000) for _ in range(count))):
+            rows.append((key, ms, 0, offset))
+            escalated.append((*rows[-1], rule.push(ms)))
+            first.append((*rows[-1], cooldown.push(ms)))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    for bucket in (50, 170, 5000):
+        assert sorted(map(tuple, excess.escalate_repeats(frame, 50, 2, bucket).collect())) == sorted(escalated)
+        assert sorted(map(tuple, excess.tag_first_repeat(frame, 50, bucket).collect())) == sorted(first)
+    assert excess.escalate_repeats(frame.limit(0), 50).count() == excess.tag_first_repeat(frame.limit(0), 50).count() == 0
+
+
 def test_window_threshold_one_alert_per_window(spark):
     cases = [(list(range(7)), 3, [2]), ([8, 9, 10, 11], 3, []), ([4, 4, 4], 3, [4]),
              ([0, 1, 2], 1, [0, 1, 2])]

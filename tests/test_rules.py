@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 from vigil.operators.burst_blocks import burst_block
+from vigil.operators.repeat_blocks import NEVER, cooldown_after, cooldown_table, escalations, first_alerts
 
 
 def burst_times(times, window, n):
@@ -125,3 +127,31 @@ def test_cooldown_matches_model(times, cooldown):
         if first:
             until = a + cooldown
     assert first_flags(times, cooldown) == want
+
+
+@settings(max_examples=300, deadline=None)
+@given(sorted_times, st.integers(1, 50), st.integers(1, 4), st.integers(1, 20))
+def test_escalation_in_blocks_matches_the_sequential_rule(times, window, m, size):
+    distinct = sorted(set(times))
+    flags, state = [], 0
+    for start in range(0, len(distinct), size):
+        block = distinct[start:start + size]
+        held = np.array([sum(t - window <= x <= t for x in distinct) for t in block])
+        copies = np.array([times.count(t) for t in block])
+        first, further, state = escalations(np.flatnonzero(held > m).tolist(), held >= m, copies > 1, m, state)
+        for a, b, n in zip(first, further, copies):
+            flags += [a] + [b] * (n - 1)
+    assert flags == escalation_flags(times, window, m)
+
+
+@settings(max_examples=300, deadline=None)
+@given(sorted_times, st.integers(1, 40), st.integers(0, 60))
+def test_cooldown_in_blocks_matches_the_sequential_rule(times, cooldown, longer):
+    size = cooldown + longer
+    found, until = [], NEVER
+    for block in sorted({t // size for t in times}):
+        ms = np.array([t for t in times if t // size == block])
+        found += first_alerts(ms, cooldown, until)
+        until = cooldown_after(*cooldown_table(ms, cooldown, block * size + cooldown), until)
+        assert until == found[-1] + cooldown
+    assert found == [t for t, first in zip(times, first_flags(times, cooldown)) if first]

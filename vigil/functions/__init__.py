@@ -1,2 +1,2 @@
 """Column expressions (keys, times, message formats, Avro encoding) and the pure
-sequential alert rules shared by the batch scans and the stateful stream operators."""
+sequential alert rules of the stateful stream operators."""

@@ -1,10 +1,9 @@
 """The sequential alert rules, as small pure state machines.
 
 Each rule consumes one key's events in order and keeps bounded state.  The same
-classes drive the batch ordered scans (:mod:`vigil.operators.sequential`) and the
-stateful stream processors (:mod:`vigil.streaming`), so both paths share one
-definition of every rule.  State is exported and restored as plain lists so the
-stream processors can keep it in Spark's state store.
+classes drive the stateful stream processors (:mod:`vigil.streaming`); the batch jobs
+run the same rules on blocks of time and are tested against these classes.  State is
+exported and restored as plain lists, which Spark's state store keeps.
 """
 
 from __future__ import annotations

@@ -17,15 +17,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.keys import DAY_MS, HOUR_MS
-from vigil.functions.rules import Cooldown, RepeatEscalation
-from vigil.operators.blocked import BUCKET, OWNER, gap_segments, with_halo
+from vigil.operators.blocked import BUCKET, OWNER, with_halo
 from vigil.operators.burst_blocks import block_alerts
 from vigil.operators.records import distinct_records
-from vigil.operators.sequential import rule_scan
+from vigil.operators.repeat_blocks import cooldown_starts, escalated_times
 from vigil.session import cut_lineage
 
 TIEBREAK = ("partition", "offset")
@@ -55,25 +54,34 @@ def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None
     return h.withColumn("n", n).filter(F.col(OWNER)).drop("_new", BUCKET, OWNER)
 
 
-def burst_times(records: DataFrame, window_ms: int, thresholds: Sequence[int],
-                bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
-    """Distinct times that the burst rule can use: those within ``window_ms`` before some
-    time whose window holds the smallest of ``thresholds`` (2 or more) distinct times.
+def reached_times(records: DataFrame, window_ms: int, thresholds: Sequence[int], bucket: int,
+                  after_ms: int, tiebreak=TIEBREAK) -> DataFrame:
+    """Distinct times of each key and bucket, with halo copies from the window before it and ``after_ms`` after it.
 
-    ``key, block, ms``, the ``first`` record, whether there are more (``repeated``), and
-    ``n``, the largest threshold that the window ending there reaches.  The window is
+    ``first`` is the first record of a time, ``repeated`` whether there are more, and ``n`` the
+    largest of ``thresholds`` that the window ending there reaches (0 for none).  The window is
     judged by the time so many places before, as counting it anew for each row would take
     as long as the window is full.
     """
-    bucket = _bucket_for(window_ms, bucket_ms)
-    h = with_halo(records, "ms", bucket, before_ms=window_ms, after_ms=window_ms)
+    h = with_halo(records, "ms", bucket, before_ms=window_ms, after_ms=after_ms)
     h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
     times = h.groupBy("key", BUCKET, "ms").agg(
         F.min(F.struct(*tiebreak)).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"), F.max(OWNER).alias(OWNER))
-    w = Window.partitionBy("key", BUCKET)
-    reached = [F.when(F.col("ms") - F.lag("ms", n - 1).over(w.orderBy("ms")) <= window_ms, n) for n in thresholds]
-    times = times.withColumn("n", F.greatest(F.lit(0), *reached))
-    later = w.orderBy(F.desc("ms")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("key", BUCKET).orderBy("ms")
+    reached = [F.when(F.col("ms") - F.lag("ms", n - 1).over(w) <= window_ms, n) for n in thresholds]
+    return times.withColumn("n", F.greatest(F.lit(0), *reached))
+
+
+def burst_times(records: DataFrame, window_ms: int, thresholds: Sequence[int],
+                bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
+    """Distinct times that the burst rule can use: those within ``window_ms`` before some
+    time whose window holds the smallest of ``thresholds`` (2 or more) distinct times.
+
+    ``key, block, ms``, ``first``, ``repeated`` and ``n`` as in :func:`reached_times`.
+    """
+    times = reached_times(records, window_ms, thresholds, _bucket_for(window_ms, bucket_ms), window_ms, tiebreak)
+    later = Window.partitionBy("key", BUCKET).orderBy(F.desc("ms")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     times = times.withColumn("_next", F.min(F.when(F.col("n") > 0, F.col("ms"))).over(later))
     return times.where(F.col(OWNER) & (F.col("_next") <= F.col("ms") + window_ms)).drop("_next", OWNER).withColumnRenamed(
         BUCKET, "block")
@@ -109,31 +117,44 @@ def burst_alerts_sweep(records: DataFrame, window_ms: int, thresholds: Sequence[
     return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
 
 
+def _is_first(tiebreak: Sequence[str]) -> Column:
+    """Whether a record is the first of its key and time."""
+    return F.row_number().over(Window.partitionBy("key", "ms").orderBy(*tiebreak)) == 1
+
+
 def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold: int = 2,
                      bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Add ``escalated`` to each alert: at least the ``threshold``-th distinct alert time
     of its key within ``[ms - window, ms]``, the window emptied only above the threshold.
 
-    Alerts further than ``window`` apart cannot influence each other, so segments cut
-    at such gaps are scanned independently.
+    Keys are not null and ``tiebreak`` is unique.  A key's history is judged in blocks of
+    ``bucket_ms`` (4 windows by default) in parallel.
     """
     alerts = cut_lineage(alerts, "alerts")
-    segs = gap_segments(alerts, ["key"], "ms", window_ms, "_seg",
-                        _bucket_for(window_ms, bucket_ms), order=tiebreak)
-    return rule_scan(segs, ["key", "_seg"], ("ms", *tiebreak), "ms",
-                     lambda: [RepeatEscalation(window_ms, threshold)],
-                     mode="flag", flag="escalated").drop("_seg")
+    times = reached_times(alerts.select("key", "ms", *tiebreak), window_ms, [threshold, threshold + 1],
+                          _bucket_for(window_ms, bucket_ms), 0, tiebreak)
+    times = times.where(OWNER).select("key", F.col(BUCKET).alias("block"), "ms", "repeated", "n")
+    flags = escalated_times(cut_lineage(times, "alert-times"), threshold)
+    return (alerts.join(flags, ["key", "ms"])
+            .withColumn("escalated", F.when(_is_first(tiebreak), F.col("first")).otherwise(F.col("further")))
+            .select(*alerts.columns, "escalated"))
 
 
 def tag_first_repeat(alerts: DataFrame, cooldown_ms: int = DAY_MS,
                      bucket_ms: int | None = None) -> DataFrame:
     """Add ``is_first``: no cooldown of the key was running; a first alert opens one
-    over ``[ms, ms + cooldown)`` that later alerts do not extend."""
+    over ``[ms, ms + cooldown)`` that later alerts do not extend.
+
+    Keys are not null.  A key's history is judged in blocks of ``bucket_ms`` (8 cooldowns by
+    default) in parallel.
+    """
+    bucket = _bucket_for(cooldown_ms, bucket_ms or 8 * cooldown_ms)
     alerts = cut_lineage(alerts, "alerts")
-    segs = gap_segments(alerts, ["key"], "ms", cooldown_ms, "_seg",
-                        _bucket_for(cooldown_ms, bucket_ms), order=("partition", "offset"))
-    return rule_scan(segs, ["key", "_seg"], ORDER, "ms", lambda: [Cooldown(cooldown_ms)],
-                     mode="flag", flag="is_first").drop("_seg")
+    times = alerts.select("key", F.floor(F.col("ms") / bucket).alias("block"), "ms").distinct()
+    starts = cooldown_starts(times, cooldown_ms, bucket).withColumn("_opens", F.lit(True))
+    return (alerts.join(starts, ["key", "ms"], "left")
+            .withColumn("is_first", F.col("_opens").isNotNull() & _is_first(TIEBREAK))
+            .select(*alerts.columns, "is_first"))
 
 
 def window_threshold_alerts(records: DataFrame, size_ms: int = HOUR_MS,
