@@ -89,8 +89,7 @@ def states_before(times: DataFrame, thresholds: Sequence[int]) -> DataFrame:
 
     blocks = in_blocks(times.select("key", "block", "ms", "repeated", "n")).mapInPandas(
         tables, "key string, block long, after array<array<int>>")
-    partitions = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(partitions, "key").sortWithinPartitions("key", "block").mapInPandas(
+    return blocks.repartition("key").sortWithinPartitions("key", "block").mapInPandas(
         chain, "key string, block long, before array<int>")
 
 

@@ -160,8 +160,7 @@ def cooldown_starts(times: DataFrame, cooldown_ms: int, block_ms: int) -> DataFr
                     for ms in first_alerts(times_of(parts), cooldown_ms, int(parts[0]["before"].iloc[0]))]
             yield pd.DataFrame(rows, columns=["key", "ms"])
 
-    partitions = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     summaries = in_blocks(times).mapInPandas(tables, "key string, block long, ends array<long>, after array<long>")
-    before = cut_lineage(summaries.repartition(partitions, "key").sortWithinPartitions("key", "block").mapInPandas(
+    before = cut_lineage(summaries.repartition("key").sortWithinPartitions("key", "block").mapInPandas(
         chain, "key string, block long, before long"), "cooldown-states")
     return in_blocks(times.join(before, ["key", "block"])).mapInPandas(starts, "key string, ms long")

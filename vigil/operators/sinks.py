@@ -2,12 +2,17 @@
 
 A sink is a small dict: ``{"format": "kafka", "topic": ..., **kafka_options}`` or
 ``{"format": "parquet", "path": ...}`` (any file format works).  Records are
-``key binary, value binary`` (plus any extra columns a folder sink keeps).
+``key binary, value binary`` (plus any extra columns a folder sink keeps).  A topic cannot
+be asked what it holds, so a folder lists the ids of the alerts sent to it: ``sent`` in the
+sink, or one in the shared working folder for each job and topic.
 """
 
 from __future__ import annotations
 
+import json
+import os
 from functools import reduce
+from hashlib import sha256
 from operator import and_
 
 from pyspark import StorageLevel
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.formats import long_bytes_be, parse_count, utf8_bytes
-from vigil.session import cut_lineage, new_work_dir
+from vigil.session import cut_lineage, new_work_dir, work_root
 
 
 def text_records(df: DataFrame, key: str | None = "key", value: str = "value", *keep: str) -> DataFrame:
@@ -33,8 +38,8 @@ def write_records(df: DataFrame, sink: dict, mode: str = "append") -> None:
     """Write a batch of records to a topic or folder sink."""
     opts = dict(sink)
     fmt = opts.pop("format", "parquet")
-    if fmt == "kafka":
-        df.select("key", "value").write.format("kafka").options(**opts).save()
+    if "path" not in opts:
+        df.select("key", "value").write.mode("append").format(fmt).options(**opts).save()
         return
     path = opts.pop("path")
     df.write.mode(mode).format(fmt).options(**opts).save(path)
@@ -44,8 +49,8 @@ def publish(alerts: DataFrame, records, sink: dict | None, name: str) -> DataFra
     """Compute ``alerts`` once, write ``records(alerts)`` to ``sink`` and return the alerts.
 
     Without ``sink`` the records go to a new folder of the job.  ``records`` keeps the column
-    ``alert_id``, a digest of the job's name and the whole alert.  A folder gets only alerts
-    that it does not hold yet, so a job can be repeated, also on more events; a topic gets all.
+    ``alert_id``, a digest of the job's name and the whole alert.  A sink gets only alerts
+    that it did not get before, so a job can be repeated, also on more events.
     """
     spark = alerts.sparkSession
     alerts = cut_lineage(alerts, name)
@@ -55,17 +60,35 @@ def publish(alerts: DataFrame, records, sink: dict | None, name: str) -> DataFra
     if "path" in sink:
         append_new(rows, sink, ["alert_id"])
     else:
-        write_records(rows, sink)
+        send_new(rows, sink, name)
     return alerts
 
 
+def send_new(rows: DataFrame, sink: dict, name: str) -> None:
+    """Send those rows to a topic whose ``alert_id`` is not listed as sent, then list them.
+
+    A run that is stopped between the two sends its new rows again when it is repeated.
+    """
+    topic = {option: value for option, value in sink.items() if option != "sent"}
+    own = sha256(json.dumps([name, topic.get("topic"), topic.get("kafka.bootstrap.servers")]).encode()).hexdigest()
+    sent = {"path": sink.get("sent") or os.path.join(work_root(rows.sparkSession), "sent-alerts", own)}
+    rows = cut_lineage(not_held(rows, sent, ["alert_id"], rows.select("alert_id").schema), "new-alerts")
+    write_records(rows, topic)
+    write_records(rows.select("alert_id"), sent)
+
+
+def not_held(rows: DataFrame, sink: dict, keys: list[str], schema=None) -> DataFrame:
+    """Those rows whose ``keys`` a folder sink does not hold; its ``schema`` is that of the rows by default."""
+    spark = rows.sparkSession
+    if not exists(spark, sink["path"]):
+        return rows
+    held = read_back(spark, sink, schema or rows.schema).select(*(F.col(k).alias(f"held_{k}") for k in keys))
+    return rows.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys)), "left_anti")
+
+
 def append_new(rows: DataFrame, sink: dict, keys: list[str]) -> None:
     """Write those rows to a folder sink whose ``keys`` it does not hold yet."""
-    spark = rows.sparkSession
-    if exists(spark, sink["path"]):
-        held = read_back(spark, sink, rows.schema).select(*(F.col(k).alias(f"held_{k}") for k in keys))
-        rows = rows.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys)), "left_anti")
-    write_records(rows, sink)
+    write_records(not_held(rows, sink, keys), sink)
 
 
 def replace_table(rows: DataFrame, name: str, by: str) -> None:
