@@ -44,6 +44,20 @@ def test_window_counts_equal_batch_counts(spark, small, split):
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
+@pytest.mark.parametrize("split", SPLITS)
+def test_arrival_counts_equal_batch_counts_and_leave_no_state(spark, small, split):
+    events = read_panel_events(spark, small)
+    stream = split_events(spark, events, split, epoch_ms(ARRIVAL_AS_OF) + 2 * HOUR_MS)
+    work = tempfile.mkdtemp(prefix="vigil-counts-")
+    out = jobs.run_by_slowest_partition(jobs.build_arrival_counts(stream, list(range(12)), HOUR_MS), "split-arrival-counts",
+                                        checkpoint=f"{work}/checkpoint")
+    got = read_appended(spark, out).groupBy("key", "window_start_ms").agg(F.max("n").alias("n"))
+    want = window_counts(arrival_records(events), HOUR_MS)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    state = spark.read.format("statestore").option("stateVarName", "state").load(f"{work}/checkpoint")
+    assert state.count() == 0
+
+
 @pytest.mark.parametrize("split", SPLITS)
 def test_ingest_keeps_each_record_once(spark, small, split):
     records = read_panel_records(spark, small)
@@ -167,10 +181,11 @@ def test_held_rules_equal_batch(spark, small, split):
 
 
 def test_streams_go_on_from_their_checkpoint(spark, small):
-    from vigil.plans import missing_test, signal_excess
+    from vigil.plans import counts, missing_test, signal_excess
 
     pairs = [(jobs.escalate_repeats_stream, signal_excess.escalate_repeats), (jobs.tag_first_repeat_stream, signal_excess.tag_first_repeat),
-             (jobs.last_seen_stream, missing_test.last_seen), (jobs.silence_alerts_stream, missing_test.silence_alerts)]
+             (jobs.last_seen_stream, missing_test.last_seen), (jobs.silence_alerts_stream, missing_test.silence_alerts),
+             (jobs.tumbling_count_stream, counts.tumbling_count), (jobs.hopping_count_stream, counts.hopping_count)]
     for stream, batch in pairs:
         work = tempfile.mkdtemp(prefix="vigil-again-")
         place = {"out": f"{work}/out", "checkpoint": f"{work}/checkpoint"}

@@ -154,6 +154,9 @@ def signal_excess_tumbling_stream(spark: SparkSession, folder: str, **place) ->
     return r.select("key", *_hour(), ms_to_ts("ms").alias("ts"), "is_first", "message")
 
 
+WINDOW_COUNTS_OUT = "key string, window_start_ms bigint, n bigint"
+
+
 def build_window_counts(records: DataFrame, size_ms: int, advance_ms: int | None = None) -> DataFrame:
     """Growing counts ``key, window_start_ms, n`` of canonical records per key and window.
 
@@ -161,13 +164,22 @@ def build_window_counts(records: DataFrame, size_ms: int, advance_ms: int | None
     partitions arrive; each micro-batch emits the windows that it touched.
     """
     windows = assign_windows(records, size_ms, advance_ms)
-    return stateful(windows, P.WindowCountProcessor(), "key string, window_start_ms bigint, n bigint",
-                by=("key", "window_start_ms"))
+    return stateful(windows, P.WindowCountProcessor(), WINDOW_COUNTS_OUT, by=("key", "window_start_ms"))
+
+
+def build_arrival_counts(stream: DataFrame, partitions: list[int], size_ms: int, advance_ms: int | None = None) -> DataFrame:
+    """Growing counts as in :func:`build_window_counts`, on arrival time.
+
+    A window's state goes once every partition has passed its end.  Run it with
+    :func:`run_by_slowest_partition`.
+    """
+    windows = assign_windows(held_records(stream, partitions), size_ms, advance_ms)
+    return stateful(windows, P.WindowCountProcessor(size_ms), WINDOW_COUNTS_OUT, "EventTime", ("key", "window_start_ms"))
 
 
-def _final_counts(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    """Run a stream of growing counts and keep the last, which is the largest, of each window."""
-    r = read_appended(spark, run(stream, name))
+def _final_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The last, which is the largest, of the growing counts of each window in a sink."""
+    r = read_appended(spark, out)
     return r.groupBy("key", "window_start_ms").agg(F.max("n").alias("n"))
 
 
@@ -175,7 +187,7 @@ def signal_excess_hopping_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Highest multiple of 5 that a key's count reached in any hopping window on event
     time: ``key, peak``."""
     s = _event_time(replay(spark, folder, "panel_events")).select(*RECORD_COLS)
-    counts = _final_counts(spark, build_window_counts(s, 5 * MINUTE_MS, MINUTE_MS), "hopping-stream")
+    counts = _final_counts(spark, run(build_window_counts(s, 5 * MINUTE_MS, MINUTE_MS), "hopping-stream"))
     peak = F.max(F.floor(F.col("n") / 5) * 5).cast("bigint")
     return counts.where("n >= 5").groupBy("key").agg(peak.alias("peak"))
 
@@ -383,14 +395,16 @@ def _windows(counts: DataFrame, size_ms: int) -> DataFrame:
                          ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"), "n")
 
 
-def tumbling_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    s = build_window_counts(_arrival(replay(spark, folder, "panel_events")), HOUR_MS)
-    return _windows(_final_counts(spark, s, "tumbling-count-stream"), HOUR_MS)
+def tumbling_count_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    """Records per key and clock hour of arrival: ``key, window_start, window_end, n``."""
+    s = build_arrival_counts(*held_replay(spark, folder, "panel_events", place), HOUR_MS)
+    return _windows(_final_counts(spark, run_by_slowest_partition(s, "tumbling-count-stream", **place)), HOUR_MS)
 
 
-def hopping_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    s = build_window_counts(_arrival(replay(spark, folder, "panel_events")), 5 * MINUTE_MS, MINUTE_MS)
-    return _windows(_final_counts(spark, s, "hopping-count-stream"), 5 * MINUTE_MS)
+def hopping_count_stream(spark: SparkSession, folder: str, **place) -> DataFrame:
+    """Records per key and 5-minute window, one beginning each minute: ``key, window_start, window_end, n``."""
+    s = build_arrival_counts(*held_replay(spark, folder, "panel_events", place), 5 * MINUTE_MS, MINUTE_MS)
+    return _windows(_final_counts(spark, run_by_slowest_partition(s, "hopping-count-stream", **place)), 5 * MINUTE_MS)
 
 
 def last_seen_stream(spark: SparkSession, folder: str, as_of=EVENT_AS_OF, **place) -> DataFrame:

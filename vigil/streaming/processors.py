@@ -289,16 +289,28 @@ class SilenceProcessor(_OrderedProcessor):
 class WindowCountProcessor(_OrderedProcessor):
     """Records per key and window so far: ``key, window_start_ms, n``.
 
-    Keyed by installation and window, so a busy installation spreads over its windows
-    and no window is forgotten while a partition lags behind the others.
+    Keyed by installation and window, so a busy installation spreads over its windows.
+    With ``size_ms``, a window is forgotten when the watermark has passed its end; Spark then
+    drops records of that time, which can only be re-deliveries if the watermark follows the
+    slowest partition.
     """
 
     fields = "n bigint"
     columns = ["key", "window_start_ms", "n"]
 
+    def __init__(self, size_ms: int | None = None):
+        self.size_ms = size_ms
+
     def handleInputRows(self, key, rows, timerValues):
         self.window_start = key[1]
+        is_new = key[0] is not None and not self.state.exists()
         yield from super().handleInputRows(key, rows, timerValues)
+        if is_new and self.size_ms:
+            self.handle.registerTimer(self.window_start + self.size_ms)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.state.clear()
+        yield from ()
 
     def process(self, key, pdf, fields, timerValues):
         n = (fields[0] if fields else 0) + len(pdf)
