@@ -128,11 +128,11 @@ def escalate_repeats(alerts: DataFrame, window_ms: int = 7 * DAY_MS, threshold:
     of its key within ``[ms - window, ms]``, the window emptied only above the threshold.
 
     Keys are not null and ``tiebreak`` is unique.  A key's history is judged in blocks of
-    ``bucket_ms`` (4 windows by default) in parallel.
+    ``bucket_ms`` (a window by default, and at least that) in parallel.
     """
     alerts = cut_lineage(alerts, "alerts")
     times = reached_times(alerts.select("key", "ms", *tiebreak), window_ms, [threshold, threshold + 1],
-                          _bucket_for(window_ms, bucket_ms), 0, tiebreak)
+                          _bucket_for(window_ms, bucket_ms or window_ms), 0, tiebreak)
     times = times.where(OWNER).select("key", F.col(BUCKET).alias("block"), "ms", "repeated", "n")
     flags = escalated_times(cut_lineage(times, "alert-times"), threshold)
     return (alerts.join(flags, ["key", "ms"])
@@ -145,10 +145,10 @@ def tag_first_repeat(alerts: DataFrame, cooldown_ms: int = DAY_MS,
     """Add ``is_first``: no cooldown of the key was running; a first alert opens one
     over ``[ms, ms + cooldown)`` that later alerts do not extend.
 
-    Keys are not null.  A key's history is judged in blocks of ``bucket_ms`` (8 cooldowns by
-    default) in parallel.
+    Keys are not null.  A key's history is judged in blocks of ``bucket_ms`` (4 cooldowns by
+    default, and at least one) in parallel.
     """
-    bucket = _bucket_for(cooldown_ms, bucket_ms or 8 * cooldown_ms)
+    bucket = _bucket_for(cooldown_ms, bucket_ms)
     alerts = cut_lineage(alerts, "alerts")
     times = alerts.select("key", F.floor(F.col("ms") / bucket).alias("block"), "ms").distinct()
     starts = cooldown_starts(times, cooldown_ms, bucket).withColumn("_opens", F.lit(True))
