@@ -85,3 +85,22 @@ def test_silence_waiting_rows_are_compacted():
     proc = SilenceProcessor(timeout_ms=10)
     rows = [(t, 0, i) for i, t in enumerate([0, 1, 2, 3, 30, 31, 32, 60])]
     assert [r[0] for r in proc._compact(rows)] == [0, 3, 30, 32, 60]
+
+
+def test_replay_slices_have_equal_numbers_of_small_files_in_order(spark, small):
+    events = read_panel_events(spark, small)
+    stage = os.path.join(tempfile.mkdtemp(prefix="vigil-stage-"), "events")
+    files = stage_replay(events, stage, 4, rows_per_file=200)
+    assert files > 1
+    by_age = sorted((p for p in os.listdir(stage) if p.endswith(".parquet")), key=lambda p: os.stat(f"{stage}/{p}").st_mtime_ns)
+    assert len(by_age) == 4 * files
+    latest = None
+    for first in range(0, len(by_age), files):
+        part = spark.read.schema(events.schema).parquet(*(f"{stage}/{p}" for p in by_age[first:first + files]))
+        low, high = part.agg(F.min("timestamp"), F.max("timestamp")).first()
+        assert latest is None or low > latest
+        latest = high
+    staged = spark.read.schema(events.schema).parquet(stage)
+    assert spark_rows(staged.select("partition", "offset")) == spark_rows(events.select("partition", "offset"))
+    largest = staged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 400
