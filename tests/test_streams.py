@@ -104,3 +104,14 @@ def test_replay_slices_have_equal_numbers_of_small_files_in_order(spark, small):
     assert spark_rows(staged.select("partition", "offset")) == spark_rows(events.select("partition", "offset"))
     largest = staged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert largest < 400
+
+
+def test_a_rule_keeps_one_state_row_for_many_keys(spark):
+    rows = spark.range(3000).selectExpr("concat('k', id) as key", "id as ms", "0 as partition", "id as offset")
+    work = tempfile.mkdtemp(prefix="vigil-buckets-")
+    rows.write.parquet(f"{work}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{work}/rows")
+    run(jobs.build_window_counts(stream, DAY_MS), "many-windows", out=f"{work}/out", checkpoint=f"{work}/checkpoint")
+    assert read_appended(spark, f"{work}/out").agg(F.count("key"), F.sum("n")).first() == (3000, 3000)
+    state = spark.read.format("statestore").option("stateVarName", "state").load(f"{work}/checkpoint")
+    assert 0 < state.count() <= jobs.WINDOW_BUCKETS

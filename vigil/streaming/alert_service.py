@@ -107,7 +107,7 @@ def build_alert_service(records: DataFrame, topics: list[str], partitions: list[
         "silence": P.SilenceProcessor(timeout_ms, epoch_ms(as_of) if as_of else None, ALERT_FIELDS, lateness_ms),
         "undecodable": P.DeadLetterProcessor(),
     }
-    found = stateful(rows, P.RulesProcessor(rules, _COLUMNS), _OUTPUT, "EventTime", by=("rule", "key"))
+    found = stateful(rows, P.RulesProcessor(rules, _COLUMNS), _OUTPUT, "EventTime", by=("rule", "bucket"))
     silence = F.col("rule") == "silence"
     alerts = codec.encode_alerts(found.withColumn("alert", F.when(silence, alert_record())), out="encoded")
     topic = F.when(silence, SILENCE_TOPIC).when(F.col("rule") == "burst", EXCESS_TOPIC).otherwise(DEAD_LETTER_TOPIC)

@@ -1,87 +1,120 @@
 """Stateful processors for the alert rules.
 
-Each processor is keyed by installation.  Within a micro-batch a key's rows are
-sorted by ``(ms, partition, offset)``; across micro-batches the topic delivers each
-partition in offset order, so a row whose offset is not above the greatest one of an
-earlier batch for its partition is a re-delivery, and so is a second copy of the same
-``(partition, offset)`` within a batch.  Event-time processors additionally hold rows
-in state until the watermark passes them.
-
-All of a key's state -- the last offset per partition and the rule's bounded state
-from :mod:`vigil.functions.rules` -- lives in one value-state row, so a key costs one
-state read and one write per micro-batch.
+Each rule goes by installation key.  Within a micro-batch a key's rows are sorted by
+``(ms, partition, offset)``; across micro-batches the topic delivers each partition in
+offset order, so a row whose offset is not above the greatest one of an earlier batch for
+its partition is a re-delivery, and so is a second copy of the same ``(partition, offset)``
+within a batch.  Event-time processors additionally hold rows in state until the watermark
+passes them.
+
+Spark groups the rows by bucket, a hash of the key, and the state of a bucket -- per key the
+last offset of each partition and the rule's bounded state from :mod:`vigil.functions.rules`
+-- is one value-state row.  So state is read and written once per bucket and micro-batch,
+however many installations there are.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 
-SEEN = "seen_p array<int>, seen_o array<bigint>"
+SEEN = "key string, seen_p array<int>, seen_o array<bigint>"
+IN_ORDER = itemgetter(0, 1, 2)
 
 
 class _OrderedProcessor(StatefulProcessor):
     """Base: ordered, de-duplicated delivery of each key's rows to :meth:`process`.
 
-    Subclasses declare ``fields`` (DDL of their own state columns) and implement
-    ``process(key, rows, fields, timerValues) -> (output frame or None, fields)``,
-    where ``fields`` is the tuple of their state columns (``None`` for a new key).
+    Subclasses declare ``fields`` (DDL of their own state columns per key) and implement
+    ``process(key, rows, fields, now) -> (output rows, fields)``.  ``rows`` are tuples of the
+    columns ``inputs``, ``fields`` is the tuple of the key's state columns (``None`` for a new
+    key) and ``now`` the watermark.
     """
 
     fields = ""
+    inputs = ("ms", "partition", "offset")
     columns: list[str] = []
     state_name = "state"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         ddl = SEEN + (", " + self.fields if self.fields else "")
-        self.state = handle.getValueState(self.state_name, ddl)
+        self.state = handle.getValueState(self.state_name, f"timer bigint, keys array<struct<{ddl}>>")
 
-    def load(self):
+    def load(self) -> tuple[int | None, dict]:
+        """The bucket's timer, and of each key the last offset per partition and the state columns."""
         if not self.state.exists():
-            return {}, None
-        row = self.state.get()
-        seen = dict(zip(row[0] or [], row[1] or []))
-        return seen, tuple(row[2:])
+            return None, {}
+        timer, keys = self.state.get()
+        return timer, {row[0]: (dict(zip(row[1], row[2])), tuple(row[3:])) for row in keys}
+
+    def save(self, before: int | None, keys: dict) -> None:
+        """Keep the state, with one timer for the key that is the first to need a call without rows."""
+        wakes = (self.wake(fields) for _, fields in keys.values() if fields)
+        timer = min((wake for wake in wakes if wake is not None), default=None)
+        if timer != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            if timer is not None:
+                self.handle.registerTimer(timer)
+        self.state.update((timer, [(key, list(seen), list(seen.values()), *(fields or ()))
+                                   for key, (seen, fields) in keys.items()]))
+
+    def advance(self, rows: dict, now: int):
+        """Hand each key its new rows, and call the keys that are due."""
+        timer, keys = self.load()
+        due = []
+        if timer is not None and timer <= now:
+            wakes = ((key, self.wake(fields)) for key, (_, fields) in keys.items() if key not in rows)
+            due = [key for key, wake in wakes if wake is not None and wake <= now]
+        out = []
+        for key in [*rows, *due]:
+            seen, fields = keys.get(key, ({}, None))
+            found, fields = self.process(key, self.unseen(rows.get(key, []), seen), fields, now)
+            keys[key] = seen, fields
+            out += found
+        self.save(timer, keys)
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
 
-    def save(self, seen: dict, fields) -> None:
-        self.state.update((list(seen.keys()), list(seen.values()), *(fields or ())))
+    def unseen(self, rows: list, seen: dict) -> list:
+        """The rows in order, without re-deliveries; ``seen`` learns their offsets."""
+        done, ids, kept = dict(seen), set(), []
+        for row in sorted(rows, key=IN_ORDER):
+            partition, offset = row[1], row[2]
+            if offset <= done.get(partition, offset - 1) or (partition, offset) in ids:
+                continue
+            ids.add((partition, offset))
+            seen[partition] = max(offset, seen.get(partition, offset))
+            kept.append(row)
+        return kept
 
     def handleInputRows(self, key, rows, timerValues):
-        frames = list(rows)
-        if key[0] is None:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        ms = pdf["ms"].to_numpy()
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        order = np.lexsort((off, part, ms))
-        seen, fields = self.load()
-        done = dict(seen)
-        batch_ids = set()
-        keep = []
-        for i in order:
-            p, o = int(part[i]), int(off[i])
-            last = done.get(p)
-            if (last is not None and o <= last) or (p, o) in batch_ids:
-                continue
-            batch_ids.add((p, o))
-            seen[p] = max(o, seen.get(p, o))
-            keep.append(i)
-        rows_in = pdf.iloc[keep] if keep else pdf.iloc[:0]
-        out, fields = self.process(key[0], rows_in, fields, timerValues)
-        self.save(seen, fields)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+        by_key: dict = {}
+        for frame in rows:
+            frame = frame[frame["key"].notna()]
+            for name, *row in zip(frame["key"].tolist(), *(frame[column].tolist() for column in self.inputs)):
+                by_key.setdefault(name, []).append(tuple(row))
+        if by_key:
+            yield from self.advance(by_key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield from self.advance({}, timerValues.getCurrentWatermarkInMs())
 
-    def process(self, key, pdf: pd.DataFrame, fields, timerValues):
+    def process(self, key, rows: list, fields, now: int):
         raise NotImplementedError
 
+    def wake(self, fields) -> int | None:
+        """The watermark at which a key is due even without rows, if ever."""
+        return None
+
     def expiry(self, fields) -> int | None:
         """When the state columns no longer matter, if ever; :class:`HeldProcessor` then clears them."""
         return None
@@ -103,14 +136,14 @@ class SlidingExcessProcessor(_OrderedProcessor):
         self.repeat_window_ms = repeat_window_ms
         self.repeat_threshold = repeat_threshold
 
-    def process(self, key, pdf, fields, timerValues):
+    def process(self, key, rows, fields, now):
         burst_times, repeat_times = fields or ([], [])
         burst = SlidingBurst(self.window_ms, self.threshold, burst_times or [])
         esc = None
         if self.repeat_window_ms is not None:
             esc = RepeatEscalation(self.repeat_window_ms, self.repeat_threshold, repeat_times or [])
         out = []
-        for ms in pdf["ms"].tolist():
+        for ms, *_ in rows:
             if burst.push(ms):
                 out.append((key, ms, self.threshold, esc.push(ms) if esc else None))
         return out, (burst.state(), esc.state() if esc else [])
@@ -131,11 +164,11 @@ class WindowThresholdProcessor(_OrderedProcessor):
         self.threshold = threshold
         self.cooldown_ms = cooldown_ms
 
-    def process(self, key, pdf, fields, timerValues):
+    def process(self, key, rows, fields, now):
         start, n, until = fields or (None, 0, None)
         tagger = Cooldown(self.cooldown_ms, until) if self.cooldown_ms else None
         out = []
-        for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()):
+        for ms, p, o in rows:
             window = ms - ms % self.size_ms
             start, n = window, n + 1 if window == start else 1
             if n == self.threshold or self.threshold <= 1:
@@ -161,14 +194,13 @@ class DeliveredAlertProcessor(_OrderedProcessor):
         self.window_ms = window_ms
         self.threshold = threshold
 
-    def process(self, key, pdf, fields, timerValues):
+    def process(self, key, rows, fields, now):
         times, until = fields or ([], None)
         if self.rule == "escalate":
             rule = RepeatEscalation(self.window_ms, self.threshold, times or [])
         else:
             rule = Cooldown(self.window_ms, until)
-        out = [(key, p, o, ms, rule.push(ms))
-               for ms, p, o in zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist())]
+        out = [(key, p, o, ms, rule.push(ms)) for ms, p, o in rows]
         if self.rule == "escalate":
             return out, (rule.state(), None)
         return out, ([], rule.until)
@@ -185,9 +217,8 @@ class SilenceProcessor(_OrderedProcessor):
     Rows wait in state until the watermark passes them and are then applied in
     ``(ms, partition, offset)`` order, so records that arrive late -- within the
     watermark delay -- still cancel the alerts they would have prevented.  An alert
-    at ``last + j * timeout`` is final once the watermark reaches it; one event-time
-    timer per key (the earlier of the next alert and the oldest waiting row) drives
-    the output while the key is quiet, up to ``as_of``.
+    at ``last + j * timeout`` is final once the watermark reaches it; a quiet key is due
+    at the earlier of its next alert, up to ``as_of``, and its oldest waiting row.
 
     With ``lateness_ms`` the watermark is taken to run so far ahead of the rows' times, as
     arrival time does of event time.
@@ -200,31 +231,27 @@ class SilenceProcessor(_OrderedProcessor):
         self.lateness_ms = lateness_ms
         self.as_of_ms = as_of_ms
         self.carry = tuple(carry)
+        self.inputs = (*_OrderedProcessor.inputs, *self.carry)
         self.columns = ["key", "alert_ms", "last_ms", *self.carry]
         info = "".join(f", {c} string" for c in self.carry)
         waiting = "".join(f", w_{c} array<string>" for c in self.carry)
-        self.fields = (f"last bigint, next bigint{info}, timer bigint, "
+        self.fields = (f"last bigint, next bigint{info}, "
                        f"w_ms array<bigint>, w_p array<int>, w_o array<bigint>{waiting}")
 
     def _unpack(self, fields):
         k = len(self.carry)
         if not fields:
-            return None, None, (None,) * k, None, []
-        last, pending = fields[0], fields[1]
-        info = tuple(fields[2:2 + k])
-        timer = fields[2 + k]
-        cols = fields[3 + k:]
-        waiting = list(zip(*[c or [] for c in cols])) if cols and cols[0] else []
-        return last, pending, info, timer, waiting
-
-    def _pack(self, last, pending, info, timer, waiting):
-        k = len(self.carry)
-        cols = [list(c) for c in zip(*waiting)] if waiting else [[] for _ in range(3 + k)]
-        return (last, pending, *info, timer, *cols)
+            return None, None, (None,) * k, []
+        return fields[0], fields[1], fields[2:2 + k], list(zip(*fields[2 + k:]))
 
-    def _advance(self, key, fields, new_rows, watermark):
-        last, pending, info, timer, waiting = self._unpack(fields)
-        waiting = self._compact(sorted(waiting + new_rows, key=lambda r: (r[0], r[1], r[2])))
+    def _pack(self, last, pending, info, waiting):
+        cols = [list(c) for c in zip(*waiting)] if waiting else [[] for _ in self.inputs]
+        return (last, pending, *info, *cols)
+
+    def process(self, key, rows, fields, now):
+        watermark = now - self.lateness_ms
+        last, pending, info, waiting = self._unpack(fields)
+        waiting = self._compact(sorted(waiting + rows, key=IN_ORDER))
         cut = 0
         while cut < len(waiting) and waiting[cut][0] <= watermark:
             cut += 1
@@ -247,15 +274,14 @@ class SilenceProcessor(_OrderedProcessor):
         while pending is not None and pending <= limit:
             out.append((key, pending, last, *info))
             pending += self.timeout_ms
-        wake = [t for t in (pending if (self.as_of_ms is None or (pending or 0) <= self.as_of_ms) else None,
-                            waiting[0][0] if waiting else None) if t is not None]
-        new_timer = min(wake) if wake else None
-        if new_timer != timer:
-            if timer is not None:
-                self.handle.deleteTimer(timer + self.lateness_ms)
-            if new_timer is not None:
-                self.handle.registerTimer(new_timer + self.lateness_ms)
-        return out, self._pack(last, pending, info, new_timer, waiting)
+        return out, self._pack(last, pending, info, waiting)
+
+    def wake(self, fields):
+        pending, waiting = fields[1], fields[2 + len(self.carry)]
+        times = waiting[:1]
+        if pending is not None and (self.as_of_ms is None or pending <= self.as_of_ms):
+            times = [*times, pending]
+        return min(times) + self.lateness_ms if times else None
 
     def _compact(self, waiting):
         """Drop waiting rows that cannot start or end an alert: a row whose neighbours
@@ -270,51 +296,74 @@ class SilenceProcessor(_OrderedProcessor):
         kept.append(waiting[-1])
         return kept
 
-    def process(self, key, pdf, fields, timerValues):
-        cols = [pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()]
-        cols += [pdf[c].tolist() for c in self.carry]
-        rows = list(zip(*cols))
-        return self._advance(key, fields, rows, timerValues.getCurrentWatermarkInMs() - self.lateness_ms)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        seen, fields = self.load()
-        if not fields:
-            return
-        out, fields = self._advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs() - self.lateness_ms)
-        self.save(seen, fields)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
-
-
-class WindowCountProcessor(_OrderedProcessor):
+class WindowCountProcessor(StatefulProcessor):
     """Records per key and window so far: ``key, window_start_ms, n``.
 
-    Keyed by installation and window, so a busy installation spreads over its windows.
-    With ``size_ms``, a window is forgotten when the watermark has passed its end; Spark then
-    drops records of that time, which can only be re-deliveries if the watermark follows the
-    slowest partition.
+    Grouped by a hash of key and window, so a busy installation spreads over its windows; the
+    state of a group is one table of its open windows, with the last offset of each partition.
+    With ``size_ms``, a window is forgotten when the watermark has passed its end; records of
+    that time can only be re-deliveries if the watermark follows the slowest partition.
     """
 
-    fields = "n bigint"
     columns = ["key", "window_start_ms", "n"]
 
     def __init__(self, size_ms: int | None = None):
         self.size_ms = size_ms
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("state", "timer bigint, windows binary")
+
     def handleInputRows(self, key, rows, timerValues):
-        self.window_start = key[1]
-        is_new = key[0] is not None and not self.state.exists()
-        yield from super().handleInputRows(key, rows, timerValues)
-        if is_new and self.size_ms:
-            self.handle.registerTimer(self.window_start + self.size_ms)
+        window = self.columns[:2]
+        source = [*window, "partition"]
+        new = pd.concat(list(rows), ignore_index=True).dropna(subset=["key"]).drop_duplicates([*source, "offset"])
+        timer, known = self.load()
+        if known is not None:
+            new = new.merge(known[[*source, "last"]].astype({"last": "Int64"}), "left", source)
+            new = new[(new["offset"] > new["last"]).fillna(True).astype(bool)]
+        if new.empty:
+            return
+        counts = new.groupby(source, sort=False)["offset"].agg(last="max", n="size").reset_index()
+        touched = counts[window].drop_duplicates()
+        if known is not None:
+            counts = pd.concat([known, counts]).groupby(source, sort=False).agg({"last": "max", "n": "sum"}).reset_index()
+        self.save(timer, counts, timerValues.getCurrentWatermarkInMs())
+        yield counts.groupby(window, sort=False)["n"].sum().reset_index().merge(touched, on=window)[self.columns]
+
+    def load(self) -> tuple[int | None, pd.DataFrame | None]:
+        if not self.state.exists():
+            return None, None
+        timer, windows = self.state.get()
+        return timer, pa.ipc.open_stream(bytes(windows)).read_pandas()
+
+    def save(self, before: int | None, counts: pd.DataFrame, now: int) -> None:
+        timer = None
+        if self.size_ms:
+            counts = counts[counts["window_start_ms"] + self.size_ms > now]
+            timer = int(counts["window_start_ms"].max()) + self.size_ms if len(counts) else None
+        if timer != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            if timer is not None:
+                self.handle.registerTimer(timer)
+        if counts.empty:
+            self.state.clear()
+            return
+        table, sink = pa.Table.from_pandas(counts, preserve_index=False), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        self.state.update((timer, sink.getvalue().to_pybytes()))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.state.clear()
+        # The timer stands at the end of the latest window.
+        if self.state.exists() and self.state.get()[0] <= timerValues.getCurrentWatermarkInMs():
+            self.state.clear()
         yield from ()
 
-    def process(self, key, pdf, fields, timerValues):
-        n = (fields[0] if fields else 0) + len(pdf)
-        return ([(key, self.window_start, n)] if len(pdf) else []), (n,)
+    def close(self) -> None:
+        pass
 
 
 class StreamTimeProcessor(StatefulProcessor):
@@ -355,21 +404,21 @@ class SilentWindowProcessor(_OrderedProcessor):
     JVM, so a long silence costs one row here).
 
     Occupied windows wait in state until the watermark passes their end, so windows of
-    partitions that lag behind still count.  One timer per key reports the windows that
-    close while it is silent, up to ``last_closed_ms``.
+    partitions that lag behind still count.  A silent key is due whenever a window closes, up
+    to ``last_closed_ms``.
     """
 
-    fields = "next bigint, timer bigint, waiting array<bigint>"
+    fields = "next bigint, waiting array<bigint>"
     columns = ["key", "first_start_ms", "last_start_ms"]
 
     def __init__(self, size_ms: int, last_closed_ms: int):
         self.size_ms = size_ms
         self.last_closed_ms = last_closed_ms
 
-    def advance(self, key, fields, starts, watermark):
-        pending, timer, waiting = fields or (None, None, [])
-        waiting = sorted({*(waiting or []), *starts})
-        closed = min(watermark - self.size_ms, self.last_closed_ms)
+    def process(self, key, rows, fields, now):
+        pending, waiting = fields or (None, [])
+        waiting = sorted({*waiting, *(ms - ms % self.size_ms for ms, *_ in rows)})
+        closed = min(now - self.size_ms, self.last_closed_ms)
         closed -= closed % self.size_ms
         out = []
         for start in [w for w in waiting if w <= closed]:
@@ -380,74 +429,50 @@ class SilentWindowProcessor(_OrderedProcessor):
         if pending is not None and pending <= closed:
             out.append((key, pending, closed))
             pending = closed + self.size_ms
-        wake = min(waiting[:1] + ([pending] if pending is not None else []), default=None)
-        new_timer = wake + self.size_ms if wake is not None and wake <= self.last_closed_ms else None
-        if new_timer != timer:
-            if timer is not None:
-                self.handle.deleteTimer(timer)
-            if new_timer is not None:
-                self.handle.registerTimer(new_timer)
-        return out, (pending, new_timer, waiting)
-
-    def process(self, key, pdf, fields, timerValues):
-        starts = (pdf["ms"] - pdf["ms"] % self.size_ms).tolist()
-        return self.advance(key, fields, starts, timerValues.getCurrentWatermarkInMs())
+        return out, (pending, waiting)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        seen, fields = self.load()
-        out, fields = self.advance(key[0], fields, [], timerValues.getCurrentWatermarkInMs())
-        self.save(seen, fields)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+    def wake(self, fields):
+        pending, waiting = fields
+        start = min(waiting[:1] + ([pending] if pending is not None else []), default=None)
+        return start + self.size_ms if start is not None and start <= self.last_closed_ms else None
 
 
 class HeldProcessor(_OrderedProcessor):
     """Runs another processor's rule on keys whose records come from several partitions.
 
     Rows wait in state until the watermark, which follows the slowest partition, has passed
-    them, so the rule sees them in order however far partitions lie apart.  One timer per key
-    wakes it for the oldest waiting row, or to clear the rule's state when that has expired.
+    them, so the rule sees them in order however far partitions lie apart.  A key is due for its
+    oldest waiting row, or to clear the rule's state when that has expired.
     """
 
     def __init__(self, rule: _OrderedProcessor, state_name: str = "state"):
         self.rule = rule
         self.state_name = state_name
         self.columns = rule.columns
-        self.fields = rule.fields + ", timer bigint, w_ms array<bigint>, w_p array<int>, w_o array<bigint>"
-
-    def advance(self, key, fields, rows, timerValues):
-        *own, timer, ms, partitions, offsets = fields or (None, None, [], [], [])
-        own = tuple(own) if any(value is not None for value in own) else None
-        waiting = sorted([*zip(ms or [], partitions or [], offsets or []), *rows])
-        now = timerValues.getCurrentWatermarkInMs()
-        ready = bisect_right(waiting, now, key=lambda row: row[0])
+        self.fields = rule.fields + ", w_ms array<bigint>, w_p array<int>, w_o array<bigint>"
+
+    def own_state(self, fields):
+        """The rule's own state columns, if it has any state."""
+        own = fields[:-3]
+        return own if any(value is not None for value in own) else None
+
+    def process(self, key, rows, fields, now):
+        own, waiting = None, rows
+        if fields:
+            own, waiting = self.own_state(fields), sorted([*zip(*fields[-3:]), *rows])
+        ready = bisect_right(waiting, now, key=itemgetter(0))
         out = []
         if ready:
-            pdf = pd.DataFrame(waiting[:ready], columns=["ms", "partition", "offset"])
-            out, own = self.rule.process(key, pdf, own, timerValues)
-        waiting = waiting[ready:]
+            out, own = self.rule.process(key, waiting[:ready], own, now)
         expiry = self.rule.expiry(own) if own else None
-        if expiry is not None and expiry <= now:
-            own = expiry = None
-        wake = min((t for t in (expiry, waiting[0][0] if waiting else None) if t is not None), default=None)
-        if wake != timer:
-            if timer is not None:
-                self.handle.deleteTimer(timer)
-            if wake is not None:
-                self.handle.registerTimer(wake)
-        own = own or (None,) * (self.rule.fields.count(",") + 1)
-        return out, (*own, wake, *([row[i] for row in waiting] for i in range(3)))
+        if own is None or expiry is not None and expiry <= now:
+            own = (None,) * (self.rule.fields.count(",") + 1)
+        return out, (*own, *([row[i] for row in waiting[ready:]] for i in range(3)))
 
-    def process(self, key, pdf, fields, timerValues):
-        rows = zip(pdf["ms"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist())
-        return self.advance(key, fields, rows, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        seen, fields = self.load()
-        out, fields = self.advance(key[0], fields, [], timerValues)
-        self.save(seen, fields)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+    def wake(self, fields):
+        own = self.own_state(fields)
+        expiry = self.rule.expiry(own) if own else None
+        return min(fields[-3][:1] + ([expiry] if expiry is not None else []), default=None)
 
 
 class PeakProcessor(_OrderedProcessor):
@@ -462,10 +487,10 @@ class PeakProcessor(_OrderedProcessor):
     def __init__(self, size_ms: int):
         self.size_ms = size_ms
 
-    def process(self, key, pdf, fields, timerValues):
+    def process(self, key, rows, fields, now):
         start, n, peak = fields or (None, 0, 0)
         before = peak
-        for ms in pdf["ms"].tolist():
+        for ms, *_ in rows:
             window = ms - ms % self.size_ms
             start, n = window, n + 1 if window == start else 1
             peak = max(peak, n)
@@ -476,14 +501,15 @@ class DeadLetterProcessor(_OrderedProcessor):
     """Each record that cannot be decoded, once: ``ms, raw_key, raw_value, reason``."""
 
     columns = ["ms", "raw_key", "raw_value", "reason"]
+    inputs = (*_OrderedProcessor.inputs, *columns[1:])
     state_name = "dead_letters"
 
-    def process(self, key, pdf, fields, timerValues):
-        return list(pdf[self.columns].itertuples(index=False, name=None)), fields
+    def process(self, key, rows, fields, now):
+        return [(row[0], *row[3:]) for row in rows], fields
 
 
 class RulesProcessor(StatefulProcessor):
-    """Several rules on one stream, keyed by ``rule`` and ``key``; rows name the rule they are for.
+    """Several rules on one stream, grouped by ``rule`` and bucket; rows name the rule they are for.
 
     ``columns`` are those of the output; a rule leaves null what it does not report.
     """
@@ -502,10 +528,10 @@ class RulesProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         if key[0] in self.rules:
-            yield from self.named(key[0], self.rules[key[0]].handleInputRows((key[1],), rows, timerValues))
+            yield from self.named(key[0], self.rules[key[0]].handleInputRows(key[1:], rows, timerValues))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield from self.named(key[0], self.rules[key[0]].handleExpiredTimer((key[1],), timerValues, expiredTimerInfo))
+        yield from self.named(key[0], self.rules[key[0]].handleExpiredTimer(key[1:], timerValues, expiredTimerInfo))
 
     def close(self) -> None:
         pass
