@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 from vigil.operators import excess, lateness, silence, windows
 from vigil.operators.blocked import gap_segments, next_value, running_max_by_block
+from vigil.operators.records import distinct_records
 
 SCHEMA = "key string, ms bigint, partition int, offset bigint"
 
@@ -137,3 +138,9 @@ def test_trailing_count_across_bucket_edges(spark):
     got = excess.trailing_count(records(spark, times), 10, bucket_ms=10)
     want = [len({x for x in times if t - 10 <= x <= t}) for t in times]
     assert sorted(r.n for r in got.collect()) == sorted(want)
+
+
+def test_tasks_of_a_grouping_stay_small_as_records_grow(spark):
+    rows = spark.range(2_000_000).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    tasks = distinct_records(rows, cluster=("key",)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 200_000
