@@ -6,6 +6,7 @@ Times are milliseconds; keys and offsets are made up for the tests.
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -140,6 +141,27 @@ def test_trailing_count_across_bucket_edges(spark):
     assert sorted(r.n for r in got.collect()) == sorted(want)
 
 
+def test_trailing_count_of_a_busy_key(spark):
+    times = spark.range(100_000).select(F.lit("K").alias("key"), F.col("id").alias("ms"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    started = time.monotonic()
+    got = excess.trailing_count(times, 50_000, bucket_ms=100_000)
+    assert got.where(F.col("n") != F.least(F.col("ms"), F.lit(50_000)) + 1).count() == 0
+    assert got.count() == 100_000
+    assert time.monotonic() - started < 30
+
+
+def test_trailing_count_of_many_keys_and_batches(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice("ABC"), draw.randrange(60), 0, i) for i in range(400)]
+    want = {(k, o): len({t for key, t, _, _ in rows if key == k and ms - 10 <= t <= ms}) for k, ms, _, o in rows}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = excess.trailing_count(spark.createDataFrame(rows, SCHEMA), 10, bucket_ms=20).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.key, r.offset): r.n for r in got} == want and len(got) == len(rows)
+
+
 def test_tasks_of_a_grouping_stay_small_as_records_grow(spark):
     rows = spark.range(2_000_000).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
     tasks = distinct_records(rows, cluster=("key",)).groupBy(F.spark_partition_id()).count().collect()

@@ -8,24 +8,27 @@ part of a key's history can matter: an alert at ``a`` needs at least ``threshold
 distinct times in ``[a - window, a]`` even without resets.  So the JVM first finds
 those candidate times, keeps only the times that lie within one window before one, and only then runs the Python scan, on blocks of
 time in parallel (:mod:`vigil.operators.burst_blocks`).
-All range frames are computed per (key, time bucket) with halo copies, so a key that
+All windows of time are judged per (key, time bucket) with halo copies, so a key that
 holds a third of the data is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vigil.functions.keys import DAY_MS, HOUR_MS
 from vigil.operators.blocked import BUCKET, OWNER, with_halo
 from vigil.operators.burst_blocks import block_alerts
 from vigil.operators.records import distinct_records
 from vigil.operators.repeat_blocks import cooldown_starts, escalated_times
-from vigil.session import cut_lineage
+from vigil.session import cut_lineage, ship_package
 
 TIEBREAK = ("partition", "offset")
 ORDER = ("ms", *TIEBREAK)
@@ -35,23 +38,49 @@ def _bucket_for(window_ms: int, bucket_ms: int | None) -> int:
     return max(bucket_ms or 4 * window_ms, window_ms)
 
 
+def count_times(batches: Iterator[pa.RecordBatch], window_ms: int, bucket_ms: int) -> Iterator[pa.RecordBatch]:
+    """Add ``n``, the distinct times in the window that ends at each row, to rows in order of key, bucket and ``ms``.
+
+    ``_new`` marks the first row of each time.
+    Each key and bucket gets a stretch of one time line, so one binary search serves a whole batch.
+    """
+    stretch = bucket_ms + 2 * window_ms
+    last, held = None, np.empty(0, "int64")
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, buckets = batch.column("key"), batch.column(BUCKET).to_numpy()
+        codes = keys.dictionary_encode("encode").indices.to_numpy()
+        group = np.cumsum(np.r_[False, (codes[1:] != codes[:-1]) | (buckets[1:] != buckets[:-1])])
+        places = group * stretch + batch.column("ms").to_numpy() - buckets * bucket_ms + window_ms
+        if last != (keys[0].as_py(), buckets[0]):
+            held = held[:0]
+        times = np.concatenate([held, places[batch.column("_new").to_numpy(zero_copy_only=False)]])
+        n = np.searchsorted(times, places, "right") - np.searchsorted(times, places - window_ms)
+        last = keys[-1].as_py(), buckets[-1]
+        held = times[np.searchsorted(times, places[-1] - window_ms):] - group[-1] * stretch
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, "int64")], [*batch.schema.names, "n"])
+
+
 def trailing_count(records: DataFrame, window_ms: int = HOUR_MS, cap: int | None = None,
                    bucket_ms: int | None = None, tiebreak=TIEBREAK) -> DataFrame:
     """Add ``n``: distinct milliseconds of the key's records in ``[ms - window, ms]``.
 
     ``cap`` bounds ``n`` (threshold + 1 is enough to decide any alert).  Copies of a
-    record are removed under the same exchange that feeds the range frame.
+    record are removed under the same exchange that feeds the count.  A range frame would
+    count the window anew for each row, which takes as long as the window is full.
     """
+    ship_package(records.sparkSession)
     bucket = _bucket_for(window_ms, bucket_ms)
     h = with_halo(records, "ms", bucket, before_ms=window_ms)
     h = distinct_records(h, ids=(*tiebreak, OWNER), cluster=("key", BUCKET))
-    w = Window.partitionBy("key", BUCKET).orderBy("ms")
-    prev = F.lag("ms").over(w)
-    h = h.withColumn("_new", F.when(prev.isNull() | (prev != F.col("ms")), 1).otherwise(0))
-    n = F.sum("_new").over(w.rangeBetween(-window_ms, 0))
+    # This window also brings each bucket's rows together and in order.
+    before = F.lag("ms").over(Window.partitionBy("key", BUCKET).orderBy("ms"))
+    h = h.withColumn("_new", before.isNull() | (before != F.col("ms")))
+    counted = h.mapInArrow(lambda batches: count_times(batches, window_ms, bucket), StructType([*h.schema, StructField("n", LongType())]))
     if cap is not None:
-        n = F.least(n, F.lit(cap).cast("bigint"))
-    return h.withColumn("n", n).filter(F.col(OWNER)).drop("_new", BUCKET, OWNER)
+        counted = counted.withColumn("n", F.least("n", F.lit(cap).cast("bigint")))
+    return counted.filter(F.col(OWNER)).drop("_new", BUCKET, OWNER)
 
 
 def reached_times(records: DataFrame, window_ms: int, thresholds: Sequence[int], bucket: int,
