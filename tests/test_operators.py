@@ -166,3 +166,19 @@ def test_tasks_of_a_grouping_stay_small_as_records_grow(spark):
     rows = spark.range(2_000_000).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
     tasks = distinct_records(rows, cluster=("key",)).groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 200_000
+
+
+def test_burst_rule_has_more_tasks_on_more_times(spark):
+    from vigil.operators.burst_blocks import in_blocks
+
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, size in small.items():
+            spark.conf.set(name, size)
+        tasks = [in_blocks(spark.range(rows).selectExpr("string(id % 500) as key", "id % 7 as block", "id as ms")).rdd.getNumPartitions()
+                 for rows in (20_000, 400_000)]
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert tasks[1] > 2 * tasks[0]

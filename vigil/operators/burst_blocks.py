@@ -52,9 +52,8 @@ def reached_in(piece: pd.DataFrame, threshold: int) -> list[int]:
 
 
 def in_blocks(df: DataFrame) -> DataFrame:
-    """Each block's times in order, in one partition."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, "key", "block").sortWithinPartitions("key", "block", "ms")
+    """Each block's times in order, in one partition; their number grows with the data, so that tasks do not."""
+    return df.repartition("key", "block").sortWithinPartitions("key", "block", "ms")
 
 
 def states_before(times: DataFrame, thresholds: Sequence[int]) -> DataFrame:
