@@ -96,9 +96,10 @@ def build_alert_service(records: DataFrame, topics: list[str], partitions: list[
     ``partitions`` lists the :func:`partition_number` of all topic partitions.  Silence is
     reported up to ``as_of``, or for ever.  Start it with :func:`serve`.
     """
+    # Watermarks copy each row once for every partition, so only undecodable values go on with theirs.
     decoded = codec.decode_records(records).select(
-        "key", "value", partition_number(topics).alias("partition"), "offset", "timestamp", "schema_id", "reason",
-        event_ms().alias("event_ms"), installation_key().alias("installation"), *alert_fields())
+        "key", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        partition_number(topics).alias("partition"), "offset", "timestamp", "schema_id", "reason", event_ms().alias("event_ms"), installation_key().alias("installation"), *alert_fields())
     timed = slowest_partition_time(decoded, partitions, delay=delay)
     rows = timed.select("partition", "offset", "event_time", F.explode(rule_rows(as_of)).alias("row")).select(
         "partition", "offset", "event_time", "row.*")
