@@ -115,3 +115,13 @@ def test_a_rule_keeps_one_state_row_for_many_keys(spark):
     assert read_appended(spark, f"{work}/out").agg(F.count("key"), F.sum("n")).first() == (3000, 3000)
     state = spark.read.format("statestore").option("stateVarName", "state").load(f"{work}/checkpoint")
     assert 0 < state.count() <= jobs.WINDOW_BUCKETS
+
+
+def test_replays_leave_out_payloads_that_the_rule_does_not_use(spark, small):
+    from vigil.plans.missing_test import silence_alerts
+    from vigil.streaming.jobs import silence_alerts_stream
+
+    work = tempfile.mkdtemp(prefix="vigil-narrow-")
+    alerts = silence_alerts_stream(spark, small, out=f"{work}/out", checkpoint=f"{work}/checkpoint")
+    assert spark_rows(alerts) == spark_rows(silence_alerts(spark, small))
+    assert spark.read.parquet(f"{work}/checkpoint-replay").columns == ["key", "partition", "offset", "timestamp"]
