@@ -125,3 +125,5 @@ def test_replays_leave_out_payloads_that_the_rule_does_not_use(spark, small):
     alerts = silence_alerts_stream(spark, small, out=f"{work}/out", checkpoint=f"{work}/checkpoint")
     assert spark_rows(alerts) == spark_rows(silence_alerts(spark, small))
     assert spark.read.parquet(f"{work}/checkpoint-replay").columns == ["key", "partition", "offset", "timestamp"]
+    state = spark.read.format("statestore").option("stateVarName", "silence").load(f"{work}/checkpoint")
+    assert state.schema["value"].dataType["keys"].dataType.typeName() == "binary"

@@ -9,12 +9,13 @@ passes them.
 
 Spark groups the rows by bucket, a hash of the key, and the state of a bucket -- per key the
 last offset of each partition and the rule's bounded state from :mod:`vigil.functions.rules`
--- is one value-state row.  So state is read and written once per bucket and micro-batch,
-however many installations there are.
+-- is one value-state row, pickled, as Spark converts nested rows value by value.  So state is
+read and written once per bucket and micro-batch, however many installations there are.
 """
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_right
 from operator import itemgetter
 
@@ -25,7 +26,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vigil.functions.rules import Cooldown, RepeatEscalation, SlidingBurst
 
-SEEN = "key string, seen_p array<int>, seen_o array<bigint>"
 IN_ORDER = itemgetter(0, 1, 2)
 
 
@@ -45,15 +45,14 @@ class _OrderedProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        ddl = SEEN + (", " + self.fields if self.fields else "")
-        self.state = handle.getValueState(self.state_name, f"timer bigint, keys array<struct<{ddl}>>")
+        self.state = handle.getValueState(self.state_name, "timer bigint, keys binary")
 
     def load(self) -> tuple[int | None, dict]:
         """The bucket's timer, and of each key the last offset per partition and the state columns."""
         if not self.state.exists():
             return None, {}
         timer, keys = self.state.get()
-        return timer, {row[0]: (dict(zip(row[1], row[2])), tuple(row[3:])) for row in keys}
+        return timer, pickle.loads(bytes(keys))
 
     def save(self, before: int | None, keys: dict) -> None:
         """Keep the state, with one timer for the key that is the first to need a call without rows."""
@@ -64,8 +63,7 @@ class _OrderedProcessor(StatefulProcessor):
                 self.handle.deleteTimer(before)
             if timer is not None:
                 self.handle.registerTimer(timer)
-        self.state.update((timer, [(key, list(seen), list(seen.values()), *(fields or ()))
-                                   for key, (seen, fields) in keys.items()]))
+        self.state.update((timer, pickle.dumps(keys, pickle.HIGHEST_PROTOCOL)))
 
     def advance(self, rows: dict, now: int):
         """Hand each key its new rows, and call the keys that are due."""
