@@ -127,3 +127,12 @@ def test_replays_leave_out_payloads_that_the_rule_does_not_use(spark, small):
     assert spark.read.parquet(f"{work}/checkpoint-replay").columns == ["key", "partition", "offset", "timestamp"]
     state = spark.read.format("statestore").option("stateVarName", "silence").load(f"{work}/checkpoint")
     assert state.schema["value"].dataType["keys"].dataType.typeName() == "binary"
+
+
+def test_watermarks_copy_few_columns(spark, monkeypatch):
+    stream = spark.readStream.format("rate").load().selectExpr("timestamp", "0 as partition", *(f"value as v{i}" for i in range(9)))
+    widths, mark = [], type(stream).withWatermark
+    monkeypatch.setattr(type(stream), "withWatermark", lambda df, *to: widths.append(len(df.columns)) or mark(df, *to))
+    marked = jobs.slowest_partition_time(stream, [0, 1, 2])
+    assert marked.columns == [*stream.columns, "event_time"]
+    assert len(widths) == 3 and max(widths) <= 4
