@@ -44,6 +44,17 @@ def test_window_counts_equal_batch_counts(spark, small, split):
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
+@pytest.mark.parametrize("split", SPLITS)
+def test_hopping_counts_equal_batch_counts(spark, small, split):
+    events = read_panel_events(spark, small)
+    # The second delivery of each record must not count.
+    stream = stream_table(spark, staged(events.union(events), SPLITS[split]), PANEL_EVENTS_TABLE, files_per_batch=1)
+    out = run(jobs.build_window_counts(jobs._arrival(stream), 5 * MINUTE_MS, MINUTE_MS), "split-hopping-counts")
+    got = read_appended(spark, out).groupBy("key", "window_start_ms").agg(F.max("n").alias("n"))
+    want = window_counts(arrival_records(events), 5 * MINUTE_MS, MINUTE_MS)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
 @pytest.mark.parametrize("split", SPLITS)
 def test_arrival_counts_equal_batch_counts_and_leave_no_state(spark, small, split):
     events = read_panel_events(spark, small)

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
-from vigil.functions.keys import DAY_MS
+from vigil.functions.keys import DAY_MS, MINUTE_MS
 from vigil.plans import signal_excess
 from vigil.schemas import PANEL_EVENTS_TABLE
 from vigil.sources import read_panel_events, stage_replay, stream_table
@@ -129,6 +129,13 @@ def test_replays_leave_out_payloads_that_the_rule_does_not_use(spark, small):
     assert state.schema["value"].dataType["keys"].dataType.typeName() == "binary"
 
 
+def test_hopping_counts_copy_few_records(spark, small, monkeypatch):
+    records = jobs._arrival(read_panel_events(spark, small))
+    monkeypatch.setattr(jobs, "stateful", lambda df, *_: df)
+    # Nearly all of a record's five windows begin in the same hour.
+    assert records.count() <= jobs.build_window_counts(records, 5 * MINUTE_MS, MINUTE_MS).count() < 1.2 * records.count()
+
+
 def test_watermarks_copy_few_columns(spark, monkeypatch):
     stream = spark.readStream.format("rate").load().selectExpr("timestamp", "0 as partition", *(f"value as v{i}" for i in range(9)))
     widths, mark = [], type(stream).withWatermark

@@ -298,49 +298,70 @@ class SilenceProcessor(_OrderedProcessor):
 class WindowCountProcessor(StatefulProcessor):
     """Records per key and window so far: ``key, window_start_ms, n``.
 
-    Grouped by a hash of key and window, so a busy installation spreads over its windows; the
-    state of a group is one table of its open windows, with the last offset of each partition.
-    With ``size_ms``, a window is forgotten when the watermark has passed its end; records of
-    that time can only be re-deliveries if the watermark follows the slowest partition.
+    A window of ``size_ms`` begins at every step of ``step_ms``.  Records are counted once per
+    step, and the windows add up the counts of their steps.  Groups are a hash of key and span,
+    ``span_ms`` of window starts, so a busy installation spreads over its spans; a record that
+    windows of two spans hold comes once for each.  The state of a group is one table of the
+    counts of its steps, with the last offset of each partition.
+    With ``forget``, a step goes when the watermark has passed its last window; records of that
+    time can only be re-deliveries if the watermark follows the slowest partition.
     """
 
     columns = ["key", "window_start_ms", "n"]
+    step = ["code", "span", "start_ms"]
 
-    def __init__(self, size_ms: int | None = None):
+    def __init__(self, size_ms: int, step_ms: int, span_ms: int, forget: bool = False):
         self.size_ms = size_ms
+        self.step_ms = step_ms
+        self.span_ms = span_ms
+        self.forget = forget
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("state", "timer bigint, windows binary")
+        self.state = handle.getValueState("state", "timer bigint, steps binary")
 
     def handleInputRows(self, key, rows, timerValues):
-        window = self.columns[:2]
-        source = [*window, "partition"]
-        new = pd.concat(list(rows), ignore_index=True).dropna(subset=["key"]).drop_duplicates([*source, "offset"])
+        new = pd.concat(list(rows), ignore_index=True).dropna(subset=["key"])
         timer, known = self.load()
+        before = 0 if known is None else len(known)
+        # Keys are compared by number, as there are many rows for each.
+        codes, names = pd.factorize(new["key"] if known is None else pd.concat([known["key"], new["key"]]))
+        source = [*self.step, "partition"]
+        new = new.assign(code=codes[before:], start_ms=new["ms"] - new["ms"] % self.step_ms).drop_duplicates([*source, "offset"])
         if known is not None:
+            known = known.assign(code=codes[:before])
             new = new.merge(known[[*source, "last"]].astype({"last": "Int64"}), "left", source)
             new = new[(new["offset"] > new["last"]).fillna(True).astype(bool)]
         if new.empty:
             return
-        counts = new.groupby(source, sort=False)["offset"].agg(last="max", n="size").reset_index()
-        touched = counts[window].drop_duplicates()
+        counts = new.groupby(source, sort=False)["offset"].agg(last="max", n="size").reset_index().assign(touched=True)
         if known is not None:
-            counts = pd.concat([known, counts]).groupby(source, sort=False).agg({"last": "max", "n": "sum"}).reset_index()
+            counts = pd.concat([known.drop(columns="key").assign(touched=False), counts])
+            counts = counts.groupby(source, sort=False).agg({"last": "max", "n": "sum", "touched": "max"}).reset_index()
+        windows = self.windows(counts)
+        counts = counts.assign(key=names.take(counts["code"])).drop(columns=["code", "touched"])
         self.save(timer, counts, timerValues.getCurrentWatermarkInMs())
-        yield counts.groupby(window, sort=False)["n"].sum().reset_index().merge(touched, on=window)[self.columns]
+        yield windows.assign(key=names.take(windows["code"]))[self.columns]
+
+    def windows(self, counts: pd.DataFrame) -> pd.DataFrame:
+        """``code, window_start_ms, n`` of the windows that hold a touched step."""
+        steps = counts.groupby(self.step, sort=False).agg({"n": "sum", "touched": "max"}).reset_index()
+        windows = pd.concat([steps.assign(window_start_ms=steps["start_ms"] - back) for back in range(0, self.size_ms, self.step_ms)])
+        windows = windows[windows["window_start_ms"] // self.span_ms == windows["span"]]
+        windows = windows.groupby(["code", "window_start_ms"], sort=False).agg({"n": "sum", "touched": "max"}).reset_index()
+        return windows[windows["touched"]]
 
     def load(self) -> tuple[int | None, pd.DataFrame | None]:
         if not self.state.exists():
             return None, None
-        timer, windows = self.state.get()
-        return timer, pa.ipc.open_stream(bytes(windows)).read_pandas()
+        timer, steps = self.state.get()
+        return timer, pa.ipc.open_stream(bytes(steps)).read_pandas()
 
     def save(self, before: int | None, counts: pd.DataFrame, now: int) -> None:
         timer = None
-        if self.size_ms:
-            counts = counts[counts["window_start_ms"] + self.size_ms > now]
-            timer = int(counts["window_start_ms"].max()) + self.size_ms if len(counts) else None
+        if self.forget:
+            counts = counts[counts["start_ms"] + self.size_ms > now]
+            timer = int(counts["start_ms"].max()) + self.size_ms if len(counts) else None
         if timer != before:
             if before is not None:
                 self.handle.deleteTimer(before)
