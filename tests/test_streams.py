@@ -136,6 +136,16 @@ def test_hopping_counts_copy_few_records(spark, small, monkeypatch):
     assert records.count() <= jobs.build_window_counts(records, 5 * MINUTE_MS, MINUTE_MS).count() < 1.2 * records.count()
 
 
+def test_hopping_peaks_keep_only_counts_that_can_be_reported(spark, small):
+    from vigil.plans.signal_excess import signal_excess_hopping
+
+    work = tempfile.mkdtemp(prefix="vigil-peaks-")
+    place = {"out": f"{work}/out", "checkpoint": f"{work}/checkpoint"}
+    peaks = spark_rows(jobs.signal_excess_hopping_stream(spark, small, **place))
+    assert peaks and peaks == spark_rows(signal_excess_hopping(spark, small))
+    assert read_appended(spark, place["out"]).agg(F.min("n")).first()[0] >= 5
+
+
 def test_watermarks_copy_few_columns(spark, monkeypatch):
     stream = spark.readStream.format("rate").load().selectExpr("timestamp", "0 as partition", *(f"value as v{i}" for i in range(9)))
     widths, mark = [], type(stream).withWatermark
